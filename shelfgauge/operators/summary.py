@@ -74,7 +74,7 @@ def _measure_in_bands(rows: DataFrame) -> DataFrame:
     the greatest of one and the least of the other. If they share a cent, any rate between its
     extremes rounds as their mean does.
     """
-    cent = divide_half_away(_reduction(), F.col("sale_price").cast("bigint"))
+    cent = divide_half_away(100 * _reduction(), F.col("sale_price").cast("bigint"))
     cent = clamp(cent, -_OVERFLOWING_CENT, _OVERFLOWING_CENT)
     # With the name in the key, all buffers have a fixed width and rows are hashed, not sorted.
     cells = rows.groupBy(*ITEM_DAY, "item_name", cent.alias("cent")).agg(
