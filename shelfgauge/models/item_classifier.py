@@ -1,21 +1,23 @@
 """Tell a listing's item from its product name, to find listings filed under the wrong item.
 
-Every word votes for the item that it most often appeared under, and the more exclusively it did,
-the more its vote counts. Brands and sizes are spread over many items and weigh little, and a few
-wrong labels cannot turn a word's majority. The model is a table with one row per word, so it can
-grow with the vocabulary, and scoring never multiplies rows by the number of items.
+A word votes for each item that holds a clearly larger share of the names with that word than of all
+names, and the excess is the size of its vote. Sizes and filler words follow the overall shares and
+stay silent, while a brand and a product word that are each used by a few items agree on one. The
+model is a table with one row per word, so it can grow with the vocabulary.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.sizing import for_reuse
 
-# Every name is given this word. It votes for the commonest item where no other word is known.
+# Every name is given this word, whose shares are therefore the overall ones.
 _ANY_NAME = ""
+# A smaller excess is noise. It follows that a word has fewer than 20 votes.
+_MIN_EXCESS = 0.05
 # Votes are whole numbers of this fraction, so that their sum does not depend on their order.
 _VOTE_UNITS = 1_000_000
 
@@ -26,34 +28,45 @@ def _words() -> Column:
     return F.array_union(words, F.array(F.lit(_ANY_NAME)))
 
 
-def _best(item: str, score: str) -> Column:
-    """The item with the highest score; of several, the smallest code."""
-    return F.min_by(item, F.struct((-F.col(score)).alias("rank"), item))
-
-
 def learn_votes(labelled: DataFrame) -> DataFrame:
-    """Per ``word``, the item it ``votes_for`` and the ``vote``, from distinct names and items."""
+    """The ``votes`` of each ``word``, from distinct names and items."""
     counts = (
         labelled.select("item_code", F.explode(_words()).alias("word"))
         .groupBy("word", "item_code")
         .agg(F.count("*").alias("names"))
     )
-    chance_wrong = 1 - F.max("names") / (F.sum("names") + 1)
-    vote = F.ceil(-F.log(chance_wrong) * _VOTE_UNITS)
-    return counts.groupBy("word").agg(
-        _best("item_code", "names").alias("votes_for"),
-        F.when(F.col("word") == _ANY_NAME, 0).otherwise(vote).alias("vote"),
+    # One added name keeps a word that was seen once from being as sure as a common one.
+    share = F.col("names") / (F.sum("names").over(Window.partitionBy("word")) + 1)
+    shares = for_reuse(counts.withColumn("share", share))
+    is_any_name = F.col("word") == _ANY_NAME
+    overall = shares.where(is_any_name).select("item_code", F.col("share").alias("overall"))
+    excess = (F.col("share") - F.col("overall")) / (1 - F.col("overall"))
+    telling = (
+        lookup_join(shares, overall, ["item_code"])
+        .where(excess > _MIN_EXCESS)
+        .select("word", "item_code", F.ceil(excess * _VOTE_UNITS).alias("vote"))
     )
+    # A name without any telling word goes to the commonest item.
+    commonest = shares.where(is_any_name).orderBy(F.desc("names"), "item_code").limit(1)
+    fallback = commonest.select("word", "item_code", F.lit(0).alias("vote"))
+    vote = F.struct(F.col("item_code").alias("candidate"), "vote")
+    return telling.unionByName(fallback).groupBy("word").agg(F.collect_list(vote).alias("votes"))
 
 
 def predict_items(names: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add ``predicted_item`` to distinct rows with a ``product_name``; null without any votes."""
-    ballots = lookup_join(names.withColumn("word", F.explode(_words())), votes, ["word"], "left")
+    """Add ``predicted_item`` to distinct rows with a ``product_name``; null without any votes.
+
+    Of items with equal votes, the smallest code wins.
+    """
+    words = lookup_join(names.withColumn("word", F.explode(_words())), votes, ["word"], "left")
+    score = F.col("score")
+    standing = F.when(score.isNotNull(), F.struct((-score).alias("behind"), "candidate"))
     return (
-        ballots.groupBy(*names.columns, "votes_for")
-        .agg(F.coalesce(F.sum("vote"), F.lit(-1)).alias("score"))
+        words.select(*names.columns, F.inline_outer("votes"))
+        .groupBy(*names.columns, "candidate")
+        .agg(F.sum("vote").alias("score"))
         .groupBy(*names.columns)
-        .agg(_best("votes_for", "score").alias("predicted_item"))
+        .agg(F.min_by("candidate", standing).alias("predicted_item"))
     )
 
 

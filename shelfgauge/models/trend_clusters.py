@@ -64,7 +64,8 @@ def _label(profiles: DataFrame, clusters: int) -> DataFrame:
     arranged = points.repartition(ceil(count / _PROFILES_PER_TASK), *NODE)
     training = arranged.sortWithinPartitions(*NODE).select("features").persist()
     try:
-        k_means = KMeans(k=clusters, maxIter=100, tol=1e-5, predictionCol="cluster")
+        # The block solver fails on fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, maxIter=100, tol=1e-5, solver="row", predictionCol="cluster")
         models = [k_means.setSeed(seed).fit(training) for seed in _SEEDS]
         # Costs are compared to nine digits, so that rounding noise cannot decide a tie.
         best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
