@@ -8,8 +8,8 @@ from shelfgauge.functions.rounding import clamp
 
 def joined_in_order(text: Column, order: Column, separator: str) -> Column:
     """A group's non-null texts joined in ascending ``order``; for groups of bounded size."""
-    parts = F.collect_list(F.when(text.isNotNull(), F.struct(order.alias("at"), text.alias("text"))))
-    return F.array_join(F.sort_array(parts)["text"], separator)
+    part = F.when(text.isNotNull(), F.struct(order.alias("at"), text.alias("text")))
+    return F.array_join(F.sort_array(F.collect_list(part))["text"], separator)
 
 
 def correlation(x: Column, y: Column) -> Column:

@@ -24,13 +24,16 @@ def compared_dates(rows: DataFrame) -> list[date]:
 
 
 def _date_steps(summary: DataFrame) -> DataFrame:
-    """Each price date but the first, with the ``previous_date`` of the whole table."""
+    """Each price date but the first, with the ``previous_date`` of the whole table.
+
+    The calendar bounds the number of distinct dates, so they fit in one row.
+    """
     calendar = summary.agg(F.sort_array(F.collect_set("price_date")).alias("dates"))
-    steps = F.transform(
-        "dates",
-        lambda day, i: F.struct(day.alias("price_date"), F.get("dates", i - 1).alias("previous_date")),
+    return (
+        calendar.select("dates", F.posexplode("dates").alias("place", "price_date"))
+        .where(F.col("place") > 0)
+        .select("price_date", F.get("dates", F.col("place") - 1).alias("previous_date"))
     )
-    return calendar.select(F.inline(steps)).where(F.col("previous_date").isNotNull())
 
 
 def _item_moves(summary: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def catalog_history(catalog_pages: DataFrame) -> DataFrame:
             F.count("*").alias("snapshots"),
         )
     )
-    ends = copies.select(F.col("copy_no").alias("ended_by"), F.col("collected_at").alias("valid_to"))
+    ends = copies.selectExpr("copy_no AS ended_by", "collected_at AS valid_to")
     return stretches.join(ends, "ended_by", "left").select(
         "item_code", "first_page_id", "item_name", "edition", "valid_from", "valid_to", "snapshots"
     )

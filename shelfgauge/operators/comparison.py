@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from shelfgauge.functions.periods import is_month, mid_month, month_key
 from shelfgauge.functions.rounding import hundredths, percent_change
 from shelfgauge.operators.index_values import VERSION_ORDER, valued
+from shelfgauge.operators.ordering import first_per_key
 
 PAIR = ("kostat_code", "ecos_code")
 
 
+def one_link_per_pair(mapping: DataFrame) -> DataFrame:
+    """The mapping, keeping the first entry of a pair that was entered more than once."""
+    return first_per_key(mapping, PAIR, ["mapping_id"])
+
+
 def per_listing_pair(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows about listing items, once for each of the item's mapping pairs."""
     renamed = rows.withColumnRenamed("item_code", "kostat_code")
-    return renamed.join(mapping.select(*PAIR), "kostat_code")
+    return renamed.join(mapping.select(*PAIR).distinct(), "kostat_code")
 
 
 def per_index_pair(rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def per_index_pair(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     # Few index items are mapped. Catalyst can push a semi join below the aggregation that built
     # the rows, which it cannot do with the inner join.
     mapped = renamed.join(mapping.select("ecos_code"), "ecos_code", "left_semi")
-    return mapped.join(mapping.select(*PAIR), "ecos_code")
+    return mapped.join(mapping.select(*PAIR).distinct(), "ecos_code")
 
 
 def calendar_months(index: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ def comparable_items(prices: DataFrame, values: DataFrame, mapping: DataFrame) -
     with_price = prices.select(F.col("item_code").alias("kostat_code")).distinct()
     with_value = values.select(F.col("item_code").alias("ecos_code")).distinct()
     return (
-        mapping.join(with_price, "kostat_code", "left_semi")
+        one_link_per_pair(mapping)
+        .join(with_price, "kostat_code", "left_semi")
         .join(with_value, "ecos_code", "left_semi")
         .select(*PAIR, "kostat_name", "ecos_name")
     )
@@ -104,8 +111,8 @@ def price_vs_cpi_change(summary: DataFrame, index: DataFrame, mapping: DataFrame
         F.max_by("median_price", "price_date").alias("last_price"),
     )
     values = (
-        calendar_months(index)
-        .groupBy("item_code")
+        per_index_pair(calendar_months(index), mapping)
+        .groupBy(*PAIR)
         .agg(
             F.min("year_month").alias("first_month"),
             F.max("year_month").alias("last_month"),
@@ -114,9 +121,10 @@ def price_vs_cpi_change(summary: DataFrame, index: DataFrame, mapping: DataFrame
         )
     )
     price_change = percent_change(F.col("first_price"), F.col("last_price"), 1)
-    cpi_change = percent_change(hundredths(F.col("first_index")), hundredths(F.col("last_index")), 1)
+    first_index, last_index = hundredths(F.col("first_index")), hundredths(F.col("last_index"))
+    cpi_change = percent_change(first_index, last_index, 1)
     return (
-        prices.join(per_index_pair(values, mapping), "kostat_code")
+        prices.join(values, "kostat_code")
         .where("first_date < last_date AND first_month < last_month AND first_index > 0")
         .select(
             *PAIR,
@@ -142,7 +150,8 @@ def price_vs_known_cpi(summary: DataFrame, versions: DataFrame, mapping: DataFra
     so no price is ever paired with all the versions before it.
     """
     period = F.col("time_period")
-    counts_from = F.greatest(F.col("collected_at").cast("date"), F.trunc(mid_month(period), "month"))
+    month_start = F.trunc(mid_month(period), "month")
+    counts_from = F.greatest(F.col("collected_at").cast("date"), month_start)
     news = (
         valued(versions)
         .where(is_month(period))

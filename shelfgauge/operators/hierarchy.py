@@ -82,9 +82,7 @@ def index_rollup(tree: DataFrame, versions: DataFrame) -> DataFrame:
     """Each group's index rebuilt as the weighted mean of its leaves, beside the published value."""
     values = series_values(versions)
     leaves = _resolve(tree).where("state = 'ROOTED' AND is_leaf AND weight > 0")
-    contributions = leaves.join(values, NODE).select(
-        "stat_code", F.explode("ancestors").alias("item_code"), "time_period", "weight", "data_value"
-    )
+    contributions = leaves.join(values, NODE).withColumn("item_code", F.explode("ancestors"))
     weighted_sum = F.sum(F.col("weight") * F.col("data_value")).cast("double")
     rebuilt = contributions.groupBy(*SERIES_ITEM_PERIOD).agg(
         F.count("*").alias("leaves"),

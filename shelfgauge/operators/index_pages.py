@@ -20,6 +20,7 @@ VERSION_KEY = ["stat_code", "item_code1", "time_period", "api_call_id"]
 PAGE_ORDER = ("page_no", "page_id", "pos")
 
 _NUMERIC_COLUMNS = ("weight", "data_value")
+_REQUEST_PARAMETERS = ("stat_code", "start_period", "end_period")
 
 
 def json_response_status(pages: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def with_stored_rival(rows: DataFrame, stored: DataFrame) -> DataFrame:
     without an item is the twin only of itself, which keeps a repeated load from adding it again.
     """
     no_item = F.col("item_code1").isNull()
-    own_place = {"own_page": F.when(no_item, F.col("page_id")), "own_pos": F.when(no_item, F.col("pos"))}
+    own_place = {f"own_{name}": F.when(no_item, F.col(name)) for name in ("page_id", "pos")}
     identity = [*VERSION_KEY, *own_place]
     storable = rows.where(reject_reason().isNull()).withColumns(own_place)
     firsts = first_per_key(storable, identity, PAGE_ORDER).alias("new")
@@ -130,7 +131,7 @@ def index_run_stats(pages: DataFrame, stored: DataFrame, run_log: DataFrame) ->
         .withColumn("asked", parse_json_object(F.col("request_params")))
         .select(
             "api_call_id",
-            *(F.col("asked")[key].alias(key) for key in ("stat_code", "start_period", "end_period")),
+            *(F.col("asked")[key].alias(key) for key in _REQUEST_PARAMETERS),
             "retries",
             "unexpected_pages",
             "rows_fetched",

@@ -37,7 +37,7 @@ def mapping_coverage(prices: DataFrame, index: DataFrame, mapping: DataFrame) ->
         .agg(F.count("*").alias("days"))
     )
     indexed = per_index_pair(index, mapping).select(item, "year_month", F.lit(1).alias("indexed"))
-    links = mapping.groupBy(item).agg(F.count("*").alias("links"))
+    links = mapping.groupBy(item).agg(F.count_distinct("ecos_code").alias("links"))
     matched = F.col("matched_days")
     coverage = (
         F.when(F.col("mappings") == 0, "UNMAPPED")

@@ -100,7 +100,7 @@ def matched_links(listings: DataFrame) -> DataFrame:
 
 
 def matched_product_index(listings: DataFrame) -> DataFrame:
-    """A chained Jevons index per item, in which a changing assortment is not taken for inflation."""
+    """A chained Jevons index per item, so that a changing assortment cannot pass for inflation."""
     so_far = Window.partitionBy("item_code").orderBy("year_month")
     return matched_links(listings).select(
         "item_code",

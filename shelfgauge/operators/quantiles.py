@@ -68,7 +68,7 @@ def banded_quantiles(
     holds_rank = (
         (below <= F.ceil(_rank(q))) & (F.floor(_rank(q)) < F.col("upto")) for q in fractions
     )
-    wanted = bands.where(reduce(or_, holds_rank)).select(*keys, "band", "size", below.alias("below"))
+    wanted = bands.where(reduce(or_, holds_rank)).withColumn("below", below).drop("upto", "n")
 
     within_band = Window.partitionBy(*keys, "band").orderBy("value")
     counts = (

@@ -9,11 +9,13 @@ from shelfgauge.operators.quantiles import QUARTILES
 from shelfgauge.operators.summary import priced
 from shelfgauge.settings import DEFAULT_THRESHOLDS, Thresholds
 
-# A percentile's rank is off by at most the group's size divided by the accuracy.
-_PRICE_ACCURACY = 500
+# A KLL sketch of this size misses a rank by less than 0.3% of its group, 99 times in 100.
+_PRICE_SKETCH_SIZE = 1_000
+# An index percentile misses its rank by at most the series' size divided by this.
 _INDEX_ACCURACY = 5_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
+_TASKS_PER_PART = 1_000
 
 
 def _or_all(name: str) -> Column:
@@ -24,15 +26,33 @@ def _estimates(*names: str) -> list[Column]:
     return [F.col("estimates")[i].alias(name) for i, name in enumerate(names)]
 
 
+def _per_item_month(listings: DataFrame, sketch: Column) -> DataFrame:
+    """The count of ``listings`` and their ``sketch``, in several parts per item and month.
+
+    Each part merges the sketches of a limited number of scan tasks, so that no reducer has to merge
+    those of the whole table for a hot item.
+    """
+    part = F.floor(F.spark_partition_id() / _TASKS_PER_PART)
+    return (
+        listings.select("item_code", "price_date", "sale_price", "product_id", part.alias("part"))
+        .groupBy(F.trunc("price_date", "month").alias("month"), "item_code", "part")
+        .agg(F.count("*").alias("listings"), sketch.alias("sketch"))
+        .withColumn("year_month", month_key(F.col("month")))
+    )
+
+
 def approx_price_quartiles(listings: DataFrame) -> DataFrame:
-    """Price quartiles per item and month, and per item over ``ALL`` months."""
-    rows = priced(listings).withColumn("year_month", month_key(F.col("price_date")))
+    """Price quartiles per item and month, and per item over ``ALL`` months.
+
+    Only the months read listings; the overall level merges their sketches.
+    """
+    sketch = F.kll_sketch_agg_bigint("sale_price", _PRICE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _PRICE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUARTILES))).cast("array<int>")
     return (
-        rows.groupingSets([["item_code", "year_month"], ["item_code"]], "item_code", "year_month")
-        .agg(
-            F.count("*").alias("listings"),
-            F.percentile_approx("sale_price", list(QUARTILES), _PRICE_ACCURACY).alias("estimates"),
-        )
+        _per_item_month(priced(listings), sketch)
+        .groupingSets([["item_code", "year_month"], ["item_code"]], "item_code", "year_month")
+        .agg(F.sum("listings").alias("listings"), estimates.alias("estimates"))
         .select(
             "item_code",
             _or_all("year_month"),
@@ -49,12 +69,7 @@ def approx_distinct_products(listings: DataFrame) -> DataFrame:
     """
     # The sketch passes over empty text, so it is fed the id's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("product_id"), _REGISTER_BITS)
-    finest = (
-        listings.where(F.col("product_id").isNotNull())
-        .groupBy("item_code", F.trunc("price_date", "month").alias("month"))
-        .agg(F.count("*").alias("listings"), sketch.alias("sketch"))
-        .withColumn("year_month", month_key(F.col("month")))
-    )
+    finest = _per_item_month(listings.where(F.col("product_id").isNotNull()), sketch)
     level = F.get(F.lit(["ITEM_MONTH", "ITEM", "MONTH", "TOTAL"]), F.grouping_id().cast("int"))
     return (
         finest.cube("item_code", "year_month")

@@ -12,6 +12,8 @@ from shelfgauge.operators.index_pages import (
     reject_reason,
     run_outcomes,
 )
+from shelfgauge.operators.sizing import for_reuse
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.plans.run_log import close_runs
 from shelfgauge.settings import INDEX_ENDPOINT, INDEX_SOURCE
 from shelfgauge.sources.scratch import materialize
@@ -48,22 +50,31 @@ def load_index(store: Store, pages: DataFrame, scope: IndexScope = ALL_INDEX_ROW
     are closed in the run log with the number of rows stored for them, unless ``scope`` holds back
     some of their rows.
     """
+    decoded = materialize(decode_distinct(pages))
+    rows, outcomes = index_rows(decoded), for_reuse(run_outcomes(decoded))
     with store.transaction():
-        decoded = materialize(decode_distinct(pages))
-        rows, outcomes = index_rows(decoded), run_outcomes(decoded)
-        set_aside(store, rows)
-        unstored = new_versions(rows, outcomes, store.read(RAW_INDEX))
-        if scope != ALL_INDEX_ROWS:
-            unstored = materialize(unstored)
-            waiting = unstored.where(~scope.has_row()).select("api_call_id").distinct()
-            outcomes = outcomes.join(waiting, "api_call_id", "left_anti")
-        appended = store.append(RAW_INDEX, unstored.where(scope.has_row()))
-
-        held = store.read(RAW_INDEX).groupBy("api_call_id").agg(F.count("*").alias("total_records"))
-        close_runs(store, outcomes.join(held, "api_call_id", "left"), INDEX_SOURCE, INDEX_ENDPOINT)
+        appended, _ = concurrently(
+            store.spark,
+            lambda: _insert_runs(store, rows, outcomes, scope),
+            lambda: set_aside(store, rows),
+        )
     return appended.drop("index_id", "page_no")
 
 
+def _insert_runs(
+    store: Store, rows: DataFrame, outcomes: DataFrame, scope: IndexScope
+) -> DataFrame:
+    unstored = new_versions(rows, outcomes, store.read(RAW_INDEX))
+    if scope != ALL_INDEX_ROWS:
+        unstored = materialize(unstored)
+        waiting = unstored.where(~scope.has_row()).select("api_call_id").distinct()
+        outcomes = outcomes.join(waiting, "api_call_id", "left_anti")
+    appended = store.append(RAW_INDEX, unstored.where(scope.has_row()))
+    held = store.read(RAW_INDEX).groupBy("api_call_id").agg(F.count("*").alias("total_records"))
+    close_runs(store, outcomes.join(held, "api_call_id", "left"), INDEX_SOURCE, INDEX_ENDPOINT)
+    return appended
+
+
 def set_aside(store: Store, rows: DataFrame) -> None:
     """Keep the rows that lack a series or a period in the rejects table."""
     rejects = rows.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())

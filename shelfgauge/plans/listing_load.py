@@ -12,6 +12,7 @@ from shelfgauge.operators.listing_pages import accepted_listings, page_entries,
 from shelfgauge.operators.listing_requests import REQUEST, account_for_runs
 from shelfgauge.operators.summary import ITEM_DAY
 from shelfgauge.plans.marts import listings_between, resummarise
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.plans.run_log import close_runs
 from shelfgauge.settings import LISTING_ENDPOINT, LISTING_SOURCE
 from shelfgauge.sources.scratch import materialize
@@ -57,15 +58,13 @@ def load_listings(
             .withColumns({"take": is_new & scope.has_date(), "held": is_new & ~scope.has_date()})
             .drop("taken")
         )
-        appended = store.append(RAW_LISTINGS, entries.where("take"))
-        store.insert_absent(LISTING_REJECTS, rejected_entries(entries))
-        logged = store.append(LISTING_PAGE_LOG, _page_log_rows(entries))
-
-        done = logged.select(_RUN).distinct()
-        if scope != ALL_LISTINGS:
-            for waiting in (entries.where("held"), pending.where(~scope.has_item())):
-                done = done.join(waiting.select(_RUN).distinct(), _RUN, "left_anti")
-        _close(store, done)
+        left_out = [entries.where("held"), pending.where(~scope.has_item())]
+        appended, *_ = concurrently(
+            store.spark,
+            lambda: store.append(RAW_LISTINGS, entries.where("take")),
+            lambda: store.insert_absent(LISTING_REJECTS, rejected_entries(entries)),
+            lambda: _log_pages_and_runs(store, entries, [] if scope == ALL_LISTINGS else left_out),
+        )
     return accepted_listings(appended)
 
 
@@ -135,8 +134,11 @@ def _page_log_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def _close(store: Store, run_ids: DataFrame) -> None:
-    """Close runs by all their logged pages, whichever load took them."""
+def _log_pages_and_runs(store: Store, entries: DataFrame, left_out: Sequence[DataFrame]) -> None:
+    """Close the runs of which nothing was left out, counting the pages of earlier loads too."""
+    run_ids = store.append(LISTING_PAGE_LOG, _page_log_rows(entries)).select(_RUN).distinct()
+    for rows in left_out:
+        run_ids = run_ids.join(rows.select(_RUN).distinct(), _RUN, "left_anti")
     pages = lookup_join(store.read(LISTING_PAGE_LOG), run_ids, [_RUN], "left_semi")
     error = F.format_string("%d requests failed, first for: %s", "errors", "first_failed")
     outcomes = account_for_runs(pages).withColumn("error_message", error)

@@ -17,6 +17,7 @@ from shelfgauge.operators.index_values import ITEM_MONTH, monthly_cpi_index, val
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.operators.summary import ITEM_DAY, daily_price_summary, priced
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import (
@@ -45,9 +46,12 @@ def refresh_marts(
     ``collected_before`` hides newer raw rows, to rebuild the marts as they stood at that time.
     """
     with store.transaction():
-        summary = refresh_summary(store, now, price_date, collected_before)
-        index = refresh_index(store, now, year_month, collected_before)
-    return {DAILY_SUMMARY.name: summary.count(), MONTHLY_INDEX.name: index.count()}
+        summaries, values = concurrently(
+            store.spark,
+            lambda: refresh_summary(store, now, price_date, collected_before).count(),
+            lambda: refresh_index(store, now, year_month, collected_before).count(),
+        )
+    return {DAILY_SUMMARY.name: summaries, MONTHLY_INDEX.name: values}
 
 
 def refresh_summary(
@@ -61,7 +65,7 @@ def refresh_summary(
         if price_date:
             listings = _before(listings_on(store, [price_date]), collected_before)
             return resummarise(store, listings, now)
-        listings = _before(store.read(RAW_LISTINGS), collected_before)
+        listings = _arrivals(store, RAW_LISTINGS, collected_before)
         if store.has(DAILY_SUMMARY):
             stored = store.read(DAILY_SUMMARY)
             missing = item_days(listings).join(stored, list(ITEM_DAY), "left_anti")
@@ -96,19 +100,27 @@ def refresh_index(
 ) -> DataFrame:
     """Add the item-months that the index mart lacks, or rewrite those of ``year_month``.
 
-    A stored key keeps its parent code. A new key takes one from ``tree``, if that is given.
+    A stored parent code is kept. A key without one takes it from ``tree``, if that is given.
     """
+
+    def computed(versions: DataFrame) -> DataFrame:
+        rows = _stamped(monthly_cpi_index(_before(versions, collected_before)), now)
+        if tree is None:
+            return rows
+        return rows.drop("parent_code").join(parent_codes(tree), "item_code", "left")
+
     with store.transaction():
-        months = [year_month, NO_MONTH] if year_month else None
-        stored = store.read(MONTHLY_INDEX, months)
-        rows = monthly_cpi_index(_before(store.read(RAW_INDEX, months), collected_before))
-        if tree is not None:
-            rows = rows.drop("parent_code").join(parent_codes(tree), "item_code", "left")
         if year_month:
-            rows = _with_stored_parent(rows.where(F.col("year_month") == year_month), stored)
-            return store.upsert(MONTHLY_INDEX, _stamped(rows, now))
-        missing = rows.join(stored, list(ITEM_MONTH), "left_anti")
-        return store.append(MONTHLY_INDEX, _stamped(missing, now))
+            months = [year_month, NO_MONTH]
+            versions = store.read(RAW_INDEX, months).where(F.col("time_period") == year_month)
+            rows = _with_stored_parent(computed(versions), store.read(MONTHLY_INDEX, months))
+            return store.upsert(MONTHLY_INDEX, rows)
+        versions = _arrivals(store, RAW_INDEX, collected_before).dropna(subset="data_value")
+        if store.has(MONTHLY_INDEX):
+            stored = store.read(MONTHLY_INDEX)
+            missing = for_reuse(item_months(versions).join(stored, list(ITEM_MONTH), "left_anti"))
+            versions = _versions_of(store, missing, MONTHLY_INDEX.months_in(missing))
+        return store.append(MONTHLY_INDEX, computed(versions))
 
 
 def reindex_keys(store: Store, keys: DataFrame, now: datetime) -> DataFrame:
@@ -116,8 +128,7 @@ def reindex_keys(store: Store, keys: DataFrame, now: datetime) -> DataFrame:
     with store.transaction():
         keys = for_reuse(keys.select(*ITEM_MONTH))
         months = MONTHLY_INDEX.months_in(keys)
-        rows = monthly_cpi_index(store.read(RAW_INDEX, months))
-        rows = rows.join(keys, keys.columns, "left_semi")
+        rows = monthly_cpi_index(_versions_of(store, keys, months))
         rows = _with_stored_parent(rows, store.read(MONTHLY_INDEX, months))
         store.delete(MONTHLY_INDEX, keys, months)
         return store.append(MONTHLY_INDEX, _stamped(rows, now))
@@ -129,18 +140,20 @@ def repair_late_keys(store: Store, since: date, now: datetime) -> DataFrame:
     Returns one row per such key, with its number of late rows and its old and new value.
     """
     is_late = F.col("collected_at") >= timestamp_literal(since)
-    with store.transaction():
+
+    def repair_summary() -> DataFrame:
         listings = priced(store.read(RAW_LISTINGS)).where(is_late)
-        days = _late_keys(store, DAILY_SUMMARY, listings, "median_price")
-        summaries = resummarise_keys(store, days, now)
-
-        versions = valued(store.read(RAW_INDEX)).where(is_late)
-        versions = versions.withColumnRenamed("time_period", "year_month")
-        months = _late_keys(store, MONTHLY_INDEX, versions, "index_value")
-        values = reindex_keys(store, months, now)
-    return _repairs(DAILY_SUMMARY, days, summaries, "median_price").unionByName(
-        _repairs(MONTHLY_INDEX, months, values, "index_value")
-    )
+        keys = _late_keys(store, DAILY_SUMMARY, listings, "median_price")
+        return _repairs(DAILY_SUMMARY, keys, resummarise_keys(store, keys, now), "median_price")
+
+    def repair_index() -> DataFrame:
+        versions = valued(store.read(RAW_INDEX)).withColumnRenamed("time_period", "year_month")
+        keys = _late_keys(store, MONTHLY_INDEX, versions.where(is_late), "index_value")
+        return _repairs(MONTHLY_INDEX, keys, reindex_keys(store, keys, now), "index_value")
+
+    with store.transaction():
+        summaries, values = concurrently(store.spark, repair_summary, repair_index)
+    return summaries.unionByName(values)
 
 
 def item_days(listings: DataFrame) -> DataFrame:
@@ -173,6 +186,19 @@ def _listings_of(store: Store, keys: DataFrame) -> DataFrame:
     return lookup_join(listings_on(store, dates), keys, ITEM_DAY, "left_semi")
 
 
+def _versions_of(store: Store, keys: DataFrame, months: Collection[str]) -> DataFrame:
+    """All versions of some item-months, which lie in ``months``."""
+    wanted = keys.selectExpr("year_month AS time_period", "item_code AS item_code1")
+    return lookup_join(store.read(RAW_INDEX, months), wanted, wanted.columns, "left_semi")
+
+
+def _arrivals(store: Store, table: Table, collected_before: date | None) -> DataFrame:
+    """The raw rows that can bring new keys: those that no complete refresh has looked at."""
+    if collected_before:
+        return _before(store.read(table), collected_before)
+    return store.take_unseen(table, "refresh")
+
+
 def _before(rows: DataFrame, moment: date | None) -> DataFrame:
     return rows.where(F.col("collected_at") < timestamp_literal(moment)) if moment else rows
 
@@ -182,8 +208,9 @@ def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
 
 
 def _with_stored_parent(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    parents = stored.select(*ITEM_MONTH, F.struct("parent_code").alias("stored"))
-    parent = F.coalesce("stored", F.struct("parent_code"))["parent_code"]
+    parents = stored.select(*ITEM_MONTH, F.col("parent_code").alias("stored_parent"))
+    parents = parents.where(F.col("stored_parent").isNotNull())
+    parent = F.coalesce("stored_parent", "parent_code")
     return rows.join(parents, list(ITEM_MONTH), "left").withColumn("parent_code", parent)
 
 

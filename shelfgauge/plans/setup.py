@@ -1,13 +1,14 @@
 """Set up a store from existing history, and open it to SQL."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.operators.comparison import price_vs_cpi
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import (
@@ -22,24 +23,21 @@ from shelfgauge.sources.tables import (
 
 COMPARISON_VIEW = "price_vs_cpi"
 
+_IMPORTED_FROM = "setup/imported_from"
+
 
 def create_store(store: Store, history: Folder | None = None) -> None:
     """Declare all tables and copy ``history`` in, unchanged.
 
-    Each table is imported once, so running this again completes an interrupted setup and leaves
-    a finished one alone.
+    The import happens as a whole and only once, so this is always safe to run again.
     """
     with store.transaction():
         for table in STORED_TABLES:
             store.create(table)
-    if history is None:
-        return
-    for table in HISTORY_TABLES:
-        imported = f"imported/{table.name}"
-        with store.transaction():
-            if not store.mark(imported):
-                store.append(table, history.read(table))
-                store.set_mark(imported, history.path_of(table))
+        if history is not None and store.mark(_IMPORTED_FROM) is None:
+            copies = (partial(store.append, table, history.read(table)) for table in HISTORY_TABLES)
+            concurrently(store.spark, *copies)
+            store.set_mark(_IMPORTED_FROM, history.root)
 
 
 def describe_store(store: Store) -> DataFrame:

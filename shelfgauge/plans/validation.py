@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
-from functools import cache
+from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from shelfgauge.operators import checks
 from shelfgauge.operators.anomalies import all_anomalies, compared_dates
 from shelfgauge.operators.check_log import log_entries, quality_alerts
 from shelfgauge.plans.alerts import raise_alert
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.settings import DEFAULT_THRESHOLDS, Thresholds
 from shelfgauge.sources.literals import literal_rows
 from shelfgauge.sources.scratch import materialize
@@ -55,11 +57,9 @@ def validate(
     """
     suite = _standard_checks(store, now, as_of or now.date(), thresholds) | dict(extra_checks or {})
     with store.transaction():
-        outcomes = [
-            {**_run(name, check), "check_name": name, "place": place}
-            for place, (name, check) in enumerate(suite.items(), start=1)
-        ]
-        results = literal_rows(store.spark, _RESULT_COLUMNS, outcomes)
+        outcomes = concurrently(store.spark, *(partial(_run, *entry) for entry in suite.items()))
+        placed = [{**outcome, "place": place} for place, outcome in enumerate(outcomes, start=1)]
+        results = literal_rows(store.spark, _RESULT_COLUMNS, placed)
 
         last_id = store.read(QUALITY_LOG).select(F.zeroifnull(F.max("check_id"))).scalar()
         stamp = {"check_id": last_id + F.col("place"), "checked_at": timestamp_literal(now)}
@@ -82,11 +82,11 @@ def _standard_checks(
 ) -> dict[str, Check]:
     """The checks in reporting order. Each raw table is read once, when a check first needs it."""
 
-    @cache
+    @_shared
     def day() -> DataFrame:
         return materialize(checks.latest_day(store.read_newest(RAW_LISTINGS)))
 
-    @cache
+    @_shared
     def period() -> DataFrame:
         return materialize(checks.latest_period(store.read_newest(RAW_INDEX), limits))
 
@@ -108,9 +108,21 @@ def _standard_checks(
     }
 
 
+def _shared(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Compute a result for the first check that asks, while any others wait for it."""
+    lock, cached = Lock(), cache(compute)
+
+    def get() -> DataFrame:
+        with lock:
+            return cached()
+
+    return get
+
+
 def _run(name: str, check: Check) -> dict[str, Any]:
     try:
-        return check().first().asDict()
+        outcome = check().first().asDict()
     except Exception as error:
         logger.exception("check %s broke", name)
-        return {"status": "FAIL", "message": f"{type(error).__name__}: {error}"}
+        outcome = {"status": "FAIL", "message": f"{type(error).__name__}: {error}"}
+    return {**outcome, "check_name": name}

@@ -88,7 +88,7 @@ def build_item_mapping(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     store = scratch_store(folder, ITEM_MAPPING, RAW_INDEX)
     item_mapping.build_item_mapping(store, folder.read(CATALOG_RESPONSES))
-    return store.read(ITEM_MAPPING).select(
+    return comparison.one_link_per_pair(store.read(ITEM_MAPPING)).select(
         *comparison.PAIR,
         "kostat_name",
         "ecos_name",

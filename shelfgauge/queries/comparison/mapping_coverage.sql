@@ -4,7 +4,7 @@ WITH items AS (
            count(DISTINCT ecos_code) AS mappings,
            count(DISTINCT price_date) FILTER (i.item_code IS NOT NULL) AS matched_days
     FROM {{ daily_price_summary }} s
-    LEFT JOIN item_mapping ON kostat_code = s.item_code
+    LEFT JOIN {{ mapping_pairs }} ON kostat_code = s.item_code
     LEFT JOIN {{ monthly_cpi_index }} i
       ON i.item_code = ecos_code AND i.year_month = strftime(price_date, '%Y%m')
     GROUP BY s.item_code

@@ -6,7 +6,7 @@ WITH prices AS (
 ),
 points AS (
     SELECT kostat_code, ecos_code, year_month, i.month_start, price, index_value
-    FROM item_mapping
+    FROM {{ mapping_pairs }}
     JOIN prices ON prices.item_code = kostat_code
     JOIN {{ index_by_month }} i ON i.item_code = ecos_code AND i.month_start = prices.month_start
     WHERE index_value > 0

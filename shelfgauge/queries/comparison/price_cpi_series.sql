@@ -2,7 +2,7 @@ WITH prices AS {{ daily_price_summary }},
 months AS {{ index_by_month }},
 pairs AS (
     SELECT kostat_code, ecos_code
-    FROM item_mapping
+    FROM {{ mapping_pairs }}
     WHERE kostat_code IN (SELECT item_code FROM prices)
       AND ecos_code IN (SELECT item_code FROM months)
 )

@@ -19,6 +19,6 @@ SELECT kostat_code, ecos_code, prices.* EXCLUDE (kostat_code), months.* EXCLUDE
            ::DECIMAL(16, 1) AS price_change_pct,
        (round_even((100000 * (last_index - first_index))::BIGINT / (100 * first_index)::BIGINT, 0)
            ::BIGINT * 0.1)::DECIMAL(16, 1) AS cpi_change_pct
-FROM item_mapping
+FROM {{ mapping_pairs }}
 JOIN prices USING (kostat_code)
 JOIN months USING (ecos_code)

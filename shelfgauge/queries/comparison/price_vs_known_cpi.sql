@@ -1,6 +1,6 @@
 SELECT kostat_code, ecos_code, price_date, median_price,
        time_period AS known_month, data_value AS known_index, collected_at AS known_at
-FROM item_mapping
+FROM {{ mapping_pairs }}
 JOIN {{ daily_price_summary }} s ON s.item_code = kostat_code
 LEFT JOIN raw_index
   ON item_code1 = ecos_code

@@ -62,10 +62,17 @@ class Inputs:
 
     def latest_summary(self) -> tuple[DataFrame, list[date]]:
         """The summary of the two latest price dates alone, and those dates."""
-        rows = self.price_days()
-        dates = compared_dates(rows)
-        latest = rows.where(F.col("price_date").isin(dates))
-        return (latest if self._store else daily_price_summary(latest)), dates
+        dates = compared_dates(self.price_days())
+        return self._summary_on(dates), dates
+
+    def summary_of_last_days(self) -> DataFrame:
+        """The summary of only those dates that are some item's latest. The calendar bounds them."""
+        last_days = self.price_days().groupBy("item_code").agg(F.max("price_date").alias("day"))
+        return self._summary_on([row.day for row in last_days.select("day").distinct().collect()])
+
+    def _summary_on(self, dates: list[date]) -> DataFrame:
+        rows = self.price_days().where(F.col("price_date").isin(dates))
+        return rows if self._store else daily_price_summary(rows)
 
     def index(self) -> DataFrame:
         if self._store:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.models import item_classifier
-from shelfgauge.operators import anomalies, outliers, products, sketches, summary
+from shelfgauge.operators import anomalies, outliers, products, sketches, summary, trimming
 from shelfgauge.queries.inputs import Inputs
 from shelfgauge.settings import DEFAULT_THRESHOLDS
 from shelfgauge.sources.tables import RAW_LISTINGS
@@ -28,7 +28,7 @@ def price_trend(spark: SparkSession, path: str, item_code: str | None = None) ->
 
 def latest_item_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Each item's count, median, range and discount on its latest date."""
-    return summary.latest_item_snapshot(Inputs(spark, path).summary())
+    return summary.latest_item_snapshot(Inputs(spark, path).summary_of_last_days())
 
 
 def latest_two_dates(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +56,7 @@ def listing_outliers(spark: SparkSession, path: str) -> DataFrame:
 
 def trimmed_price_summary(spark: SparkSession, path: str) -> DataFrame:
     """A daily summary from which outliers were removed until none was left."""
-    return outliers.trimmed_price_summary(Inputs(spark, path).read(RAW_LISTINGS))
+    return trimming.trimmed_price_summary(Inputs(spark, path).read(RAW_LISTINGS))
 
 
 def repeated_listings(spark: SparkSession, path: str) -> DataFrame:

@@ -53,3 +53,8 @@ class Location:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._native)
         self._fs.deleteOnExit(self._native)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder early. Nothing happens unless this application made it as temporary."""
+        if self._fs.cancelDeleteOnExit(self._native):
+            self._fs.delete(self._native, True)

@@ -7,19 +7,39 @@ these folders are removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.sources.files import Location
 
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
+
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder that lasts as long as the application, and return its path."""
     folder = Location(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends."""
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return a frame that reads the stored result."""
     spark = rows.sparkSession

@@ -66,20 +66,22 @@ class Store:
 
         A nested block joins the outer one.
         """
-        outermost = not self._in_transaction
-        if outermost and self._next_version().exists():
+        if self._in_transaction:
+            yield
+            return
+        if self._next_version().exists():
             self.refresh()
         before = dict(self._tables), dict(self._marks)
         self._in_transaction = True
         try:
             yield
-            if outermost and (self._tables, self._marks) != before:
+            if (self._tables, self._marks) != before:
                 self._publish()
         except BaseException:
             self._tables, self._marks = before
             raise
         finally:
-            self._in_transaction = not outermost
+            self._in_transaction = False
 
     def has(self, table: Table) -> bool:
         """Whether any files belong to the table."""
@@ -102,6 +104,15 @@ class Store:
         wanted = {None, NO_MONTH, *self.months(table)[-month_count:]}
         return self._scan(table, [part for part in self._parts(table) if part.month in wanted])
 
+    def take_unseen(self, table: Table, reader: str) -> DataFrame:
+        """The rows written since ``reader`` last took any, and all attached rows."""
+        with self.transaction():
+            mark, parts = f"seen/{table.name}/{reader}", self._parts(table)
+            seen = set(self.mark(mark) or ())
+            if unseen := [part for part in parts if part.path not in seen]:
+                self.set_mark(mark, [part.path for part in parts if not part.attached])
+        return self._scan(table, unseen)
+
     def create(self, table: Table) -> None:
         """Record the table as part of the store, keeping any rows it has."""
         with self.transaction():

@@ -26,6 +26,7 @@ _ENVELOPE = """
 """
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unreadable"}
 
+_DECLARATION = r"^(<\?xml [^>]*\?>)?\s*\z"
 # Comments, instructions and the inside of CDATA, where text may look like a tag.
 _NOT_MARKUP = r"(?s)<(?:!--.*?-->|\?.*?\?>|!DOCTYPE[^>]*>|(!)\[CDATA\[.*?\]\]>)"
 _TEXT_AFTER_ROOT = r"""(?sx)
@@ -52,9 +53,8 @@ def decode_catalog_pages(pages: DataFrame) -> DataFrame:
 def _decode(pages: DataFrame, tags: tuple[str, ...], no_data_status: str) -> DataFrame:
     body, parsed, page = F.col("body"), F.col("parsed"), F.col("page")
     code, total = F.col("result_code"), F.nullif(page["total"], F.lit(""))
-    # from_xml stops at the end of the root element and does not see what follows it.
-    overruns = F.regexp_replace(body, _NOT_MARKUP, "$1").rlike(_TEXT_AFTER_ROOT)
     readable = F.coalesce(_read_any_tags(body), _read_known_tags(body, tags))
+    well_formed = parsed.isNotNull() & _ends_with_root(body)
     fields = {
         "result_code": F.coalesce(page["code"], F.lit("")),
         "result_msg": F.coalesce(page["message"], F.lit("")),
@@ -70,13 +70,25 @@ def _decode(pages: DataFrame, tags: tuple[str, ...], no_data_status: str) -> Dat
     )
     return (
         pages.withColumn("parsed", evaluated_once(readable))
-        .withColumn("page", evaluated_once(F.when(parsed.isNotNull() & ~overruns, parsed)))
+        .withColumn("page", evaluated_once(F.when(well_formed, parsed)))
         .withColumns({name: F.when(page.isNotNull(), value) for name, value in fields.items()})
         .withColumns({"status": status, "items": page["items"]})
         .drop("body", "parsed", "page")
     )
 
 
+def _ends_with_root(body: Column) -> Column:
+    """Whether nothing follows the root element, which is where ``from_xml`` stops reading.
+
+    The usual page is recognised by two plain searches. Only others need the costly patterns.
+    """
+    opens_plainly = F.substring_index(body, "<response>", 1).rlike(_DECLARATION)
+    up_to_end_tag = F.octet_length(F.substring_index(body, "</response", 1))
+    length = F.octet_length(F.rtrim(body, F.lit(" \t\r\n")))
+    usual = opens_plainly & (up_to_end_tag + len("</response>") == length)
+    return usual | ~F.regexp_replace(body, _NOT_MARKUP, "$1").rlike(_TEXT_AFTER_ROOT)
+
+
 def _read_any_tags(body: Column) -> Column:
     """Read items as maps, which keep unknown tags and tell upper from lower case."""
     return _read_envelope(body, "map<string, string>", lambda items: items)

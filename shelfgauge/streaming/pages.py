@@ -11,6 +11,7 @@ from shelfgauge.operators.index_pages import (
     index_rows,
     with_stored_rival,
 )
+from shelfgauge.operators.joins import lookup_join
 from shelfgauge.plans.index_load import set_aside
 from shelfgauge.plans.listing_load import load_listings
 from shelfgauge.plans.marts import item_days, item_months, reindex_keys, resummarise_keys
@@ -59,6 +60,8 @@ def _store_index_rows(store: Store, pages: DataFrame) -> DataFrame:
     rows = materialize(index_rows(decode_distinct(pages)))
     set_aside(store, rows)
     stored = store.read(RAW_INDEX, RAW_INDEX.months_in(rows))
+    runs = rows.select("api_call_id").distinct()
+    stored = lookup_join(stored, runs, runs.columns, "left_semi")
     rival = F.col("rival")
     comes_first = rival.isNull() | (F.struct(*PAGE_ORDER) < rival)
     winners = materialize(with_stored_rival(rows, stored).where(comes_first))

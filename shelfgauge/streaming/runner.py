@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfgauge.sources.files import Location
+from shelfgauge.sources.scratch import short_lived_scratch
 from shelfgauge.sources.store import Store
 
 BatchStep = Callable[[DataFrame], None]
@@ -37,7 +38,7 @@ def exactly_once(store: Store, name: str, step: BatchStep) -> Callable[[DataFram
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction():
+        with short_lived_scratch(), store.transaction():
             last_applied = store.mark(_mark(name))
             if last_applied is None or batch_id > last_applied:
                 step(batch)

@@ -42,6 +42,7 @@ def large_input_plans(spark):
     settings = {
         sizing.TRIVIAL_BYTES.setting: -1,
         sizing.DIRECT_QUANTILE_BYTES.setting: -1,
+        sizing.VALUES_PER_ROW.setting: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
@@ -59,7 +60,8 @@ def either_plan(request):
 @pytest.fixture(scope="session")
 def generated(spark, tmp_path_factory):
     """Folders of generated tables: one full of odd rows, and one without any rows."""
-    folders = {name: TableFolder(spark, tmp_path_factory.mktemp(name)) for name in ("messy", "empty")}
+    root = tmp_path_factory.mktemp("generated")
+    folders = {name: TableFolder(spark, root / name) for name in ("messy", "empty")}
     messy.fill(folders["messy"], seed=int(os.environ.get("MESSY_SEED", "1")))
     return folders
 

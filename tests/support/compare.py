@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 
 def as_dicts(frame):
@@ -34,13 +35,20 @@ def duck(folder):
     return connection
 
 
+def add_rows(connection, view, rows):
+    """Make the view show ``rows`` as well."""
+    stored = connection.table(view).to_arrow_table()
+    extended = pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)])
+    connection.from_arrow(extended).create_view(view)
+
+
 def sql_rows(connection, statement):
     result = connection.sql(statement)
     return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
 def _sort_key(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(got, want):

@@ -20,6 +20,8 @@ RUNS = [f"run-{n}" for n in range(12)]
 DAYS = [date(2025, 1, 5) + timedelta(weeks=2 * n) for n in range(30)]
 MONTHS = ["202412", *(f"2025{month:02d}" for month in range(1, 13)), "202601", "202602"]
 ODD_PERIODS = ["2025Q3", "2024", "202513", "202500", "20250101", "", "a=b/c", " 202501"]
+ODD_VALUES = [None, 0, -3, 29.99, 30, 250, 99999999]
+DURATIONS = [0, 0.05, 0.15, 0.25, 0.5, 1.5, 2.5, -0.5, -0.25, 3600.000001, 86400 * 40]
 TIMES = [
     datetime(2025, 3, 9, 2, 30),
     datetime(2025, 6, 8, 23, 59, 59, 999999),
@@ -74,8 +76,10 @@ def fill(folder, seed):
         pick.shuffle(rows)
         for part in range(3):
             folder.add(table, *rows[part::3])
-    pairs = [("A", "A"), ("a", "a"), ("가", "가"), ("A", "B "), ("C/1", "B "), ("", "gone"), ("x", "A")]
-    folder.add(tables.ITEM_MAPPING, *({"kostat_code": k, "ecos_code": e} for k, e in pairs))
+    pairs = [(code, code) for code in ("A", "A", "a", "가")]
+    pairs += [("A", "B "), ("C/1", "B "), ("", "gone"), ("x", "A")]
+    links = ({"kostat_code": k, "ecos_code": e, "ecos_name": pick.choice(NAMES)} for k, e in pairs)
+    folder.add(tables.ITEM_MAPPING, *links)
 
 
 def _mostly(pick, usual, odd, share=0.85):
@@ -109,7 +113,7 @@ def _version(pick, number):
         "item_name1": pick.choice(NAMES),
         "weight": pick.choice([None, 0, -1, 1.5, 7, 7, 999999.99, 1000000]),
         "time_period": _mostly(pick, pick.choice(MONTHS), ODD_PERIODS),
-        "data_value": _mostly(pick, pick.randrange(99, 103), [None, 0, -3, 29.99, 30, 250, 99999999]),
+        "data_value": _mostly(pick, pick.randrange(99, 103), ODD_VALUES),
         "api_call_id": pick.choice(RUNS[:3]),
     }
 
@@ -198,7 +202,7 @@ def _node(pick, number):
 
 def _run(pick, number):
     start = pick.choice(TIMES)
-    seconds = pick.choice([0, 0.05, 0.15, 0.25, 0.5, 1.5, 2.5, -0.5, -0.25, 3600.000001, 86400 * 40])
+    seconds = pick.choice(DURATIONS)
     asked = json.dumps({"stat_code": CPI_SERIES, "start_period": "202501"})
     return {
         "id": f"run-{number}",

@@ -73,6 +73,10 @@ def read_xml(body, no_data="NO_DATA"):
     }
 
 
+def entries_of(page):
+    return {e["ic"]: (e.get("in", ""), e.get("ed", "")) for e in page["items"] if e.get("ic")}
+
+
 def json_object(text):
     try:
         value = json.loads(text or "", parse_float=Decimal)
@@ -104,11 +108,7 @@ class PlainFeeds:
         self._listing_pages = self._pages("listing_responses", read_xml)
         self._catalog_pages = self._pages("catalog_responses", lambda b: read_xml(b, "ERROR"))
         self._index_pages = self._pages("index_responses", read_json)
-        self._catalogs = [
-            (page, {e["ic"]: (e.get("in", ""), e.get("ed", "")) for e in page["items"] if e.get("ic")})
-            for page in self._catalog_pages
-            if page["items"]
-        ]
+        self._catalogs = [(page, entries_of(page)) for page in self._catalog_pages if page["items"]]
 
     def _table(self, name):
         return pq.read_table(self._folder / f"{name}.parquet").to_pylist()
@@ -170,9 +170,9 @@ class PlainFeeds:
             "RENAMED": [code for code in old.keys() & new.keys() if old[code] != new[code]],
         }
         return [
-            {"item_code": code, "change": kind, "old_name": old.get(code), "new_name": new.get(code)}
+            {"item_code": c, "change": kind, "old_name": old.get(c), "new_name": new.get(c)}
             for kind, codes in changes.items()
-            for code in codes
+            for c in codes
         ]
 
     def load_listings(self):
@@ -209,7 +209,7 @@ class PlainFeeds:
                     for pos, text in texts
                     if not to_date(text)
                 ]
-            rows += [{**page, "pos": pos, "reason": why, "detail": text} for pos, why, text in found]
+            rows += [{**page, "pos": at, "reason": why, "detail": text} for at, why, text in found]
         return rows
 
     def listing_run_stats(self):
@@ -253,7 +253,7 @@ class PlainFeeds:
         rows = []
         for code, pages in grouped(self._listing_pages, itemgetter("item_code")).items():
             days = {to_date(item.get("sd")) for page in pages for item in page["items"]} - {None}
-            latest = max((day for day in days if 2 <= (DEFAULT_AS_OF - day).days <= 90), default=None)
+            latest = max((d for d in days if 2 <= (DEFAULT_AS_OF - d).days <= 90), default=None)
             lag = latest and (DEFAULT_AS_OF - latest).days
             rows.append({"item_code": code, "latest_date": latest, "lag_days": lag})
         return rows
@@ -289,15 +289,16 @@ class PlainFeeds:
         return rows
 
     def build_item_mapping(self):
-        rows = [{**link, "added": False} for link in self._table("item_mapping")]
-        pairs = {(link["kostat_code"], link["ecos_code"]) for link in rows}
+        pairs = grouped(self._table("item_mapping"), itemgetter("kostat_code", "ecos_code"))
+        firsts = (min(links, key=itemgetter("mapping_id")) for links in pairs.values())
+        rows = [{**link, "added": False} for link in firsts]
         versions = grouped(self._table("raw_index"), itemgetter("stat_code", "item_code1"))
         for code, name in self._active_names().items():
             names = {version["item_name1"] for version in versions[CPI_SERIES, code]}
             if names and (code, code) not in pairs:
                 link = {"kostat_code": code, "ecos_code": code, "kostat_name": name, "added": True}
-                best = max(names - {None}, default=None)
-                rows.append({**link, "ecos_name": best, "mapping_notes": None, "confidence": "HIGH"})
+                link["ecos_name"] = max(names - {None}, default=None)
+                rows.append({**link, "mapping_notes": None, "confidence": "HIGH"})
         return rows
 
     def json_response_status(self):
@@ -318,7 +319,7 @@ class PlainFeeds:
         ]
 
     def _failed_index_runs(self):
-        last = {(page["api_call_id"], page["page_no"]): page["status"] for page in self._index_pages}
+        last = {(p["api_call_id"], p["page_no"]): p["status"] for p in self._index_pages}
         bad = ("MALFORMED", "AUTH", "RATE_LIMIT", "RETRY")
         return {run for (run, _), status in last.items() if status in bad}
 

@@ -32,7 +32,8 @@ def test_the_jobs_one_by_one(spark, tmp_path, run):
     plan = run("plan-collection --landing TABLES --start 2026-02-01 --end 2026-03-05")
     assert [row[-1] for row in plan] == ["pending", "false", "true"]
     assert len(run("check-drift --landing TABLES")) == 3
-    assert run("load-listings --landing TABLES --date 20260301 --items A B")[1:] == [["2026-03-01", "1"]]
+    added = run("load-listings --landing TABLES --date 20260301 --items A B")
+    assert added[1:] == [["2026-03-01", "1"]]
     assert run("backfill --landing TABLES --start 2026-01-01 --end 2026-01-31")[1][-1] == "50"
     assert run("load-index --landing TABLES --start 202603")[1:] == [["202603", "1"]]
     assert len(run("build-mapping --landing TABLES")) == 2
@@ -62,8 +63,13 @@ def test_the_full_run(run):
 def test_every_stream(store, run):
     for feed in commands.FEEDS:
         run(f"stream {feed} --landing TABLES")
-    filled = declared.DAILY_SUMMARY, declared.MONTHLY_INDEX, declared.RUN_STATE, declared.RESPONSE_HEALTH
-    assert [reopened(store).read(table).count() for table in filled] == [3, 1, 1, 2]
+    sizes = {
+        declared.DAILY_SUMMARY: 3,
+        declared.MONTHLY_INDEX: 1,
+        declared.RUN_STATE: 1,
+        declared.RESPONSE_HEALTH: 2,
+    }
+    assert {table: reopened(store).read(table).count() for table in sizes} == sizes
 
 
 @pytest.mark.parametrize(

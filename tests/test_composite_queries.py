@@ -4,13 +4,12 @@ from datetime import date, datetime
 from decimal import Decimal
 from operator import itemgetter
 
-import pyarrow as pa
 import pytest
 
 from shelfgauge.queries import loads, quality
 from shelfgauge.queries.definitions import sql_definition
 from shelfgauge.queries.inputs import DEFAULT_AS_OF
-from tests.support.compare import assert_rows, duck, sql_rows
+from tests.support.compare import add_rows, assert_rows, duck, sql_rows
 from tests.support.plain_feeds import PlainFeeds, grouped, json_object
 
 
@@ -24,17 +23,11 @@ def rows_of(database, name):
     return sql_rows(database, sql_definition(name))
 
 
-def add_rows(database, view, rows):
-    """Make the view show ``rows`` as well."""
-    stored = database.table(view).to_arrow_table()
-    extended = pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)])
-    database.from_arrow(extended).create_view(view)
-
-
 def expected_checks(database, anomalies, dates):
     def result(name, metric, threshold, passed):
         status = "FAIL" if metric is None else "PASS" if passed(metric) else "WARN"
-        return {"check_name": name, "status": status, "metric_value": metric, "threshold": threshold}
+        figures = {"metric_value": metric, "threshold": threshold}
+        return {"check_name": name, "status": status, **figures}
 
     day = next((d for d in rows_of(database, "listing_quality_by_date") if d["is_latest"]), {})
     periods = rows_of(database, "index_range_by_period")
@@ -97,7 +90,7 @@ def test_backfill_listings(spark, any_tables, database):
                count(listing_id) AS stored_rows,
                count(*) - count(listing_id) AS added_rows,
                count(*) FILTER (sale_price > 0) AS product_count,
-               round_even(median(sale_price::DOUBLE) FILTER (sale_price > 0), 0)::INT AS median_price
+               round_even(median(sale_price::DOUBLE) FILTER (sale_price > 0), 0) AS median_price
         FROM raw_listings
         WHERE price_date BETWEEN '2025-12-07' AND '2026-01-04'
         GROUP BY item_code, price_date
@@ -108,11 +101,12 @@ def test_backfill_listings(spark, any_tables, database):
 
 def test_quality_alerts(spark, any_tables, database):
     results = sql_rows(database, "SELECT * FROM quality_log ORDER BY check_id")
-    alerts = {alert.checked_at: alert for alert in quality.quality_alerts(spark, any_tables).collect()}
+    alerts = {row.checked_at: row for row in quality.quality_alerts(spark, any_tables).collect()}
     validations = grouped(results, itemgetter("checked_at"))
     assert alerts.keys() == validations.keys()
+    marker_of = {"PASS": "+", "WARN": "!", "FAIL": "X"}
     for moment, rows in validations.items():
-        markers = "".join({"PASS": "+", "WARN": "!", "FAIL": "X"}.get(r["status"], "?") for r in rows)
+        markers = "".join(marker_of.get(row["status"], "?") for row in rows)
         failures, warnings = markers.count("X"), markers.count("!")
         severity = "CRITICAL" if failures else "WARNING" if warnings else "INFO"
         passed = len(rows) - failures - warnings

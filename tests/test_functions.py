@@ -31,14 +31,16 @@ def test_decimals(spark):
 
 def test_dates(spark):
     cases = {"2026-1-5": date(2026, 1, 5), "2024-02-29": date(2024, 2, 29)}
-    cases |= dict.fromkeys(["2026-02-30", "2026-01", "2026-01-05 10:00", "2026-01-05\n", "20260105"])
+    no_dates = ["2026-02-30", "2026-01", "2026-01-05 10:00", "2026-01-05\n", "20260105"]
+    cases |= dict.fromkeys(no_dates)
     assert apply_to(spark, parsing.parse_date, cases) == cases
 
 
 def test_a_json_object_must_be_the_whole_text(spark):
     cases = {" {} ": {}, '{"a": 1, "b": null, "c": [2]}': {"a": "1", "b": None, "c": "[2]"}}
     # Deliberately corrupted documents, made up for this test.
-    broken = ["", "[]", "null", "{} x", "{}}", "{},{}", '{}]}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    broken = ["", "[]", "null", "{} x", "{}}", "{},{}", "{}]}"]
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}']
     cases |= dict.fromkeys(broken)
     assert apply_to(spark, parsing.parse_json_object, cases) == cases
 

@@ -6,7 +6,7 @@ from tests.support.compare import values
 def chain(prefix, length, top):
     """Nodes that each hang beneath the one before; the first hangs beneath ``top``."""
     parents = [top, *(f"{prefix}{n}" for n in range(length - 1))]
-    return [{"item_code": f"{prefix}{n}", "parent_code": parent} for n, parent in enumerate(parents)]
+    return [{"item_code": f"{prefix}{n}", "parent_code": code} for n, code in enumerate(parents)]
 
 
 def test_long_chains_end_in_a_root_an_orphan_or_a_loop(tables):
@@ -17,7 +17,8 @@ def test_long_chains_end_in_a_root_an_orphan_or_a_loop(tables):
         *chain("t", 5, top="c3"),
         *chain("s", 1, top="s0"),
     ]
-    found = {row.item_code: row for row in index_hierarchy(tables.add(INDEX_TREE, *nodes)).collect()}
+    hierarchy = index_hierarchy(tables.add(INDEX_TREE, *nodes))
+    found = {row.item_code: row for row in hierarchy.collect()}
     assert len(found) == len(nodes)
     for code, node in found.items():
         assert node.state == {"r": "ROOTED", "o": "ORPHAN"}.get(code[0], "LOOP")
@@ -27,11 +28,16 @@ def test_long_chains_end_in_a_root_an_orphan_or_a_loop(tables):
 
 
 def test_a_group_is_rebuilt_from_leaves_and_not_from_the_groups_between(tables):
-    parents = {"all": None, "food": "all", "rice": "food", "tea": "food", "soap": "all", "free": "all"}
-    weights = {"food": 50, "rice": 3, "tea": 1, "soap": 4, "free": 0}
-    levels = {"food": 999, "rice": 100, "tea": 120, "soap": 90, "free": 500}
-    nodes = ({"item_code": c, "parent_code": p, "weight": weights.get(c)} for c, p in parents.items())
-    versions = ({"item_code1": code, "data_value": level} for code, level in levels.items())
+    items = [
+        ("all", None, None, None),
+        ("food", "all", 50, 999),
+        ("rice", "food", 3, 100),
+        ("tea", "food", 1, 120),
+        ("soap", "all", 4, 90),
+        ("free", "all", 0, 500),
+    ]
+    nodes = ({"item_code": code, "parent_code": up, "weight": w} for code, up, w, _ in items)
+    versions = ({"item_code1": code, "data_value": level} for code, _, _, level in items)
     rollup = index_rollup(tables.add(INDEX_TREE, *nodes), tables.add(RAW_INDEX, *versions))
     assert values(rollup, "item_code", "leaves", "rebuilt_value", "published_value") == [
         ("all", 3, 97.5, None),

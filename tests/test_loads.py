@@ -77,8 +77,13 @@ def test_a_listing_load_appends_quarantines_and_closes_its_runs(tables, store, f
     assert values(load_listings(store, *feed), "sale_price") == [1, 2, 4, 6]
 
     assert store.months(RAW_LISTINGS) == ["202601", "202603"]
-    assert values(store.read(LISTING_REJECTS), "reason") == ["BAD_DATE", "INACTIVE_ITEM", "MALFORMED"]
-    assert outcomes(store) == [("bad", "FAILED", 0), ("good", "SUCCESS", 3), ("other", "RUNNING", None)]
+    reasons = values(store.read(LISTING_REJECTS), "reason")
+    assert reasons == ["BAD_DATE", "INACTIVE_ITEM", "MALFORMED"]
+    assert outcomes(store) == [
+        ("bad", "FAILED", 0),
+        ("good", "SUCCESS", 3),
+        ("other", "RUNNING", None),
+    ]
     bad, good, _ = values(store.read(RUN_LOG), "id", "started_at", "http_status", "error_message")
     assert good == ("good", begun, 200, None)
     assert bad == ("bad", LANDED, None, "1 requests failed, first for: A")
@@ -169,7 +174,8 @@ def test_merging_the_same_events_again_changes_nothing(generated, store):
 
 
 def test_a_start_that_arrives_after_its_finish_completes_the_run(tables, store):
-    merge_run_events(store, tables.add(RUN_EVENTS, {"event_type": "SUCCESS", "records_fetched": 42}))
+    finish = tables.add(RUN_EVENTS, {"event_type": "SUCCESS", "records_fetched": 42})
+    merge_run_events(store, finish)
     start = tables.add(RUN_EVENTS, {"event_type": "START"}).where("event_type = 'START'")
     merge_run_events(store, start)
     assert outcomes(store) == [("run", "SUCCESS", 42)]

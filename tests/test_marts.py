@@ -75,6 +75,20 @@ def test_both_marts_change_together_or_not_at_all(overtaken):
     assert (medians(store)[1][1], index_rows(store)[0][0]) == (150, 111)
 
 
+def test_default_refreshes_keep_up_with_successive_loads(tables, store):
+    def load_and_refresh(code, value):
+        rows = tables.add(RAW_LISTINGS, *listings([value], item_code=code, product_id=str(value)))
+        store.append(RAW_LISTINGS, rows.where(rows.product_id == str(value)))
+        rows = tables.add(RAW_INDEX, {"item_code1": code, "data_value": value})
+        store.append(RAW_INDEX, rows.where(rows.data_value.eqNullSafe(value)))
+        return list(marts.refresh_marts(store, NOW).values())
+
+    assert load_and_refresh("A", None) == [0, 0]
+    assert load_and_refresh("A", 1) == [1, 1]
+    assert load_and_refresh("A", 2) == [0, 0]
+    assert load_and_refresh("B", 3) == [1, 1]
+
+
 def test_a_period_that_is_no_month_can_be_forced(tables, store):
     versions = ({"time_period": period, "data_value": 1} for period in ("2025Q3", "2025Q4"))
     store.append(RAW_INDEX, tables.add(RAW_INDEX, *versions))

@@ -6,7 +6,6 @@ from statistics import median
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfgauge.models import item_classifier, nowcast, trend_clusters
 from shelfgauge.queries import comparison, index, prices
@@ -62,9 +61,10 @@ def test_the_nowcast_covers_every_month_it_has_the_inputs_for(spark, any_tables)
             FROM raw_listings WHERE sale_price > 0
         ), months AS ({sql_definition("index_by_month")})
         SELECT kostat_code, ecos_code, strftime(c.month_start, '%Y%m'), b.index_value, a.index_value
-        FROM item_mapping
+        FROM ({sql_definition("mapping_pairs")})
         JOIN priced c ON c.item_code = kostat_code AND c.month_start >= '2025-12-01'
-        JOIN priced p ON p.item_code = kostat_code AND p.month_start = c.month_start - INTERVAL 1 MONTH
+        JOIN priced p
+          ON p.item_code = kostat_code AND p.month_start = c.month_start - INTERVAL 1 MONTH
         JOIN months b ON b.item_code = ecos_code AND b.month_start = p.month_start
         LEFT JOIN months a ON a.item_code = ecos_code AND a.month_start = c.month_start
         WHERE b.index_value > 0
@@ -116,7 +116,8 @@ def test_the_classifier_outvotes_a_wrong_label_and_ignores_case(tables):
     def rows(labels, **columns):
         return [{"product_name": n, "item_code": item, **columns} for n, item in labels.items()]
 
-    listings = tables.add(RAW_LISTINGS, *rows(training, price_date=TRAINING_DAY), *rows(later | ignored))
+    tables.add(RAW_LISTINGS, *rows(training, price_date=TRAINING_DAY))
+    listings = tables.add(RAW_LISTINGS, *rows(later | ignored))
     judged = item_classifier.listing_item_classifier(listings, date(2025, 12, 1))
     assert values(judged, "product_name", "predicted_item", "suspect") == [
         (" big TEA ", "tea", True),
@@ -148,12 +149,12 @@ def test_clusters_are_a_converged_and_repeatable_grouping(spark, largest):
 def test_seasonal_items_are_told_from_steady_ones(tables):
     shapes = {"steady": lambda month: 0, "seasonal": lambda month: 8 * math.sin(month / 2)}
     rows = [
-        {"item_code1": f"{kind} {n}", "time_period": period, "data_value": round(100 + n + shape(m))}
+        {"item_code1": f"{kind} {n}", "time_period": p, "data_value": round(100 + n + shape(m))}
         for kind, shape in shapes.items()
         for n in range(5)
-        for m, period in enumerate(MONTHS)
+        for m, p in enumerate(MONTHS)
     ]
-    gappy = ({"item_code1": "gappy", "time_period": p, "data_value": n} for n, p in enumerate(MONTHS))
+    gappy = ({"time_period": p, "data_value": n} for n, p in enumerate(MONTHS))
     clustered = trend_clusters.index_trend_clusters(tables.add(RAW_INDEX, *rows, *gappy), 2025, 2)
     groups = {(row.item_code.split()[0], row.cluster) for row in clustered.collect()}
     assert groups in ({("steady", 0), ("seasonal", 1)}, {("steady", 1), ("seasonal", 0)})
@@ -179,8 +180,8 @@ def test_price_movements_decide_between_equally_similar_names(spark, tables):
     for month, swing in enumerate([0, 5, 2, 9, 1, 7, 3, 8], start=1):
         tables.add(RAW_LISTINGS, {"price_date": date(2025, month, 1), "sale_price": 100 + swing})
         levels = {"along": 100 + swing, "against": 100 - swing, "drinks": 100}
-        period = {"time_period": f"2025{month:02d}"}
-        tables.add(RAW_INDEX, *({**period, "item_code1": c, "data_value": v} for c, v in levels.items()))
+        versions = ({"item_code1": code, "data_value": level} for code, level in levels.items())
+        tables.add(RAW_INDEX, *({**version, "time_period": MONTHS[month]} for version in versions))
     proposed = comparison.mapping_suggestions(spark, tables.root)
     assert values(proposed, "kostat_code", "rank_no", "ecos_code", "basis", "confidence") == [
         ("A", 1, "along", "NAME", "MEDIUM"),

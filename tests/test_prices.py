@@ -5,8 +5,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from shelfgauge.operators.outliers import trimmed_price_summary
 from shelfgauge.operators.summary import daily_price_summary
+from shelfgauge.operators.trimming import trimmed_price_summary
 from shelfgauge.queries import prices
 from shelfgauge.sources.tables import RAW_LISTINGS
 from tests.support.builders import DAY, listings

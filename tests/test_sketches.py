@@ -49,12 +49,12 @@ def assert_within_rank(estimates, ordered, fractions, error):
 
 def test_price_quartiles_are_within_one_percent_of_rank(spark, folder):
     statement = """
-        SELECT item_code, unnest([strftime(price_date, '%Y%m'), 'ALL']) AS slice, sale_price
-        FROM raw_listings WHERE sale_price > 0
+        SELECT item_code, slice, list_sort(list(sale_price))
+        FROM raw_listings, unnest([strftime(price_date, '%Y%m'), 'ALL']) slices (slice)
+        WHERE sale_price > 0
+        GROUP BY ALL
     """
-    groups = exact(
-        folder, f"SELECT item_code, slice, list_sort(list(sale_price)) FROM ({statement}) GROUP BY ALL"
-    )
+    groups = exact(folder, statement)
     rows = prices.approx_price_quartiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgauge.plans import setup
-from shelfgauge.queries import comparison, prices
 from shelfgauge.plans.marts import refresh_marts
+from shelfgauge.plans.parallel import concurrently
+from shelfgauge.queries import comparison, prices
 from shelfgauge.sources import scratch
+from shelfgauge.sources.files import Location
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.literals import literal_rows
 from shelfgauge.sources.store import ConcurrentWriteError
@@ -83,6 +85,16 @@ def test_of_two_overlapping_writers_the_later_is_refused(spark, store):
     assert stored_medians(store) == {JAN_4: 1, FEB_1: 2}
 
 
+def test_each_reader_takes_a_write_once(spark, filled):
+    assert values(filled.take_unseen(DAILY_SUMMARY, "one"), "median_price") == [1, 2, 3]
+    filled.append(DAILY_SUMMARY, summaries(spark, {date(2026, 1, 18): 4}))
+    with stopping_at_publish():
+        filled.take_unseen(DAILY_SUMMARY, "one")
+    assert values(filled.take_unseen(DAILY_SUMMARY, "one"), "median_price") == [4]
+    assert filled.take_unseen(DAILY_SUMMARY, "one").isEmpty()
+    assert filled.take_unseen(DAILY_SUMMARY, "another").count() == 4
+
+
 def test_a_row_whose_month_changes_is_not_doubled(spark, store):
     for started_at in (None, "2026-02-01T00:00", "2026-01-31T23:59"):
         run = {"id": "run", "started_at": started_at}
@@ -107,13 +119,14 @@ def test_attached_files_are_read_by_month_and_never_changed(spark, tables, store
 def test_unused_folders_are_exactly_those_no_read_touches(spark, filled):
     filled.upsert(DAILY_SUMMARY, summaries(spark, {JAN_4: 9}))
     on_disk = {str(path.parent) for path in Path(filled.root).rglob("*.parquet")}
-    read = {path[len("file://") :].rpartition("/")[0] for path in filled.read(DAILY_SUMMARY).inputFiles()}
+    files = filled.read(DAILY_SUMMARY).inputFiles()
+    read = {path.removeprefix("file://").rpartition("/")[0] for path in files}
     assert set(filled.unused_folders(DAILY_SUMMARY)) == on_disk - read != set()
 
 
 def test_setup_copies_history_unchanged_however_often_it_is_begun(generated, store):
     history = generated["messy"]
-    with stopping_at_publish(3):
+    with stopping_at_publish():
         setup.create_store(store, history)
     for _ in range(2):
         setup.create_store(reopened(store), history)
@@ -134,7 +147,8 @@ def test_sql_and_reports_on_a_store_match_those_on_its_history(spark, data_dir,
     assert_rows(comparison.price_vs_cpi(spark, store.root), expected)
 
     code = expected[0]["kostat_code"]
-    one = setup.run_sql(store, "SELECT * FROM price_vs_cpi WHERE kostat_code = :code", {"code": code})
+    statement = "SELECT * FROM price_vs_cpi WHERE kostat_code = :code"
+    one = setup.run_sql(store, statement, {"code": code})
     assert_rows(one, [row for row in expected if row["kostat_code"] == code])
 
 
@@ -150,6 +164,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in path for path in files)
 
 
+def test_only_a_blocks_own_scratch_folders_are_removed(spark, tmp_path):
+    outside = scratch.new_scratch_folder(spark, "rows")
+    with scratch.short_lived_scratch():
+        (inside,) = concurrently(spark, lambda: scratch.new_scratch_folder(spark, "rows"))
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    remaining = [Location(spark, str(path)).exists() for path in (inside, outside, tmp_path)]
+    assert remaining == [False, True, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from itertools import permutations
 
 import pytest
 
@@ -62,7 +63,7 @@ def test_index_pages(store, messy):
     assert_rows(mart, PlainFeeds(messy.root).stream_index_ingest())
 
 
-@pytest.mark.parametrize("order", [(follow_listings, follow_index), (follow_index, follow_listings)])
+@pytest.mark.parametrize("order", list(permutations([follow_listings, follow_index])))
 def test_flags_and_comparison(store, messy, order):
     store.attach(declared.ITEM_MAPPING, messy.path_of(declared.ITEM_MAPPING))
     for follow in order:
@@ -99,7 +100,8 @@ def test_late_listings_withdraw_and_raise_flags_in_other_months(tables, store):
 
 
 def test_an_earlier_page_without_a_value_takes_its_key_out_of_the_mart(tables, store):
-    tables.add(INDEX_RESPONSES, {"page_no": 2, "body": json_page(index_row(100), index_row(7, "B"))})
+    second_page = json_page(index_row(100), index_row(7, "B"))
+    tables.add(INDEX_RESPONSES, {"page_no": 2, "body": second_page})
     ingest_index_pages(store, tables, NOW)
     tables.add(INDEX_RESPONSES, {"page_no": 1, "body": json_page(index_row("-"))})
     ingest_index_pages(store, tables, LATER)

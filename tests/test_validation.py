@@ -54,7 +54,8 @@ def test_listing_freshness(spark, tables, age, status):
 )
 def test_index_freshness(spark, tables, period, day, expected):
     tables.add(RAW_INDEX, {"time_period": "202601"}, {"time_period": period})
-    assert verdict(quality.check_index_freshness(spark, tables.root, date(2026, 3, day))) == expected
+    result = quality.check_index_freshness(spark, tables.root, date(2026, 3, day))
+    assert verdict(result) == expected
 
 
 @pytest.mark.parametrize(
@@ -82,7 +83,11 @@ def test_the_null_ratio_is_judged_before_it_is_rounded(spark, tables, nulls, oth
 
 @pytest.mark.parametrize(
     ("latest", "expected", "threshold"),
-    [([30, 250], ("PASS", 0), 0), ([29.99, 250.01], ("WARN", 2), 0), ([None], ("FAIL", None), None)],
+    [
+        ([30, 250], ("PASS", 0), 0),
+        ([29.99, 250.01], ("WARN", 2), 0),
+        ([None], ("FAIL", None), None),
+    ],
 )
 def test_index_range(spark, tables, latest, expected, threshold):
     older = {"time_period": "202501", "data_value": 999}
