@@ -23,8 +23,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfgauge").setLevel(logging.INFO)
+    store = Store(build_session(args.master), args.store)
+    if not store.exists() and args.run not in (commands.create_store, commands.report):
+        parser.error(f"there is no store at {args.store}; create-store makes one")
     try:
-        result = args.run(Store(build_session(args.master), args.store), args)
+        result = args.run(store, args)
     except commands.UsageError as error:
         parser.error(str(error))
     if result is None:
@@ -45,10 +48,10 @@ def build_parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         _add_common_options(sub)
         if landing:
-            sub.add_argument("--landing", required=True, help="folder of landed tables")
+            sub.add_argument("--landing", help="folder of landed tables; create-store remembers it")
         return sub
 
-    sub = command(commands.create_store)
+    sub = command(commands.create_store, landing=True)
     sub.add_argument("--history", help="folder of existing tables to import")
 
     sub = command(commands.load_listings, landing=True)

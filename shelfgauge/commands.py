@@ -37,12 +37,13 @@ _READERS = {int: int, float: float, str: str, str | None: str, date: date.fromis
 
 
 class UsageError(ValueError):
-    """The arguments are well-formed, but do not fit together."""
+    """The arguments are well-formed, but cannot be acted on."""
 
 
 def create_store(store: Store, args: Namespace) -> DataFrame:
     """Set up the store, importing existing history if given."""
-    setup.create_store(store, Folder(store.spark, args.history) if args.history else None)
+    history = Folder(store.spark, args.history) if args.history else None
+    setup.create_store(store, history, _landing(store, args) if args.landing else None)
     return setup.describe_store(store).orderBy("table_name", "slice")
 
 
@@ -104,7 +105,7 @@ def run_all(store: Store, args: Namespace) -> DataFrame:
     """Check for drift, load both feeds, validate and aggregate."""
     return full_run.run_all(
         store,
-        Folder(store.spark, args.landing),
+        _landing(store, args),
         args.now,
         as_of=args.as_of,
         thresholds=_thresholds(args),
@@ -138,7 +139,7 @@ def unused_folders(store: Store, args: Namespace) -> None:
 
 def stream(store: Store, args: Namespace) -> None:
     """Take in the files that have landed since the stream last ran, then stop."""
-    landing, batch = Folder(store.spark, args.landing), args.files_per_batch
+    landing, batch = _landing(store, args), args.files_per_batch
     match args.feed:
         case "listing-pages":
             catalog_pages = landing.read(tables.CATALOG_RESPONSES)
@@ -181,12 +182,19 @@ def sql(store: Store, args: Namespace) -> DataFrame:
     return setup.run_sql(store, args.statement, dict(args.set))
 
 
+def _landing(store: Store, args: Namespace) -> Folder:
+    landing = Folder(store.spark, args.landing) if args.landing else setup.landing_of(store)
+    if landing is None:
+        raise UsageError("give --landing, here or once to create-store")
+    return landing
+
+
 def _landed(store: Store, args: Namespace, table: tables.Table) -> DataFrame:
-    return Folder(store.spark, args.landing).read(table)
+    return _landing(store, args).read(table)
 
 
 def _listing_feed(store: Store, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    landing = Folder(store.spark, args.landing)
+    landing = _landing(store, args)
     return landing.read(tables.LISTING_RESPONSES), landing.read(tables.CATALOG_RESPONSES)
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfgauge.functions.rounding import exact_literal, percent_change
 from shelfgauge.operators.ordering import top_rows
+from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.settings import DEFAULT_THRESHOLDS
 
 BACKTEST_MULTIPLIERS = {"flagged_mild": 1.5, "flagged_default": 2.0, "flagged_extreme": 3.0}
 
+_QUARTILE_COLUMNS = ("item_code", "price_date", "p25_price", "median_price", "p75_price")
+
 
 def latest_dates(rows: DataFrame, count: int = 2) -> DataFrame:
     """The greatest distinct values of ``price_date``, newest first."""
@@ -39,16 +42,13 @@ def _date_steps(summary: DataFrame) -> DataFrame:
 def _item_moves(summary: DataFrame) -> DataFrame:
     """Each item's move since its own previous date, where there is a spread to judge it by."""
     history = Window.partitionBy("item_code").orderBy("price_date")
-    moves = summary.select(
-        "item_code",
-        "price_date",
-        "item_name",
-        F.lag("price_date").over(history).alias("previous_date"),
-        F.lag("median_price").over(history).alias("previous_median"),
-        F.col("median_price").alias("current_median"),
-        (F.col("p75_price") - F.col("p25_price")).alias("iqr_range"),
-    )
-    return moves.where(F.col("iqr_range") > 0)
+    move = {
+        "previous_date": F.lag("price_date").over(history),
+        "previous_median": F.lag("median_price").over(history),
+        "current_median": F.col("median_price"),
+        "iqr_range": F.col("p75_price") - F.col("p25_price"),
+    }
+    return summary.withColumns(move).where(F.col("iqr_range") > 0)
 
 
 def _exceeds(multiplier: float) -> Column:
@@ -64,6 +64,7 @@ def all_anomalies(
     Dates follow each other in the whole table: an item that skipped the previous date is not
     compared with an older one.
     """
+    summary = for_reuse(summary.select(*_QUARTILE_COLUMNS, "item_name"))
     change = percent_change(F.col("previous_median"), F.col("current_median"), 2)
     return (
         _item_moves(summary)
@@ -85,6 +86,7 @@ def threshold_backtest(
     summary: DataFrame, multipliers: Mapping[str, float] = BACKTEST_MULTIPLIERS
 ) -> DataFrame:
     """Per date, how many items were compared and how many each named multiplier would flag."""
+    summary = for_reuse(summary.select(*_QUARTILE_COLUMNS))
     step = ["price_date", "previous_date"]
     flagged = (F.count_if(_exceeds(factor)).alias(name) for name, factor in multipliers.items())
     counts = _item_moves(summary).groupBy(*step).agg(F.count("*").alias("compared"), *flagged)

@@ -90,8 +90,9 @@ def accepted_listings(entries: DataFrame) -> DataFrame:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The ``page_entries`` that a load leaves out."""
-    rejected = entries.where(F.col("reason").isNotNull())
-    return rejected.select("page_id", "pos", "api_call_id", "item_code", "reason", "detail")
+    return entries.where(F.col("reason").isNotNull()).select(
+        "page_id", "pos", "api_call_id", "collected_at", "item_code", "reason", "detail"
+    )
 
 
 def latest_available_date(pages: DataFrame, as_of: date) -> DataFrame:

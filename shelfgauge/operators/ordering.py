@@ -42,7 +42,10 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     A window over key and block is safe for any key. What crosses block borders is then settled
     on one row per block. The cuts come from a sample, so read the result once or store it.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    blocks = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    # The window would shuffle by hash and put several blocks in one task. This gives each its own.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(tasks, "block")
 
 
 def with_running_total(

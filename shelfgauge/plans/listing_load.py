@@ -51,7 +51,9 @@ def load_listings(
     closed in the run log unless ``scope`` holds back some of its listings.
     """
     with store.transaction():
-        pending = _unfinished_pages(store, pages)
+        # Copies of a page share its landing time, so earlier loads logged it in the same month.
+        months = LISTING_PAGE_LOG.months_in(pages)
+        pending = _unfinished_pages(pages, store.read(LISTING_PAGE_LOG, months))
         is_new = F.col("price_date").isNotNull() & ~F.array_contains("taken", F.col("price_date"))
         entries = materialize(
             page_entries(pending.where(scope.has_item()), catalog_pages)
@@ -62,7 +64,7 @@ def load_listings(
         appended, *_ = concurrently(
             store.spark,
             lambda: store.append(RAW_LISTINGS, entries.where("take")),
-            lambda: store.insert_absent(LISTING_REJECTS, rejected_entries(entries)),
+            lambda: store.insert_absent(LISTING_REJECTS, rejected_entries(entries), months),
             lambda: _log_pages_and_runs(store, entries, [] if scope == ALL_LISTINGS else left_out),
         )
     return accepted_listings(appended)
@@ -97,16 +99,12 @@ def quarantine_listings(store: Store, pages: DataFrame, catalog_pages: DataFrame
     return store.insert_absent(LISTING_REJECTS, rejects)
 
 
-def _unfinished_pages(store: Store, pages: DataFrame) -> DataFrame:
+def _unfinished_pages(pages: DataFrame, page_log: DataFrame) -> DataFrame:
     """Distinct pages that may still hold something new, with the dates already ``taken``."""
     finished = F.col("finished")
-    progress = (
-        store.read(LISTING_PAGE_LOG)
-        .groupBy("page_id")
-        .agg(
-            F.flatten(F.collect_list("loaded_dates")).alias("taken"),
-            F.bool_or(finished).alias("finished"),
-        )
+    progress = page_log.groupBy("page_id").agg(
+        F.flatten(F.collect_list("loaded_dates")).alias("taken"),
+        F.bool_or(finished).alias("finished"),
     )
     return (
         pages.dropDuplicates(["page_id"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfgauge.operators.comparison import price_vs_cpi
 from shelfgauge.plans.parallel import concurrently
+from shelfgauge.sources.files import Location
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import (
@@ -24,22 +25,33 @@ from shelfgauge.sources.tables import (
 COMPARISON_VIEW = "price_vs_cpi"
 
 _IMPORTED_FROM = "setup/imported_from"
+_LANDING = "setup/landing"
 
 
-def create_store(store: Store, history: Folder | None = None) -> None:
-    """Declare all tables and copy ``history`` in, unchanged.
+def create_store(
+    store: Store, history: Folder | None = None, landing: Folder | None = None
+) -> None:
+    """Declare all tables, copy ``history`` in unchanged and note where pages land.
 
     The import happens as a whole and only once, so this is always safe to run again.
     """
     with store.transaction():
         for table in STORED_TABLES:
             store.create(table)
+        if landing is not None:
+            store.set_mark(_LANDING, Location(store.spark, landing.root).absolute())
         if history is not None and store.mark(_IMPORTED_FROM) is None:
             copies = (partial(store.append, table, history.read(table)) for table in HISTORY_TABLES)
             concurrently(store.spark, *copies)
             store.set_mark(_IMPORTED_FROM, history.root)
 
 
+def landing_of(store: Store) -> Folder | None:
+    """The folder of landed tables that the store was set up with, if any."""
+    path = store.mark(_LANDING)
+    return Folder(store.spark, path) if path else None
+
+
 def describe_store(store: Store) -> DataFrame:
     """Row and run counts of the history tables, with the listings broken down by month."""
 

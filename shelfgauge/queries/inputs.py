@@ -9,6 +9,7 @@ from shelfgauge.operators.anomalies import compared_dates
 from shelfgauge.operators.index_values import monthly_cpi_index
 from shelfgauge.operators.summary import daily_price_summary, priced
 from shelfgauge.plans.marts import refresh_summary
+from shelfgauge.plans.setup import landing_of
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.scratch import new_scratch_folder
 from shelfgauge.sources.store import Store
@@ -34,9 +35,9 @@ class Inputs:
     """The tables at a path. A store has its marts; for a plain folder they are computed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
         store = Store(spark, path)
-        self._store = store if store.version else None
+        self._store = store if store.exists() else None
+        self._folder = landing_of(store) or Folder(spark, path)
 
     def read(self, table: Table) -> DataFrame:
         if self._store and table.layer != "landing":

@@ -41,7 +41,8 @@ def load_listings(spark: SparkSession, path: str, scope: ListingScope = ALL_LIST
 def listing_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine the pages and listings that the listing load leaves out, and return them."""
     folder = Folder(spark, path)
-    return listing_load.quarantine_listings(scratch_store(folder), *_listing_feed(folder))
+    rejects = listing_load.quarantine_listings(scratch_store(folder), *_listing_feed(folder))
+    return rejects.drop("collected_at")
 
 
 def backfill_listings(

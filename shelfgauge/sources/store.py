@@ -83,6 +83,10 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def exists(self) -> bool:
+        """Whether anything was ever published under the root."""
+        return self.version > 0
+
     def has(self, table: Table) -> bool:
         """Whether any files belong to the table."""
         return bool(self._parts(table))

@@ -186,11 +186,13 @@ LISTING_REJECTS = Table(
         "page_id": "bigint",
         "pos": "int",
         "api_call_id": "string",
+        "collected_at": "timestamp_ntz",
         "item_code": "string",
         "reason": "string",
         "detail": "string",
     },
     key=("page_id", "pos"),
+    month_of="collected_at",
 )
 
 # What each load took from each listing page. It keeps loads repeatable without a join against
@@ -210,6 +212,7 @@ LISTING_PAGE_LOG = Table(
         "loaded_dates": "array<date>",
         "finished": "boolean",
     },
+    month_of="collected_at",
 )
 
 PAGE_STATUSES = Table(

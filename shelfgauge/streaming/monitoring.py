@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import hour_start
+from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.runs import event_states, fold_states
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.json_pages import decode_index_pages
@@ -26,7 +27,8 @@ def track_runs(store: Store, landing: Folder, files_per_batch: int | None = None
 
     def step(events: DataFrame) -> None:
         told = event_states(events)
-        known = store.read(RUN_STATE).join(told.select("id").distinct(), "id", "left_semi")
+        runs = told.select("id").distinct()
+        known = lookup_join(store.read(RUN_STATE), runs, ["id"], "left_semi")
         store.upsert(RUN_STATE, fold_states(known.unionByName(told)))
 
     run_available(store, "run_events", landing.stream(RUN_EVENTS, files_per_batch), step)

@@ -28,18 +28,19 @@ def run(tables, store, capsys):
 
 
 def test_the_jobs_one_by_one(spark, tmp_path, run):
-    assert ["raw_listings", "202603", "1", "1"] in run("create-store --history TABLES")
-    plan = run("plan-collection --landing TABLES --start 2026-02-01 --end 2026-03-05")
+    imported = run("create-store --history TABLES --landing TABLES")
+    assert ["raw_listings", "202603", "1", "1"] in imported
+    plan = run("plan-collection --start 2026-02-01 --end 2026-03-05")
     assert [row[-1] for row in plan] == ["pending", "false", "true"]
-    assert len(run("check-drift --landing TABLES")) == 3
-    added = run("load-listings --landing TABLES --date 20260301 --items A B")
+    assert len(run("check-drift")) == 3
+    added = run("load-listings --date 20260301 --items A B")
     assert added[1:] == [["2026-03-01", "1"]]
-    assert run("backfill --landing TABLES --start 2026-01-01 --end 2026-01-31")[1][-1] == "50"
-    assert run("load-index --landing TABLES --start 202603")[1:] == [["202603", "1"]]
-    assert len(run("build-mapping --landing TABLES")) == 2
+    assert run("backfill --start 2026-01-01 --end 2026-01-31")[1][-1] == "50"
+    assert run("load-index --start 202603")[1:] == [["202603", "1"]]
+    assert len(run("build-mapping")) == 2
     assert run("aggregate")[1:] == [["daily_price_summary", "1"], ["monthly_cpi_index", "1"]]
     assert len(run("repair --since 2026-03-01")) == 4
-    assert run("merge-run-events --landing TABLES")[1:] == [["RUNNING", "1"]]
+    assert run("merge-run-events")[1:] == [["RUNNING", "1"]]
     assert len(run("status -n 1")) == 2
 
     results = run("validate --as-of 2026-03-02 --expected-items 1 --max-listing-age-days 0")
@@ -48,6 +49,7 @@ def test_the_jobs_one_by_one(spark, tmp_path, run):
     statement = "SELECT median_price, cpi_index FROM price_vs_cpi WHERE kostat_code = :item"
     assert run("sql --set item=A", statement)[1:] == [["15", "100.00"]]
     assert ["KOSTAT", "2026-03-01", "2"] in run("report source_freshness --set as_of=2026-03-03")
+    assert run("report active_items")[1:] == [["A", "tea"]]
     run(f"report price_trend --set item_code=A --output {tmp_path}/trend")
     assert values(spark.read.parquet(f"{tmp_path}/trend"), "median_price") == [15, 50]
 
@@ -56,13 +58,15 @@ def test_the_jobs_one_by_one(spark, tmp_path, run):
 
 
 def test_the_full_run(run):
+    run("create-store")
     figures = dict(zip(*run("run-all --landing TABLES --skip-index"), strict=True))
     assert (figures["listings_added"], figures["index_rows_added"]) == ("3", "0")
 
 
 def test_every_stream(store, run):
+    run("create-store --landing TABLES")
     for feed in commands.FEEDS:
-        run(f"stream {feed} --landing TABLES")
+        run(f"stream {feed}")
     sizes = {
         declared.DAILY_SUMMARY: 3,
         declared.MONTHLY_INDEX: 1,
@@ -73,16 +77,24 @@ def test_every_stream(store, run):
 
 
 @pytest.mark.parametrize(
-    "line",
+    ("line", "complaint"),
     [
-        "load-listings --landing TABLES --date 2026-03-01 --end 2026-03-02",
-        "validate --expected-items 0",
-        "report recent_runs --set colour=red",
-        "report recent_runs --set count=many",
-        "report no_such_report",
+        ("load-listings --date 2026-03-01 --end 2026-03-02", "either --date or"),
+        ("load-index", "give --landing"),
+        ("validate --expected-items 0", "must be above 0"),
+        ("report recent_runs --set colour=red", "takes count, not colour"),
+        ("report recent_runs --set count=many", "count: invalid"),
+        ("report no_such_report", "invalid choice"),
     ],
 )
-def test_bad_arguments_are_usage_errors(run, line):
-    with pytest.raises(SystemExit) as stop:
+def test_bad_arguments_are_usage_errors(store, run, capsys, line, complaint):
+    store.create(declared.RUN_LOG)
+    with pytest.raises(SystemExit):
         run(line)
-    assert stop.value.code == 2
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run, capsys):
+    with pytest.raises(SystemExit):
+        run("status")
+    assert "there is no store" in capsys.readouterr().err
