@@ -58,7 +58,7 @@ def index_trend_clusters(versions: DataFrame, year: int, clusters: int = 6) -> D
 def _label(profiles: DataFrame, clusters: int) -> DataFrame:
     count = profiles.count()
     if count == 0:
-        return profiles.withColumn("cluster", F.lit(0))
+        return profiles.limit(0).withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # Starting points are sampled per partition, so the layout must follow from the data alone.
     arranged = points.repartition(ceil(count / _PROFILES_PER_TASK), *NODE)

@@ -7,13 +7,23 @@ from shelfgauge.operators import sizing
 from shelfgauge.session import build_session
 from shelfgauge.sources.store import Store
 from tests.support import messy
+from tests.support.answers import Answers
 from tests.support.builders import TableFolder
 from tests.support.settings import configured
 
+# With these, operators plan as they do for large input, and rows stay spread over many tasks.
+AS_LARGE_INPUT = {
+    sizing.TRIVIAL_BYTES.setting: -1,
+    sizing.DIRECT_QUANTILE_BYTES.setting: -1,
+    sizing.VALUES_PER_ROW.setting: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -38,15 +48,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def large_input_plans(spark):
-    """Make operators plan as they do for large input, with rows spread over many tasks."""
-    settings = {
-        sizing.TRIVIAL_BYTES.setting: -1,
-        sizing.DIRECT_QUANTILE_BYTES.setting: -1,
-        sizing.VALUES_PER_ROW.setting: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_LARGE_INPUT):
         yield
 
 
@@ -66,11 +68,12 @@ def generated(spark, tmp_path_factory):
     return folders
 
 
-@pytest.fixture(params=["sample", "messy", "messy-as-large-input", "empty"])
-def any_tables(request, data_dir, generated):
-    """The path of each folder of tables on which every query must give the right answer."""
-    if request.param == "sample":
-        return str(data_dir / "sf0.01")
-    if request.param == "messy-as-large-input":
-        request.getfixturevalue("large_input_plans")
-    return generated[request.param.partition("-")[0]].root
+@pytest.fixture(scope="session", params=["sample", "messy", "messy-as-large-input", "empty"])
+def answers(request, spark, data_dir, generated):
+    """On each kind of tables, the results of the queries that selected tests take as ``name``."""
+    kind, _, as_large = request.param.partition("-")
+    path = str(data_dir / "sf0.01") if kind == "sample" else generated[kind].root
+    users = (test for test in request.session.items if "answers" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in users}, reverse=True)
+    with configured(spark, AS_LARGE_INPUT if as_large else {}):
+        return Answers(spark, path, names)

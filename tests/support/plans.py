@@ -1,15 +1,4 @@
-from contextlib import redirect_stdout
-from io import StringIO
-
-
 def physical_plan(frame):
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-def assert_native_equi_plan(frame):
-    """The plan pairs no rows without a key, and sends none through Python."""
-    plan = physical_plan(frame)
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert step not in plan
+    """What ``frame.explain("formatted")`` prints."""
+    jvm = frame.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

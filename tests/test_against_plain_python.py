@@ -4,16 +4,12 @@ from functools import cache
 
 import pytest
 
-from shelfgauge.queries.lookup import all_queries
 from tests.support.compare import assert_rows
 from tests.support.plain_feeds import PlainFeeds
-from tests.support.plans import assert_native_equi_plan
 
 plain_feeds = cache(PlainFeeds)
 
 
 @pytest.mark.parametrize("name", [name for name in dir(PlainFeeds) if not name.startswith("_")])
-def test_query_agrees_with_brute_force(spark, any_tables, name):
-    result = all_queries()[name](spark, any_tables)
-    assert_native_equi_plan(result)
-    assert_rows(result, getattr(plain_feeds(any_tables), name)())
+def test_query_agrees_with_brute_force(answers, name):
+    assert_rows(answers[name], getattr(plain_feeds(answers.path), name)())

@@ -1,21 +1,20 @@
 """Queries that combine several jobs agree with the same steps taken in Python and DuckDB."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from operator import itemgetter
 
 import pytest
 
-from shelfgauge.queries import loads, quality
 from shelfgauge.queries.definitions import sql_definition
 from shelfgauge.queries.inputs import DEFAULT_AS_OF
-from tests.support.compare import add_rows, assert_rows, duck, sql_rows
+from tests.support.compare import add_rows, as_dicts, assert_rows, duck, sql_rows
 from tests.support.plain_feeds import PlainFeeds, grouped, json_object
 
 
 @pytest.fixture
-def database(any_tables):
-    with duck(any_tables) as connection:
+def database(answers):
+    with duck(answers.path) as connection:
         yield connection
 
 
@@ -54,13 +53,17 @@ def counts(database, *names):
     return [len(rows_of(database, name)) for name in names]
 
 
-def test_validate_quality(spark, any_tables, database):
+@pytest.mark.parametrize("name", ["validate_quality"])
+def test_validate_quality(answers, database, name):
     expected = expected_checks(database, *counts(database, "price_anomalies", "latest_two_dates"))
-    assert_rows(quality.validate_quality(spark, any_tables).drop("message"), expected)
+    results = as_dicts(answers[name])
+    assert all(result.pop("message") for result in results)
+    assert results == expected
 
 
-def test_run_all(spark, any_tables, database):
-    feeds = PlainFeeds(any_tables)
+@pytest.mark.parametrize("name", ["run_all"])
+def test_run_all(answers, database, name):
+    feeds = PlainFeeds(answers.path)
     anomalies, dates = counts(database, "price_anomalies", "latest_two_dates")
     before = counts(database, "daily_price_summary", "monthly_cpi_index")
     listings, versions = feeds.load_listings(), feeds.load_index()
@@ -80,11 +83,12 @@ def test_run_all(spark, any_tables, database):
         "summary_rows_added": after[0] - before[0],
         "index_keys_added": after[1] - before[1],
     }
-    assert_rows(loads.run_all(spark, any_tables), [expected])
+    assert_rows(answers[name], [expected])
 
 
-def test_backfill_listings(spark, any_tables, database):
-    add_rows(database, "raw_listings", PlainFeeds(any_tables).load_listings())
+@pytest.mark.parametrize("name", ["backfill_listings"])
+def test_backfill_listings(answers, database, name):
+    add_rows(database, "raw_listings", PlainFeeds(answers.path).load_listings())
     statement = """
         SELECT item_code, price_date,
                count(listing_id) AS stored_rows,
@@ -92,16 +96,16 @@ def test_backfill_listings(spark, any_tables, database):
                count(*) FILTER (sale_price > 0) AS product_count,
                round_even(median(sale_price::DOUBLE) FILTER (sale_price > 0), 0) AS median_price
         FROM raw_listings
-        WHERE price_date BETWEEN '2025-12-07' AND '2026-01-04'
+        WHERE price_date BETWEEN '2025-12-01' AND '2026-01-31'
         GROUP BY item_code, price_date
     """
-    report = loads.backfill_listings(spark, any_tables, date(2025, 12, 7), date(2026, 1, 4))
-    assert_rows(report, sql_rows(database, statement))
+    assert_rows(answers[name], sql_rows(database, statement))
 
 
-def test_quality_alerts(spark, any_tables, database):
+@pytest.mark.parametrize("name", ["quality_alerts"])
+def test_quality_alerts(answers, database, name):
     results = sql_rows(database, "SELECT * FROM quality_log ORDER BY check_id")
-    alerts = {row.checked_at: row for row in quality.quality_alerts(spark, any_tables).collect()}
+    alerts = {row.checked_at: row for row in answers[name].rows}
     validations = grouped(results, itemgetter("checked_at"))
     assert alerts.keys() == validations.keys()
     marker_of = {"PASS": "+", "WARN": "!", "FAIL": "X"}

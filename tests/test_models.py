@@ -54,7 +54,8 @@ def test_the_nowcast_beats_repeating_the_last_value(spark, largest):
     assert error("predicted_index") < 0.8 * error("previous_index")
 
 
-def test_the_nowcast_covers_every_month_it_has_the_inputs_for(spark, any_tables):
+@pytest.mark.parametrize("name", ["cpi_nowcast"])
+def test_the_nowcast_covers_every_month_it_has_the_inputs_for(answers, name):
     statement = f"""
         WITH priced AS (
             SELECT DISTINCT item_code, date_trunc('month', price_date) AS month_start
@@ -69,8 +70,8 @@ def test_the_nowcast_covers_every_month_it_has_the_inputs_for(spark, any_tables)
         LEFT JOIN months a ON a.item_code = ecos_code AND a.month_start = c.month_start
         WHERE b.index_value > 0
     """
-    rows = comparison.cpi_nowcast(spark, any_tables).collect()
-    with duck(any_tables) as connection:
+    rows = answers[name].rows
+    with duck(answers.path) as connection:
         assert sorted(row[:-1] for row in rows) == sorted(connection.sql(statement).fetchall())
     assert all(0 < row.predicted_index < math.inf for row in rows)
 

@@ -1,4 +1,4 @@
-"""Scans are pruned, and pages are parsed once."""
+"""Scans are pruned, pages are parsed once, and rows stay in the JVM and meet only by key."""
 
 import re
 from datetime import date
@@ -8,6 +8,7 @@ import pytest
 from shelfgauge.operators.summary import daily_price_summary, price_trend
 from shelfgauge.plans import marts
 from shelfgauge.queries import feeds, operations
+from shelfgauge.queries.lookup import all_queries
 from shelfgauge.sources.tables import DAILY_SUMMARY, RAW_LISTINGS
 from tests.support.builders import NOW, listings
 from tests.support.plans import physical_plan
@@ -18,6 +19,12 @@ def steps(frame, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", physical_plan(frame), re.MULTILINE))
 
 
+@pytest.mark.parametrize("name", sorted(all_queries()))
+def test_no_query_has_a_cross_join_or_a_python_step(answers, name):
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert step not in answers[name].plan
+
+
 def test_the_summary_of_modest_input_is_one_pruned_scan_and_one_shuffle(tables):
     summary = daily_price_summary(tables.add(RAW_LISTINGS, *listings([1])))
     assert (steps(summary, "Scan"), steps(summary, "Exchange")) == (1, 1)
