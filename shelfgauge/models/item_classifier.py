@@ -71,7 +71,7 @@ def predict_items(names: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def listing_item_classifier(listings: DataFrame, trained_before: date) -> DataFrame:
-    """Learn from the listings before a date, and judge the names that first appear from it on."""
+    """Learn from the listings before a date, and place the names that first appear from it on."""
     is_training = F.col("price_date") < trained_before
     pairs = for_reuse(
         listings.where(F.trim("product_name") != "")
@@ -80,5 +80,5 @@ def listing_item_classifier(listings: DataFrame, trained_before: date) -> DataFr
     )
     training = pairs.where("in_training")
     unseen = pairs.where(~F.col("in_training")).join(training, "product_name", "left_anti")
-    judged = predict_items(unseen.drop("in_training"), learn_votes(training))
-    return judged.withColumn("suspect", F.col("predicted_item") != F.col("item_code"))
+    placed = predict_items(unseen.drop("in_training"), learn_votes(training))
+    return placed.withColumn("suspect", F.col("predicted_item") != F.col("item_code"))

@@ -40,7 +40,7 @@ def _date_steps(summary: DataFrame) -> DataFrame:
 
 
 def _item_moves(summary: DataFrame) -> DataFrame:
-    """Each item's move since its own previous date, where there is a spread to judge it by."""
+    """Each item's move since its own previous date, where there is a spread to measure it by."""
     history = Window.partitionBy("item_code").orderBy("price_date")
     move = {
         "previous_date": F.lag("price_date").over(history),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.periods import mid_month
+from shelfgauge.functions.periods import is_month, mid_month
 from shelfgauge.functions.rounding import exact_literal, percentage
 from shelfgauge.settings import DEFAULT_THRESHOLDS, INDEX_SOURCE, LISTING_SOURCE, Thresholds
 
@@ -107,6 +107,34 @@ def source_freshness(listings: DataFrame, versions: DataFrame, as_of: date) -> D
     return prices.unionByName(index, allowMissingColumns=True)
 
 
+def publication_lag(listings: DataFrame, versions: DataFrame) -> DataFrame:
+    """How long each price date and index month took to arrive, to set freshness thresholds by.
+
+    ``first_lag_days`` and ``last_lag_days`` run from the date, or the middle of the month, to the
+    first and last day on which rows for it were collected. ``late_rows`` came after the first day.
+    """
+    period = F.col("time_period")
+    prices = listings.select(
+        F.lit(LISTING_SOURCE).alias("source"), F.col("price_date").alias("covers"), "collected_at"
+    )
+    index = versions.where(is_month(period)).select(
+        F.lit(INDEX_SOURCE).alias("source"), mid_month(period).alias("covers"), "collected_at"
+    )
+    lag = F.datediff(F.col("collected_at").cast("date"), "covers")
+    return (
+        prices.unionByName(index)
+        .groupBy("source", "covers", lag.alias("lag"))
+        .agg(F.count("*").alias("n"))
+        .groupBy("source", "covers")
+        .agg(
+            F.min("lag").alias("first_lag_days"),
+            F.max("lag").alias("last_lag_days"),
+            F.sum("n").alias("row_count"),
+            (F.sum("n") - F.min_by("n", "lag")).alias("late_rows"),
+        )
+    )
+
+
 def latest_day(listings: DataFrame) -> DataFrame:
     """One row of counts for the greatest price date, which the three listing checks share."""
     return _greatest_row(_day_counts(listings), "price_date").fillna(0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.operators.index_values import SERIES_ITEM_PERIOD, series_values
+from shelfgauge.operators.joins import lookup_join
 from shelfgauge.sources.scratch import materialize
 
 NODE = ["stat_code", "item_code"]
@@ -42,7 +43,7 @@ def _count_climbing(nodes: DataFrame) -> int:
 
 
 def _climb(nodes: DataFrame) -> DataFrame:
-    """One doubling step. Nothing follows the join, so adaptive execution may split a hot parent."""
+    """One doubling step. A large share of all nodes may be climbing to the same one."""
     progress = F.struct("next_code", "state", "ancestors").alias("above")
     targets = nodes.select("stat_code", F.col("item_code").alias("next_code"), progress)
     above = F.col("above")
@@ -51,13 +52,9 @@ def _climb(nodes: DataFrame) -> DataFrame:
         "state": F.when(above.isNull(), "ORPHAN").otherwise(above["state"]),
         "next_code": above["next_code"],
     }
-    climbed = (
-        nodes.where(F.col("state").isNull())
-        .join(targets, ["stat_code", "next_code"], "left")
-        .withColumns(advanced)
-        .drop("above")
-    )
-    return nodes.where(F.col("state").isNotNull()).unionByName(climbed)
+    is_climbing = F.col("state").isNull()
+    reached = lookup_join(nodes.where(is_climbing), targets, ["stat_code", "next_code"], "left")
+    return nodes.where(~is_climbing).unionByName(reached.withColumns(advanced).drop("above"))
 
 
 def index_hierarchy(tree: DataFrame) -> DataFrame:

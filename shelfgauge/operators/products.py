@@ -1,10 +1,14 @@
 """Follow single products through time. A product is an item code and a product id."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import month_key
 from shelfgauge.functions.rounding import whole_price
+from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.quantiles import MEDIAN, group_quantiles, small_group_quantiles
 from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.operators.summary import ITEM_DAY, priced
@@ -19,8 +23,9 @@ def _identified(listings: DataFrame) -> DataFrame:
     return priced(listings).where(F.col("product_id").isNotNull())
 
 
-def _last_loaded_price() -> Column:
-    return F.max_by("sale_price", F.struct(*LOAD_ORDER))
+def _last_loaded_price(among: Column | None = None) -> Column:
+    order = F.struct(*LOAD_ORDER)
+    return F.max_by("sale_price", order if among is None else F.when(among, order))
 
 
 def product_price_changes(listings: DataFrame) -> DataFrame:
@@ -72,6 +77,42 @@ def repeated_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def anomaly_causes(anomalies: DataFrame, listings: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Tell whether shops changed their prices or only their assortment, for each anomaly.
+
+    ``dates`` are the two compared dates. ``matched_change_pct`` is the geometric mean change of the
+    products listed on both. The cause is REPRICING if that explains at least half of the median's
+    move on a log scale, and ASSORTMENT otherwise.
+    """
+    is_current = F.col("price_date") == max(dates, default=None)
+    compared = _identified(listings).where(F.col("price_date").isin(list(dates)))
+    anomalies = for_reuse(anomalies)
+    before, after = F.col("before"), F.col("after")
+    same_products = (
+        lookup_join(compared, anomalies.select("item_code"), ["item_code"], "left_semi")
+        .groupBy(*PRODUCT)
+        .agg(
+            _last_loaded_price(~is_current).alias("before"),
+            _last_loaded_price(is_current).alias("after"),
+        )
+        .groupBy("item_code")
+        .agg(
+            F.count(after / before).alias("matched"),
+            F.count_if(before.isNull()).alias("arrived"),
+            F.count_if(after.isNull()).alias("departed"),
+            F.avg(F.log(after / before)).alias("log_change"),
+        )
+    )
+    explained = F.col("log_change") / F.log(F.col("current_median") / F.col("previous_median"))
+    return anomalies.join(same_products, "item_code", "left").select(
+        *ITEM_DAY,
+        "pct_change",
+        *(F.zeroifnull(count).alias(count) for count in ("matched", "arrived", "departed")),
+        (100 * F.expm1("log_change")).alias("matched_change_pct"),
+        F.when(explained >= 0.5, "REPRICING").otherwise("ASSORTMENT").alias("cause"),
+    )
+
+
 def matched_links(listings: DataFrame) -> DataFrame:
     """Per item and month, the mean log price ratio of products also priced the month before.
 

@@ -43,6 +43,12 @@ def source_freshness(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF
     return checks.source_freshness(inputs.read(RAW_LISTINGS), inputs.read(RAW_INDEX), as_of)
 
 
+def publication_lag(spark: SparkSession, path: str) -> DataFrame:
+    """How many days each price date and index month took to arrive, and how much came later."""
+    inputs = Inputs(spark, path)
+    return checks.publication_lag(inputs.read(RAW_LISTINGS), inputs.read(RAW_INDEX))
+
+
 def run_log_merge(spark: SparkSession, path: str) -> DataFrame:
     """The whole run log after the landed start and finish events were merged into it."""
     folder = Folder(spark, path)

@@ -44,6 +44,14 @@ def price_anomalies(
     return anomalies.all_anomalies(latest, multiplier)
 
 
+def anomaly_causes(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each latest anomaly comes from repriced products or from a changed assortment."""
+    inputs = Inputs(spark, path)
+    latest, dates = inputs.latest_summary()
+    flagged = anomalies.all_anomalies(latest)
+    return products.anomaly_causes(flagged, inputs.read(RAW_LISTINGS), dates)
+
+
 def anomaly_threshold_backtest(spark: SparkSession, path: str) -> DataFrame:
     """How many flags a mild, the default and an extreme multiplier would have raised per date."""
     return anomalies.threshold_backtest(Inputs(spark, path).summary())

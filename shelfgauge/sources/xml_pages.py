@@ -19,11 +19,13 @@ NO_DATA_CODE = "21"
 
 FAILED_STATUSES = ("MALFORMED", "ERROR")
 
-_ENVELOPE = """
-    header struct<resultCode: string, resultMsg: string>,
-    body struct<totalCount: string, items: struct<item: array<{item}>>>,
-    _unreadable string
-"""
+# The feed wraps its fields in a header and a body, and its items in a list. A page that leaves out
+# a wrapper is read all the same, or its listings would pass for an empty page.
+_RESULT = "resultCode: string, resultMsg: string"
+_CONTENT = "totalCount: string, items: struct<item: array<{item}>>, item: array<{item}>"
+_ENVELOPE = f"""struct<
+    header: struct<{_RESULT}>, body: struct<{_CONTENT}>, {_RESULT}, {_CONTENT}, _unreadable: string
+>"""
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unreadable"}
 
 _DECLARATION = r"^(<\?xml [^>]*\?>)?\s*\z"
@@ -109,11 +111,15 @@ def _read_envelope(body: Column, item_type: str, as_maps: Callable[[Column], Col
     """A page's code, message, total and items; null if it cannot be read with ``item_type``."""
 
     def contents(envelope: Column) -> Column:
+        def inside(wrapper: str, tag: str) -> Column:
+            return F.coalesce(envelope[wrapper][tag], envelope[tag])
+
+        items = F.coalesce(inside("body", "items")["item"], inside("body", "item"))
         fields = F.struct(
-            envelope["header"]["resultCode"].alias("code"),
-            envelope["header"]["resultMsg"].alias("message"),
-            envelope["body"]["totalCount"].alias("total"),
-            as_maps(envelope["body"]["items"]["item"]).alias("items"),
+            inside("header", "resultCode").alias("code"),
+            inside("header", "resultMsg").alias("message"),
+            inside("body", "totalCount").alias("total"),
+            as_maps(items).alias("items"),
         )
         return F.when(envelope.isNotNull() & envelope["_unreadable"].isNull(), fields)
 

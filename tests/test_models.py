@@ -1,4 +1,4 @@
-"""The models are judged on held-out data, and on small cases whose answer is known."""
+"""The models are scored on held-out data, and on small cases whose answer is known."""
 
 import math
 from datetime import date
@@ -89,7 +89,7 @@ def test_the_nowcast_sees_neither_the_future_nor_the_row_order(spark, data_dir):
 
 
 def test_the_classifier_places_unseen_names(spark, largest):
-    judged = prices.listing_item_classifier(spark, largest)
+    placed = prices.listing_item_classifier(spark, largest)
     statement = """
         SELECT product_name, item_code, count(*)
         FROM raw_listings
@@ -97,7 +97,7 @@ def test_the_classifier_places_unseen_names(spark, largest):
         WHERE trim(product_name, ' ') <> ''
         GROUP BY ALL
     """
-    rows = judged.collect()
+    rows = placed.collect()
     with duck(largest) as connection:
         assert sorted(row[:3] for row in rows) == sorted(connection.sql(statement).fetchall())
     assert sum(not row.suspect for row in rows) > 0.9 * len(rows)
@@ -119,8 +119,8 @@ def test_the_classifier_outvotes_a_wrong_label_and_ignores_case(tables):
 
     tables.add(RAW_LISTINGS, *rows(training, price_date=TRAINING_DAY))
     listings = tables.add(RAW_LISTINGS, *rows(later | ignored))
-    judged = item_classifier.listing_item_classifier(listings, date(2025, 12, 1))
-    assert values(judged, "product_name", "predicted_item", "suspect") == [
+    placed = item_classifier.listing_item_classifier(listings, date(2025, 12, 1))
+    assert values(placed, "product_name", "predicted_item", "suspect") == [
         (" big TEA ", "tea", True),
         ("???", "tea", False),
         ("big tea", "tea", False),

@@ -1,6 +1,7 @@
 """Decoding of landed pages. The corrupted bodies are made up for the tests."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -57,6 +58,14 @@ def test_text_is_decoded_but_not_trimmed_and_tags_are_case_sensitive(tables):
     assert (page.result_code, page.total_count, page.item_count, page.status) == ("", 3, 1, "OK")
 
 
+def test_a_page_may_leave_out_its_wrappers(tables):
+    usual = xml_page(offer(1), offer(2), code="00", message="fine", total=9)
+    bodies = [re.sub(f"</?({tags})>", "", usual) for tags in ("header|body", "items", "body|items")]
+    pages = decoded(tables, LISTING_RESPONSES, decode_listing_pages, bodies)
+    for page in pages:
+        assert {field: page[field] for field in read_xml(usual)} == read_xml(usual)
+
+
 def test_loose_text_inside_an_item_does_not_cost_the_page(tables):
     body = xml_page("<item>note<sp>5</sp></item>", "<item>note</item>")
     (page,) = decoded(tables, LISTING_RESPONSES, decode_listing_pages, [body])

@@ -88,6 +88,23 @@ def test_a_move_must_exceed_twice_the_range_since_the_tables_previous_date(spark
     ]
 
 
+def test_repricing_is_told_from_a_change_of_assortment(spark, tables):
+    def shelf(item, day, **products):
+        listed = {"item_code": item, "price_date": day}
+        return [{**listed, "product_id": p, "sale_price": price} for p, price in products.items()]
+
+    for item in ("dearer", "restocked"):
+        tables.add(RAW_LISTINGS, *shelf(item, DAY - WEEK, a=100, b=110))
+    tables.add(RAW_LISTINGS, *shelf("dearer", DAY, a=200, b=220))
+    tables.add(RAW_LISTINGS, *shelf("restocked", DAY, a=100, c=500, d=501, e=502, f=503))
+    causes = prices.anomaly_causes(spark, tables.root)
+    assert values(causes, "item_code", "matched", "arrived", "departed", "cause") == [
+        ("dearer", 2, 0, 0, "REPRICING"),
+        ("restocked", 1, 4, 1, "ASSORTMENT"),
+    ]
+    assert values(causes, "matched_change_pct") == pytest.approx([0, 100])
+
+
 def test_one_items_trend_is_selected_by_a_bound_value(spark, tables):
     awkward = "A' OR '1'='1"
     for day in (date(2026, 1, 4), date(2026, 3, 1)):

@@ -76,7 +76,7 @@ def test_completeness(spark, tables, items, status, percent):
         (0, 0, ("FAIL", None)),
     ],
 )
-def test_the_null_ratio_is_judged_before_it_is_rounded(spark, tables, nulls, others, expected):
+def test_the_null_ratio_is_compared_before_it_is_rounded(spark, tables, nulls, others, expected):
     tables.add(RAW_LISTINGS, *listings([None] * nulls + [0] * others))
     assert verdict(quality.check_null_ratio(spark, tables.root)) == expected
 
