@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.aggregates import correlation
-from shelfgauge.functions.rounding import clamp
-from shelfgauge.operators.comparison import PAIR
-from shelfgauge.operators.inflation import monthly_inflation_gap
+from shelfgauge.models.movements import log_change, plausible
+from shelfgauge.operators.comparison import PAIR, calendar_months, per_index_pair
+from shelfgauge.operators.inflation import months_away
+from shelfgauge.operators.joins import lookup_join
+from shelfgauge.operators.products import matched_links
 from shelfgauge.settings import CPI_SERIES
 from shelfgauge.sources.scratch import materialize
 
@@ -21,8 +23,6 @@ STRONG_SIMILARITY = 0.8
 STRONG_CORRELATION = 0.5
 MIN_MONTHS = 6
 
-# A monthly change beyond this percentage would dominate a correlation, and is cut back.
-_MAX_CHANGE_PCT = 20.0
 # The wider class of a similar item inherits this share of its similarity.
 _CLASS_SHARE = 0.5
 # The share of the score that comes from names; the rest comes from price movements.
@@ -33,7 +33,7 @@ def mapping_suggestions(
     items: DataFrame,
     mapping: DataFrame,
     tree: DataFrame,
-    summary: DataFrame,
+    listings: DataFrame,
     index: DataFrame,
     per_item: int = 3,
     series: str = CPI_SERIES,
@@ -60,7 +60,7 @@ def mapping_suggestions(
     confidence = F.when((similarity >= STRONG_SIMILARITY) | supported, "MEDIUM").otherwise("LOW")
     best_first = Window.partitionBy("kostat_code").orderBy(score.desc(), "ecos_code")
     return (
-        candidates.join(_co_movement(summary, index, candidates), list(PAIR), "left")
+        candidates.join(_co_movement(listings, index, candidates), list(PAIR), "left")
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= per_item)
         .join(index_items, "ecos_code", "left")
@@ -79,15 +79,30 @@ def mapping_suggestions(
     )
 
 
-def _co_movement(summary: DataFrame, index: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The correlation of each pair's monthly changes, where enough months are known."""
-    online, official = (
-        clamp(F.col(name), -_MAX_CHANGE_PCT, _MAX_CHANGE_PCT)
-        for name in ("price_change_pct", "cpi_change_pct")
+def _co_movement(listings: DataFrame, index: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The correlation of each pair's monthly changes, where enough months are known.
+
+    Prices are followed through matched products, since a median mostly moves with the assortment.
+    """
+    items = pairs.selectExpr("kostat_code AS item_code").distinct()
+    prices = matched_links(lookup_join(listings, items, ["item_code"], "left_semi")).select(
+        F.col("item_code").alias("kostat_code"),
+        "year_month",
+        plausible(F.col("log_link")).alias("online"),
+    )
+    official = log_change(months_away("index_value", PAIR, -1), F.col("index_value"))
+    pearson = F.round(correlation(F.col("online"), F.col("official")), 4)
+    return (
+        per_index_pair(calendar_months(index), pairs)
+        .withColumn("official", official)
+        .join(prices, ["kostat_code", "year_month"])
+        .dropna(subset=["online", "official"])
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("months"),
+            F.when(F.count("*") >= MIN_MONTHS, pearson).alias("correlation"),
+        )
     )
-    pearson = F.when(F.count("*") >= MIN_MONTHS, F.round(correlation(online, official), 4))
-    changes = monthly_inflation_gap(summary, index, pairs)
-    return changes.groupBy(*PAIR).agg(F.count("*").alias("months"), pearson.alias("correlation"))
 
 
 def _letter_pairs(name: str) -> Column:

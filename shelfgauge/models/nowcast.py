@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import mid_month, month_key
-from shelfgauge.functions.rounding import clamp
+from shelfgauge.models.movements import log_change, plausible
 from shelfgauge.operators.comparison import PAIR, calendar_months, per_index_pair
 from shelfgauge.operators.inflation import months_away
 from shelfgauge.operators.products import matched_links
@@ -21,8 +21,6 @@ from shelfgauge.sources.scratch import materialize
 
 FEATURES = ("intercept", "price_change", "last_price_change", "last_index_change")
 
-# A monthly log change beyond this is taken for a data error and cut back.
-_MAX_CHANGE = 0.2
 # Errors below this all get the same weight, which keeps the reweighting stable.
 _ERROR_FLOOR = 0.002
 _REWEIGHTINGS = 5
@@ -37,7 +35,7 @@ def cpi_nowcast(
     examples = materialize(_examples(listings, index, mapping))
     in_training = F.col("year_month") <= trained_through
     coefficients = fit(examples.where(in_training & F.col("index_change").isNotNull()))
-    change = clamp(_linear(coefficients), -_MAX_CHANGE, _MAX_CHANGE)
+    change = plausible(_linear(coefficients))
     return examples.where(~in_training).select(
         *PAIR,
         "year_month",
@@ -72,11 +70,6 @@ def _linear(coefficients: np.ndarray) -> Column:
     return sum(F.col(name) * float(b) for name, b in zip(FEATURES, coefficients, strict=True))
 
 
-def _log_change(before: Column, after: Column) -> Column:
-    ratio = F.when((before > 0) & (after > 0), after.cast("double") / before.cast("double"))
-    return clamp(F.log(ratio), -_MAX_CHANGE, _MAX_CHANGE)
-
-
 def _examples(listings: DataFrame, index: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per pair and month that follows a month with prices and an index value above 0."""
     prices = (
@@ -85,7 +78,7 @@ def _examples(listings: DataFrame, index: DataFrame, mapping: DataFrame) -> Data
         .distinct()
         .select("item_code", month_key(F.col("month")).alias("year_month"))
         .join(matched_links(listings), ["item_code", "year_month"], "left")
-        .withColumn("price_change", clamp(F.zeroifnull("log_link"), -_MAX_CHANGE, _MAX_CHANGE))
+        .withColumn("price_change", plausible(F.zeroifnull("log_link")))
         .withColumn("last_price_change", months_away("price_change", ["item_code"], -1))
         .where(F.col("last_price_change").isNotNull())
         .withColumnRenamed("item_code", "kostat_code")
@@ -99,8 +92,8 @@ def _examples(listings: DataFrame, index: DataFrame, mapping: DataFrame) -> Data
         known.alias("previous_index"),
         target.alias("actual_index"),
         F.lit(1.0).alias("intercept"),
-        F.zeroifnull(_log_change(earlier, known)).alias("last_index_change"),
-        _log_change(known, target).alias("index_change"),
+        F.zeroifnull(log_change(earlier, known)).alias("last_index_change"),
+        log_change(known, target).alias("index_change"),
     )
     values = values.where(F.col("previous_index") > 0).withColumnRenamed("next_month", "year_month")
     return prices.join(values, ["kostat_code", "year_month"])

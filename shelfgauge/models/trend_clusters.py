@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import months_spanned
-from shelfgauge.functions.rounding import clamp
+from shelfgauge.models.movements import log_change
 from shelfgauge.operators.hierarchy import NODE
 from shelfgauge.operators.index_values import series_values
 from shelfgauge.sources.scratch import materialize
 
-# A monthly log change beyond this is taken for a data error and cut back.
-_MAX_CHANGE = 0.2
 # K-means finds a local optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 _PROFILES_PER_TASK = 25_000
@@ -27,11 +25,7 @@ def movement_profiles(versions: DataFrame, year: int) -> DataFrame:
     months = months_spanned(date(year - 1, 12, 1), date(year, 12, 1))
     points = F.sort_array(F.collect_list(F.struct("time_period", "data_value")))
     levels = F.col("levels")
-    changes = F.zip_with(
-        F.slice(levels, 1, _MONTHS),
-        F.slice(levels, 2, _MONTHS),
-        lambda before, after: clamp(F.log(after / before), -_MAX_CHANGE, _MAX_CHANGE),
-    )
+    changes = F.zip_with(F.slice(levels, 1, _MONTHS), F.slice(levels, 2, _MONTHS), log_change)
     return (
         series_values(versions.where(F.col("time_period").isin(months)))
         .where(F.col("data_value") > 0)

@@ -78,9 +78,9 @@ def mapping_coverage(spark: SparkSession, path: str) -> DataFrame:
 def mapping_suggestions(spark: SparkSession, path: str, per_item: int = 3) -> DataFrame:
     """Index items for a curator to consider, for active items without an equal-code link."""
     inputs = Inputs(spark, path)
-    summary, index, links = inputs.marts()
-    items, tree = catalog.active_items(inputs.read(CATALOG_RESPONSES)), inputs.read(INDEX_TREE)
-    return suggestions.mapping_suggestions(items, links, tree, summary, index, per_item)
+    links, tree, listings = map(inputs.read, (ITEM_MAPPING, INDEX_TREE, RAW_LISTINGS))
+    items = catalog.active_items(inputs.read(CATALOG_RESPONSES))
+    return suggestions.mapping_suggestions(items, links, tree, listings, inputs.index(), per_item)
 
 
 def build_item_mapping(spark: SparkSession, path: str) -> DataFrame:
