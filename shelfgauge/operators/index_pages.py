@@ -1,8 +1,5 @@
 """From landed index pages to typed rows, and to the rows that a load may add."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,16 +96,21 @@ def with_stored_rival(rows: DataFrame, stored: DataFrame) -> DataFrame:
     no_item = F.col("item_code1").isNull()
     own_place = {f"own_{name}": F.when(no_item, F.col(name)) for name in ("page_id", "pos")}
     identity = [*VERSION_KEY, *own_place]
-    storable = rows.where(reject_reason().isNull()).withColumns(own_place)
-    firsts = first_per_key(storable, identity, PAGE_ORDER).alias("new")
-    rivals = (
-        stored.withColumns(own_place)
+    place = F.struct(*PAGE_ORDER)
+    rest = (name for name in rows.columns if name not in (*VERSION_KEY, *PAGE_ORDER))
+    landed = rows.where(reject_reason().isNull()).withColumns(own_place)
+    # One grouping of both sides takes one shuffle, where a null-safe join of two would take four.
+    return (
+        landed.select(*identity, F.struct(*PAGE_ORDER, *rest).alias("row"))
+        .unionByName(
+            stored.withColumns(own_place).select(*identity, place.alias("rival")),
+            allowMissingColumns=True,
+        )
         .groupBy(*identity)
-        .agg(F.min(F.struct(*PAGE_ORDER)).alias("rival"))
-        .alias("old")
+        .agg(F.min("row").alias("first"), F.min("rival").alias("rival"))
+        .where(F.col("first").isNotNull())
+        .select(*VERSION_KEY, "first.*", "rival")
     )
-    same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in identity))
-    return firsts.join(rivals, same, "left").select(*(f"new.{c}" for c in rows.columns), "rival")
 
 
 def new_versions(rows: DataFrame, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
