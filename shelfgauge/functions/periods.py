@@ -1,10 +1,12 @@
 """Dates, ``YYYYMM`` periods and durations. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIRST_GREGORIAN_YEAR = 1583
 _MONTH = r"^(?!0000)\d{4}(0[1-9]|1[0-2])\z"
 
 
@@ -13,6 +15,17 @@ def timestamp_literal(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def on_dates(day: Column, dates: Collection[date]) -> Column:
+    """Whether ``day`` is one of ``dates``, where possible in a form that lets a scan skip rows.
+
+    On their way into a scan, dates pass through Java's old calendar, which rejects or shifts some
+    early ones. A mistyped year such as 0026 is therefore compared as text.
+    """
+    if any(one.year < _FIRST_GREGORIAN_YEAR for one in dates):
+        return day.cast("string").isin([one.isoformat() for one in dates])
+    return day.isin(list(dates))
+
+
 def month_key(moment: Column) -> Column:
     """The ``YYYYMM`` text of a date or timestamp."""
     day = moment.cast("date")

@@ -7,7 +7,6 @@ from shelfgauge.functions.evaluation import evaluated_once
 from shelfgauge.functions.parsing import parse_decimal, parse_json_object
 from shelfgauge.operators.catalog import LANDING_ORDER
 from shelfgauge.operators.joins import lookup_join
-from shelfgauge.operators.ordering import first_per_key
 from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.sources.json_pages import FAILED_STATUSES, ROW_FIELDS, decode_index_pages
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.periods import month_key
+from shelfgauge.functions.periods import month_key, on_dates
 from shelfgauge.functions.rounding import whole_price
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.quantiles import MEDIAN, group_quantiles, small_group_quantiles
@@ -80,12 +80,12 @@ def repeated_listings(listings: DataFrame) -> DataFrame:
 def anomaly_causes(anomalies: DataFrame, listings: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Tell whether shops changed their prices or only their assortment, for each anomaly.
 
-    ``dates`` are the two compared dates. ``matched_change_pct`` is the geometric mean change of the
-    products listed on both. The cause is REPRICING if that explains at least half of the median's
-    move on a log scale, and ASSORTMENT otherwise.
+    ``dates`` are the two compared dates, newest first. ``matched_change_pct`` is the geometric mean
+    change of the products listed on both. The cause is REPRICING if that explains at least half of
+    the median's move on a log scale, and ASSORTMENT otherwise.
     """
-    is_current = F.col("price_date") == max(dates, default=None)
-    compared = _identified(listings).where(F.col("price_date").isin(list(dates)))
+    is_current = on_dates(F.col("price_date"), dates[:1])
+    compared = _identified(listings).where(on_dates(F.col("price_date"), dates))
     anomalies = for_reuse(anomalies)
     before, after = F.col("before"), F.col("after")
     same_products = (

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.periods import month_of_date, months_spanned, timestamp_literal
+from shelfgauge.functions.periods import month_of_date, months_spanned, on_dates, timestamp_literal
 from shelfgauge.operators.hierarchy import parent_codes
 from shelfgauge.operators.index_values import ITEM_MONTH, monthly_cpi_index, valued
 from shelfgauge.operators.joins import lookup_join
@@ -176,7 +176,7 @@ def listings_between(store: Store, start: date, end: date) -> DataFrame:
 def listings_on(store: Store, dates: Collection[date]) -> DataFrame:
     """The stored listings of some price dates, read from their months only."""
     months = {month_of_date(day) for day in dates}
-    return store.read(RAW_LISTINGS, months).where(F.col("price_date").isin(list(dates)))
+    return store.read(RAW_LISTINGS, months).where(on_dates(F.col("price_date"), dates))
 
 
 def _listings_of(store: Store, keys: DataFrame) -> DataFrame:

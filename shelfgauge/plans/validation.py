@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.periods import timestamp_literal
+from shelfgauge.functions.periods import on_dates, timestamp_literal
 from shelfgauge.operators import checks
 from shelfgauge.operators.anomalies import all_anomalies, compared_dates
 from shelfgauge.operators.check_log import log_entries, quality_alerts
@@ -93,7 +93,7 @@ def _standard_checks(
     def price_anomalies() -> DataFrame:
         summary = store.read_newest(DAILY_SUMMARY, month_count=2)
         dates = compared_dates(summary)
-        compared = summary.where(F.col("price_date").isin(dates))
+        compared = summary.where(on_dates(F.col("price_date"), dates))
         anomalies = materialize(all_anomalies(compared, limits.iqr_multiplier))
         append_anomalies(store, anomalies, now)
         return checks.check_price_anomalies(anomalies, dates)

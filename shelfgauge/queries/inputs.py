@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.periods import on_dates
 from shelfgauge.operators.anomalies import compared_dates
 from shelfgauge.operators.index_values import monthly_cpi_index
 from shelfgauge.operators.summary import daily_price_summary, priced
@@ -72,7 +73,7 @@ class Inputs:
         return self._summary_on([row.day for row in last_days.select("day").distinct().collect()])
 
     def _summary_on(self, dates: list[date]) -> DataFrame:
-        rows = self.price_days().where(F.col("price_date").isin(dates))
+        rows = self.price_days().where(on_dates(F.col("price_date"), dates))
         return rows if self._store else daily_price_summary(rows)
 
     def index(self) -> DataFrame:

@@ -18,6 +18,7 @@ ITEMS = ["A", "a", "B ", "C/1", "가", ""]
 NAMES = [None, "", " rice", "Rice", "쌀", "x" * 201, "Ａ", "\U0001f35a"]
 RUNS = [f"run-{n}" for n in range(12)]
 DAYS = [date(2025, 1, 5) + timedelta(weeks=2 * n) for n in range(30)]
+ANCIENT_DAYS = [date(1, 1, 1), date(1582, 10, 10)]
 MONTHS = ["202412", *(f"2025{month:02d}" for month in range(1, 13)), "202601", "202602"]
 ODD_PERIODS = ["2025Q3", "2024", "202513", "202500", "20250101", "", "a=b/c", " 202501"]
 ODD_VALUES = [None, 0, -3, 29.99, 30, 250, 99999999]
@@ -37,6 +38,7 @@ DATE_TEXTS = [
     *["2026-03-01", "2026-3-8", "2026-03-21", "2026-03-22", "2025-12-23", "2025-12-22"] * 3,
     *["2026-01-04", "2025-12-07", "2024-02-29", "2026-02-29", "0000-01-01", "26-03-01", "", " "],
     *["2026-03-01 ", "2026-03-01\n", "2026-03-01T00", "2026/03/01", "2026-003-01", "2026-03"],
+    *["0026-03-01", "1582-10-10", "9999-12-31"],
 ]
 NUMBERS = [
     *["101.5", 99, 100.125, "2.675", "-2.675", " 1e2 ", ".5", "5.", "+3", "1e-30", "99999999.99"],
@@ -87,7 +89,7 @@ def _mostly(pick, usual, odd, share=0.85):
 
 
 def _listing(pick, number):
-    item, day = pick.choice(ITEMS), pick.choice(DAYS)
+    item, day = pick.choice(ITEMS), _mostly(pick, pick.choice(DAYS), ANCIENT_DAYS, 0.99)
     level = random.Random(f"{item}{day}").choice([200, 200, 200, 230, 1000])
     price = _mostly(pick, level + pick.randrange(12), [None, 0, -5, 1, 260, 5000, INT_MAX])
     return {

@@ -51,6 +51,36 @@ def test_json_is_malformed_exactly_when_a_strict_parser_says_so(tables):
         assert (page.status == "MALFORMED") == (json_object(text) is None), text
 
 
+def test_hostile_xml_neither_stops_the_job_nor_reads_files(tables, tmp_path):
+    local_file = tmp_path / "local.txt"
+    local_file.write_text("not for the feed")
+    entity = f'<!DOCTYPE response [<!ENTITY x SYSTEM "{local_file.as_uri()}">]>'
+    bodies = [
+        entity + xml_page("<item><pn>&x;</pn></item>").partition("?>")[2],
+        xml_page("<a>" * 50_000),
+        xml_page("<item><pn>" + "<a>" * 50_000),
+        xml_page(offer(1, pn="\0")),
+        xml_page(offer(1, pn="가" * 2_000_000)) + "<!-- end -->",
+    ]
+    pages = decoded(tables, LISTING_RESPONSES, decode_listing_pages, bodies)
+    assert [page.status for page in pages] == ["MALFORMED"] * 4 + ["OK"]
+    assert len(pages[-1]["items"][0]["pn"]) == 2_000_000
+
+
+def test_json_of_unexpected_types_does_not_stop_the_job(spark, tables):
+    bodies = [
+        '{"a":' * 50_000,
+        '{"StatisticSearch": [1], "RESULT": "x"}',
+        '{"StatisticSearch": {"row": {"TIME": "202501"}}, "RESULT": [{"CODE": "100"}]}',
+        json_page(None, 7, [], index_row({"a": 1}, period=202501), index_row("9" * 5000)),
+    ]
+    tables.add(INDEX_RESPONSES, *({"body": body} for body in bodies))
+    statuses = feeds.json_response_status(spark, tables.root).orderBy("page_id").collect()
+    assert [page.row_count for page in statuses] == [None, 0, 0, 5]
+    rows = values(feeds.index_normalized(spark, tables.root), "pos", "time_period", "data_value")
+    assert rows[2:] == [(3, None, None), (4, "202501", None), (5, "202603", None)]
+
+
 def test_text_is_decoded_but_not_trimmed_and_tags_are_case_sensitive(tables):
     item = "<item><pn> a &amp; <![CDATA[<b>]]> </pn><sp>1</sp><SP>2</SP></item>"
     (page,) = decoded(tables, LISTING_RESPONSES, decode_listing_pages, [xml_page(item, total=3)])
