@@ -102,25 +102,17 @@ def refresh_index(
 
     A stored parent code is kept. A key without one takes it from ``tree``, if that is given.
     """
-
-    def computed(versions: DataFrame) -> DataFrame:
-        rows = _stamped(monthly_cpi_index(_before(versions, collected_before)), now)
-        if tree is None:
-            return rows
-        return rows.drop("parent_code").join(parent_codes(tree), "item_code", "left")
-
     with store.transaction():
         if year_month:
             months = [year_month, NO_MONTH]
-            versions = store.read(RAW_INDEX, months).where(F.col("time_period") == year_month)
-            rows = _with_stored_parent(computed(versions), store.read(MONTHLY_INDEX, months))
-            return store.upsert(MONTHLY_INDEX, rows)
-        versions = _arrivals(store, RAW_INDEX, collected_before).dropna(subset="data_value")
-        if store.has(MONTHLY_INDEX):
-            stored = store.read(MONTHLY_INDEX)
-            missing = for_reuse(item_months(versions).join(stored, list(ITEM_MONTH), "left_anti"))
-            versions = _versions_of(store, missing, MONTHLY_INDEX.months_in(missing))
-        return store.append(MONTHLY_INDEX, computed(versions))
+            rows = monthly_cpi_index(_before(store.read(RAW_INDEX, months), collected_before))
+            rows = _with_tree_parent(rows.where(F.col("year_month") == year_month), tree)
+            rows = _with_stored_parent(rows, store.read(MONTHLY_INDEX, months))
+            return store.upsert(MONTHLY_INDEX, _stamped(rows, now))
+        rows = monthly_cpi_index(_arrivals(store, RAW_INDEX, collected_before))
+        # A key that the mart lacks had no value at the last refresh, so all its values are new.
+        missing = rows.join(store.read(MONTHLY_INDEX), list(ITEM_MONTH), "left_anti")
+        return store.append(MONTHLY_INDEX, _stamped(_with_tree_parent(missing, tree), now))
 
 
 def reindex_keys(store: Store, keys: DataFrame, now: datetime) -> DataFrame:
@@ -128,7 +120,9 @@ def reindex_keys(store: Store, keys: DataFrame, now: datetime) -> DataFrame:
     with store.transaction():
         keys = for_reuse(keys.select(*ITEM_MONTH))
         months = MONTHLY_INDEX.months_in(keys)
-        rows = monthly_cpi_index(_versions_of(store, keys, months))
+        # Aggregating first reduces a hot key. Catalyst filters first if the keys can be broadcast.
+        rows = monthly_cpi_index(store.read(RAW_INDEX, months))
+        rows = rows.join(keys, keys.columns, "left_semi")
         rows = _with_stored_parent(rows, store.read(MONTHLY_INDEX, months))
         store.delete(MONTHLY_INDEX, keys, months)
         return store.append(MONTHLY_INDEX, _stamped(rows, now))
@@ -186,12 +180,6 @@ def _listings_of(store: Store, keys: DataFrame) -> DataFrame:
     return lookup_join(listings_on(store, dates), keys, ITEM_DAY, "left_semi")
 
 
-def _versions_of(store: Store, keys: DataFrame, months: Collection[str]) -> DataFrame:
-    """All versions of some item-months, which lie in ``months``."""
-    wanted = keys.selectExpr("year_month AS time_period", "item_code AS item_code1")
-    return lookup_join(store.read(RAW_INDEX, months), wanted, wanted.columns, "left_semi")
-
-
 def _arrivals(store: Store, table: Table, collected_before: date | None) -> DataFrame:
     """The raw rows that can bring new keys: those that no complete refresh has looked at."""
     if collected_before:
@@ -207,6 +195,12 @@ def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("computed_at", timestamp_literal(now))
 
 
+def _with_tree_parent(rows: DataFrame, tree: DataFrame | None) -> DataFrame:
+    if tree is None:
+        return rows
+    return rows.drop("parent_code").join(parent_codes(tree), "item_code", "left")
+
+
 def _with_stored_parent(rows: DataFrame, stored: DataFrame) -> DataFrame:
     parents = stored.select(*ITEM_MONTH, F.col("parent_code").alias("stored_parent"))
     parents = parents.where(F.col("stored_parent").isNotNull())

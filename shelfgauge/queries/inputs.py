@@ -41,11 +41,13 @@ class Inputs:
         self._folder = landing_of(store) or Folder(spark, path)
 
     def read(self, table: Table) -> DataFrame:
+        """A table as it is kept. A store finds landed tables in its landing folder."""
         if self._store and table.layer != "landing":
             return self._store.read(table)
         return self._folder.read(table)
 
     def summary(self) -> DataFrame:
+        """The daily price summary."""
         if self._store:
             return self.read(DAILY_SUMMARY).drop("computed_at")
         return daily_price_summary(self.read(RAW_LISTINGS))
@@ -77,6 +79,7 @@ class Inputs:
         return rows if self._store else daily_price_summary(rows)
 
     def index(self) -> DataFrame:
+        """The monthly index mart."""
         if self._store:
             return self.read(MONTHLY_INDEX).drop("computed_at")
         return monthly_cpi_index(self.read(RAW_INDEX))
