@@ -120,7 +120,7 @@ def matched_links(listings: DataFrame) -> DataFrame:
     median of its prices in that month.
     """
     rows = _identified(listings).withColumn("month", F.trunc("price_date", "month"))
-    month_prices = small_group_quantiles(rows, [*PRODUCT, "month"], "sale_price", MEDIAN)
+    month_prices = small_group_quantiles(rows, [*PRODUCT, "month"], "sale_price", MEDIAN, PRODUCT)
     price = F.col("quantiles")[0]
     history = Window.partitionBy(*PRODUCT).orderBy("month")
     adjacent = F.add_months(F.lag("month").over(history), 1) == F.col("month")

@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgauge.operators.joins import lookup_join
-from shelfgauge.operators.sizing import DIRECT_QUANTILE_BYTES, reads_at_most
+from shelfgauge.operators.sizing import DIRECT_QUANTILE_BYTES, ROWS_PER_TASK, reads_at_most
+from shelfgauge.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 MEDIAN = (0.5,)
 
+_BUCKETS = 2**20
+
 
 def group_quantiles(
     rows: DataFrame,
@@ -81,17 +84,36 @@ def banded_quantiles(
 
 
 def small_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[float],
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """``quantiles`` per key where groups are many and mostly tiny, so that bands would not help.
+    """``quantiles`` per key where groups are many and mostly tiny, so that few need bands.
 
-    Large input is reduced to a count per distinct value, which is ranked by a sort that can spill.
+    Rows are first counted per hash bucket, which shuffles little. No group is larger than its
+    bucket, so only those of overfull buckets take the two-pass selection; the others are sorted.
+    ``partition_by`` may name some of the keys, for a next step to reuse that partitioning.
     ``value`` must not be null.
     """
     if reads_at_most(rows, DIRECT_QUANTILE_BYTES):
         return group_quantiles(rows, keys, value, fractions)
-    counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n"))
-    return _interpolate(_ranked(counts, keys, "value"), keys, fractions).drop("size")
+    partition_by = partition_by or keys
+    bucket = F.pmod(F.xxhash64(*partition_by), _BUCKETS).alias("bucket")
+    rows = rows.select(*keys, bucket, F.col(value).alias("value"), F.lit(1).alias("n"))
+
+    def by_sorting(some: DataFrame) -> DataFrame:
+        ranked = _ranked(some.repartition(*partition_by), keys, "value")
+        return _interpolate(ranked, keys, fractions)
+
+    sizes = rows.groupBy("bucket").count()
+    overfull = materialize(sizes.where(F.col("count") > ROWS_PER_TASK.of(rows)))
+    if overfull.isEmpty():
+        return by_sorting(rows).drop("size")
+    light = by_sorting(lookup_join(rows, overfull, ["bucket"], "left_anti"))
+    heavy = lookup_join(rows, overfull, ["bucket"], "left_semi")
+    return light.unionByName(banded_quantiles(heavy, keys, "value", fractions)).drop("size")
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -30,8 +30,8 @@ DIRECT_QUANTILE_BYTES = Limit("spark.shelfgauge.directQuantileBytes", 256 * _MEG
 # A table is broadcast only if it is within both of these.
 BROADCAST_BYTES = Limit("spark.shelfgauge.broadcastBytes", 32 * _MEGABYTE)
 BROADCAST_ROWS = Limit("spark.shelfgauge.broadcastRows", 1_000_000)
-# A join key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = Limit("spark.shelfgauge.rowsPerTask", 10_000_000)
+# A key with more rows than this is spread over several tasks.
+ROWS_PER_TASK = Limit("spark.shelfgauge.rowsPerTask", 2_000_000)
 # A group is gathered into one row's arrays only up to this many values.
 VALUES_PER_ROW = Limit("spark.shelfgauge.valuesPerRow", 200_000)
 

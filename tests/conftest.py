@@ -15,6 +15,7 @@ from tests.support.settings import configured
 AS_LARGE_INPUT = {
     sizing.TRIVIAL_BYTES.setting: -1,
     sizing.DIRECT_QUANTILE_BYTES.setting: -1,
+    sizing.ROWS_PER_TASK.setting: 3,
     sizing.VALUES_PER_ROW.setting: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
