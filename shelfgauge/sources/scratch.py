@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,15 @@ from shelfgauge.sources.files import Location
 _made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
 
 
-def new_scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty folder that lasts as long as the application, and return its path."""
+def new_scratch_folder(spark: SparkSession, label: str, outlive_block: bool = False) -> str:
+    """Create an empty folder and return its path.
+
+    It lasts as long as the application or, without ``outlive_block``, as the enclosing
+    ``short_lived_scratch`` block.
+    """
     folder = Location(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
-    if (made := _made_in_block.get()) is not None:
+    if not outlive_block and (made := _made_in_block.get()) is not None:
         made.append(folder)
     return folder.path
 
@@ -55,5 +60,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfgauge-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='shelfgauge-')}"
