@@ -78,6 +78,7 @@ class _Turn(NamedTuple):
 
     section: tuple[int | None, int | None]
     use: int
+    number: int | None
     role: str
     text: str
     ids: np.ndarray
@@ -202,6 +203,7 @@ class _TurnMarker:
             yield _Turn(
                 section=(row["conv_id"], row["section"]),
                 use=row["use"],
+                number=row["turn"],
                 role=row["role"],
                 text=opening + body + closing,
                 ids=np.concatenate([before, ids, marker_ids[closing]]),
@@ -227,6 +229,8 @@ def _windows(
             opening = next(turns)
         elif use == _Use.HISTORY:
             history = list(deque(turns, budget.history_turns))
+            if opening and (history[0].number, history[0].text) == (opening.number, opening.text):
+                history[0] = opening
         else:
             # Many turns may share one number, so even a section is taken a part at a time.
             while new := list(islice(turns, budget.section_turns)):
