@@ -30,6 +30,8 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|(?=[ \t\r]*\n))"
 _COMMON_SHARE, _COMMON_COUNT = 0.01, 20
 # A name is learned in every way of citing it. Examples that occur once weigh this much instead.
 _SINGLE_WEIGHT = 4.0
+# Long notices are also learned in excerpts of this length.
+_EXCERPT_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -176,6 +178,10 @@ def _labelled_texts() -> Iterator[tuple[str, str, int, float]]:
                 yield citation.format(name), label, (number if label == UNKNOWN else way) % FOLDS, 1
         for text in (*map(texts.SPDX_TAG.format, family.spdx_ids), *family.notices):
             yield text, label, -1, _SINGLE_WEIGHT
+        for notice in family.notices:
+            words = notice.split()
+            for start in range(0, len(words) - _EXCERPT_WORDS + 1, _EXCERPT_WORDS // 2):
+                yield " ".join(words[start : start + _EXCERPT_WORDS]), label, -1, 1
     for number, text in enumerate(texts.ORDINARY_PROSE):
         yield text, NONE, number % FOLDS, _SINGLE_WEIGHT
 
