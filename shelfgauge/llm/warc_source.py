@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,20 +58,29 @@ _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull)
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | None = None, payloads: bool = True, **options: int
+    spark: SparkSession,
+    path: str,
+    where: Column | None = None,
+    payloads: bool = True,
+    **options: int,
 ) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``headers`` holds the fields without a column of their own, by lower-cased name. The block of
     an HTTP record is split into ``http_headers`` and ``payload``, as transferred; any other block
-    is all payload. Conditions on header columns are tested before a block is decoded, and without
-    ``payloads`` no block is. A missing field is null, a folder without archives has no rows, and
-    a damaged archive is an error. The option ``partition_bytes`` sets how much a task reads.
+    is all payload. The conditions of ``where`` on header columns are pushed down and tested before
+    a block is decoded, and without ``payloads`` no block is.
+
+    A missing field is null, a folder without archives has no rows, and a damaged archive is an
+    error. The option ``partition_bytes`` sets how much a task reads.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(RECORD_SCHEMA if payloads else HEADER_SCHEMA)
     records = reader.options(**options).load(path)
-    return records if where is None else records.where(where)
+    # Spark keeps one set of pushed filters per loaded Python source, so one query's filters would
+    # apply to the next query on the same frame. No filter is pushed through a generator.
+    wanted = records if where is None else records.where(where)
+    return wanted.select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
@@ -250,7 +260,8 @@ def _header_row(fields: dict[str, str], file: str) -> dict[str, Any]:
 def _split_block(block: bytes, content_type: str | None) -> dict[str, Any]:
     is_http = (content_type or "").lower().startswith("application/http")
     if is_http and (end := _END_OF_HTTP_HEADERS.search(block)):
-        return {"http_headers": block[: end.start()].decode("latin-1"), "payload": block[end.end() :]}
+        http_headers = block[: end.start()].decode("latin-1")
+        return {"http_headers": http_headers, "payload": block[end.end() :]}
     return {"payload": block}
 
 
