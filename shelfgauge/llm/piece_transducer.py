@@ -15,6 +15,7 @@ shortest path. All distinct words of a batch are searched together, one byte pos
 
 import math
 import re
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ from shelfgauge.llm.workers import text_slices
 _FALLBACK_PENALTY = 10.0
 _REMEMBERED_ARCS = 1 << 21
 _LATTICE_BYTES = 256 * 1024
+# Words are searched side by side up to this many bytes.
+_SWEPT_DEPTHS = 128
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -61,7 +64,7 @@ class _MergeAcceptor:
         allowed = self._allowed[slots]
         if len(missed := np.flatnonzero(self._pairs[slots] != pairs)):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            apart = [self._stay_apart(*divmod(pair, len(self._histories))) for pair in new.tolist()]
+            apart = [self.stay_apart(*divmod(pair, len(self._histories))) for pair in new.tolist()]
             allowed[missed] = np.array(apart)[places]
             # Several new pairs may want one slot. The answer stored is that of the pair stored.
             self._pairs[slots[missed]] = pairs[missed]
@@ -80,7 +83,7 @@ class _MergeAcceptor:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return history
 
-    def _stay_apart(self, left_label: int, right_label: int) -> bool:
+    def stay_apart(self, left_label: int, right_label: int) -> bool:
         """Whether both pieces form before a merge across them is due. Ties go to the left."""
         lefts, rights = iter(self._histories[left_label]), iter(self._histories[right_label])
         left, right = next(lefts, None), next(rights, None)
@@ -95,6 +98,49 @@ class _MergeAcceptor:
         return True
 
 
+class _Search:
+    """The shortest distance to each state of a lattice, and the label and length of its last arc.
+
+    The acceptor's state needs no place of its own: at most one path that it allows reaches a state.
+    """
+
+    def __init__(
+        self, initial: np.ndarray, weights: np.ndarray, acceptor: _MergeAcceptor | None, none: int
+    ) -> None:
+        self._weights, self._acceptor = weights, acceptor
+        self._distances = np.where(initial, 0.0, np.inf)
+        self.labels = np.full(len(initial), none, np.int32)
+        self.lengths = np.zeros(len(initial), np.int32)
+
+    def relax_together(self, sources: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> None:
+        """Follow arcs that begin equally deep in their words, and so end in different states."""
+        totals = self._distances[sources] + self._weights[labels]
+        lighter = np.flatnonzero(totals < self._distances[sources + lengths])
+        if self._acceptor:
+            lighter = lighter[self._acceptor.allows(self.labels[sources[lighter]], labels[lighter])]
+        targets = sources[lighter] + lengths[lighter]
+        self._distances[targets] = totals[lighter]
+        self.labels[targets], self.lengths[targets] = labels[lighter], lengths[lighter]
+
+    def relax_in_turn(self, sources: list[int], lengths: list[int], labels: list[int]) -> None:
+        """Follow arcs one by one, which is faster where only a few very long words are left."""
+        tables = self._distances, self._weights, self.labels, self.lengths
+        distances, weights, last_labels, last_lengths = map(memoryview, tables)
+        allows = cache(self._acceptor.stay_apart) if self._acceptor else lambda *_: True
+        for source, length, label in zip(sources, lengths, labels, strict=True):
+            target, total = source + length, distances[source] + weights[label]
+            if total < distances[target] and allows(last_labels[source], label):
+                distances[target], last_labels[target], last_lengths[target] = total, label, length
+
+    def states_on_paths(self, finals: np.ndarray) -> np.ndarray:
+        """In order, the states in which the arcs of the shortest paths to ``finals`` end."""
+        on_path, states = np.zeros(len(self.lengths), bool), finals
+        while len(states := states[self.lengths[states] > 0]):
+            on_path[states] = True
+            states = states - self.lengths[states]
+        return np.flatnonzero(on_path)
+
+
 class PieceTransducer:
     """Encodes Arrow arrays of texts as lists of ids, and decodes them."""
 
@@ -158,7 +204,7 @@ class PieceTransducer:
                 for pair in pairwise(text.encode()):
                     joined[pair] = True
         self._transitions = pd.Index(list(transitions), dtype=np.int64)
-        self._outputs = np.array([outputs.get(s, -1) for s in range(len(transitions) + 1)], np.int32)
+        self._outputs = np.int32([outputs.get(state, -1) for state in range(len(transitions) + 1)])
         self._joined = joined.ravel()
 
     def _compile_outputs(self) -> None:
@@ -206,33 +252,23 @@ class PieceTransducer:
         content = np.insert(content, offsets[1:], 0)
         sizes = np.diff(offsets) + 1
         depths = arrays.ranges(0, sizes)
-        begins, lengths, labels = self._lattice(content, np.repeat(sizes - 1, sizes) - depths)
-        arc_depths = depths[begins].astype(np.min_scalar_type(sizes.max(initial=0)))
-        in_order = np.argsort(arc_depths, kind="stable")
-
-        distance = np.where(depths == 0, 0.0, np.inf)
-        last_label = np.full(len(content), self._other, np.int32)
-        last_length = np.zeros(len(content), np.int32)
-        for start, stop in pairwise(arrays.offsets_of(np.bincount(arc_depths)).tolist()):
-            arcs = in_order[start:stop]
-            source, label, length = begins[arcs], labels[arcs], lengths[arcs]
-            target, total = source + length, distance[source] + self._weights[label]
-            lighter = np.flatnonzero(total < distance[target])
-            if self._acceptor:
-                lighter = lighter[self._acceptor.allows(last_label[source[lighter]], label[lighter])]
-            target = target[lighter]
-            distance[target] = total[lighter]
-            last_label[target], last_length[target] = label[lighter], length[lighter]
-
-        on_path = np.zeros(len(content), bool)
+        lattice = self._lattice(content, np.repeat(sizes - 1, sizes) - depths)
+        arc_depths = depths[lattice[0]].astype(np.min_scalar_type(sizes.max(initial=0)))
+        in_order, per_depth = np.argsort(arc_depths, kind="stable"), np.bincount(arc_depths)
+
+        search = _Search(depths == 0, self._weights, self._acceptor, self._other)
+        bounds = arrays.offsets_of(per_depth[:_SWEPT_DEPTHS]).tolist()
+        for start, stop in pairwise(bounds):
+            search.relax_together(*(column[in_order[start:stop]] for column in lattice))
+        for start in range(bounds[-1], len(in_order), _LATTICE_BYTES):
+            arcs = in_order[start : start + _LATTICE_BYTES]
+            search.relax_in_turn(*(column[arcs].tolist() for column in lattice))
+
         word_offsets = arrays.offsets_of(sizes)
-        states = word_offsets[1:] - 1
-        while len(states := states[last_length[states] > 0]):
-            on_path[states] = True
-            states = states - last_length[states]
-        ends = np.flatnonzero(on_path)
-        ids, counts = self._written(content, ends, last_length[ends], last_label[ends])
-        return arrays.list_array(arrays.offsets_of(counts)[np.searchsorted(ends, word_offsets)], ids)
+        ends = search.states_on_paths(word_offsets[1:] - 1)
+        ids, counts = self._written(content, ends, search.lengths[ends], search.labels[ends])
+        id_offsets = arrays.offsets_of(counts)[np.searchsorted(ends, word_offsets)]
+        return arrays.list_array(id_offsets, ids)
 
     def _written(
         self, content: np.ndarray, ends: np.ndarray, lengths: np.ndarray, labels: np.ndarray

@@ -98,7 +98,7 @@ def test_unsupported_models_are_refused(model_file):
 
 def test_every_row_is_encoded_whole(spark, tokenizer, model_file):
     library = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
-    rows = [(None, None), (1, "twice"), (1, "twice"), (2, prose(1, 700_000)), (3, "ab" * 5_000)]
+    rows = [(None, None), (1, "twice"), (1, "twice"), (2, prose(1, 700_000)), (3, "ab" * 200_000)]
     rows += [(4, text) for text in ODD_TEXTS]
     docs = with_extra_columns(documents(spark, rows), "token_ids", "n_tokens", "round_trip", "note")
     encoded = tokenizer.encode(docs, verify=True)
