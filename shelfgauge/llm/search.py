@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.llm import arrays
@@ -74,7 +74,8 @@ def top_k(
 
 def _dealt(rows: DataFrame, axis: str, parts: int, other_axis: str, copies: int) -> DataFrame:
     """Put each row into one part along its own axis, and into every tile of that part."""
-    every_tile: Column = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
+    # The aliases tell the two sides apart when the queries come from the corpus itself.
     return rows.select(
         F.col("vec_id").alias("vec_id"),
         F.col("vector").alias("vector"),
