@@ -4,14 +4,18 @@ Each stage takes the documents that the one before it kept. Its result is writte
 the shared scratch folder and read again, so a lost executor costs at most one stage's tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgauge.llm import decontamination, jaccard, substrings
 from shelfgauge.llm.queries import QUALITY_THRESHOLD, read_table, trained_quality_classifier
-from shelfgauge.llm.staging import store
+from shelfgauge.llm.staging import stored
 from shelfgauge.llm.tokenization import Tokenizer
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -54,7 +58,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return Tokenizer(spark).encode(docs.select(*DOCUMENT_COLUMNS), verify=True)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good_documents),
     ("near_duplicates", keep_one_per_group),
     ("repeated_passages", cut_repeated_passages),
@@ -65,7 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Extra columns are dropped, and no rows give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return _through(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@stored
+def _through(stages: list[tuple[str, Stage]], docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The last stage's result. Once it is written, that of the stage before it is removed."""
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _through(earlier, docs, sf_dir) if earlier else docs, sf_dir)
