@@ -11,7 +11,8 @@ from shelfgauge.llm import chat_template as template
 from shelfgauge.llm.chat import Budget, audit_windows, format_chats
 from tests.llm.support import by_id, frame, prose, with_extra_columns
 
-hostile = st.lists(st.sampled_from([*template.CONTROL_STRINGS, "\\", "\n", "[", "<", "s>", "INST]"]))
+FRAGMENTS = [*template.CONTROL_STRINGS, "\\", "\n", "[", "<", "s>", "INST]"]
+hostile = st.lists(st.sampled_from(FRAGMENTS))
 
 
 def turns_of(spark, rows):
@@ -25,7 +26,8 @@ def in_order(windows):
 def digest_of(turns):
     spoken = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), *(hashlib.sha256(t.encode()).hexdigest() for t in (whole, spoken)), len(spoken)
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, spoken))
+    return len(turns), *digests, len(spoken)
 
 
 def audited(windows):

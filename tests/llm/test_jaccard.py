@@ -50,7 +50,8 @@ def drifting_copies(seed):
             words = list(chance.choice(members))
             for _ in range(chance.randint(0, 2)):
                 at = chance.randrange(len(words))
-                words[at : at + chance.randint(0, 2)] = chance.choices("xyz", k=chance.randint(0, 2))
+                inserted = chance.choices("xyz", k=chance.randint(0, 2))
+                words[at : at + chance.randint(0, 2)] = inserted
             members.append(words)
         texts += [" ".join(words) + " " + numbered("footer", 25) for words in members]
     chance.shuffle(texts)

@@ -56,7 +56,7 @@ def test_odd_rows(spark, scanner):
     scanned = scanner.scan(docs)
     assert "Python" not in physical_plan(scanned)
     found = by_id(scanned)
-    assert {key: [(s.paragraph, s.family) for s in row.statements] for key, row in found.items()} == {
+    assert {key: [stated[:2] for stated in row.statements] for key, row in found.items()} == {
         1: [],
         2: [],
         3: [(0, "MIT")],

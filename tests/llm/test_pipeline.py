@@ -74,5 +74,5 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
 
 def test_held_out_labels_never_reach_the_classifier(spark, folder, tmp_path):
     flipped = write_tables(spark, tmp_path, flip_held_out=True)
-    scores = [values(queries.quality_scores(spark, f), "doc_id", "score") for f in (folder, flipped)]
+    scores = [by_id(queries.quality_scores(spark, tables)) for tables in (folder, flipped)]
     assert scores[0] == scores[1]

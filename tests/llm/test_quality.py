@@ -32,7 +32,8 @@ def classifier(spark):
     docs = documents(spark, [*map(text_of, range(120)), (None, "no id"), (0, text_of(0))])
     labels = [(number, 1 - number % 2) for number in range(120)]
     labels += [(None, 0), (1, None), (2, 1), (999, 0)]
-    return QualityClassifier.fit(with_extra_columns(docs, "quality", "lot"), labels_of(spark, labels))
+    docs = with_extra_columns(docs, "quality", "lot")
+    return QualityClassifier.fit(docs, labels_of(spark, labels))
 
 
 def test_gradients_match_finite_differences():

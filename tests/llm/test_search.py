@@ -31,8 +31,8 @@ def test_any_tiling_gives_the_ranks_of_brute_force(spark, tile_rows, fan_in):
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 1.0]), (1, [-0.0001]), (2, []), (3, [1.0, 1.0, 9.0]), (3, [0.0]), (None, [1.0])]
-    vectors = vectors_of(spark, [*rows, *enumerate(unusable, 4)])
+    rows = [(0, [1.0, 1.0]), (1, [-0.0001]), (2, []), (3, [1.0, 1.0, 9.0]), (3, [0.0])]
+    vectors = vectors_of(spark, [*rows, (None, [1.0]), *enumerate(unusable, 4)])
     found = top_k(vectors.where("vec_id = 0 OR vec_id > 3"), vectors)
     assert values(found, *RESULT) == [(0, 1, 3, 2 * 2**20), (0, 2, 2, 0), (0, 3, 1, -1024)]
 

@@ -21,7 +21,7 @@ def pages_of(spark, urls):
 def test_the_longest_fitting_rule_decides(spark, either_join):
     long_path = "/es/" + "x/" * 100_000
     cases = [
-        ("HTTP://WWW.Example.COM/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("HTTP://WWW.Example.COM/en/?#", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("https://example.com/en", "example.com", "/en", "com/", "allow"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),

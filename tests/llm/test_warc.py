@@ -44,7 +44,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path, either_join):
     forged, long_html = record("response", b"inner").decode(), prose(2, 400_000)
     rows = [
         *[(5, "http://a/", "é"), (2, "http://b/\r\nWARC-Type: revisit", "é"), (None, "", "é")],
-        *[(3, None, None), (4, "http://c/", ""), (6, "http://d/", forged), (6, "http://d/", forged)],
+        *[(3, None, None), (4, "http://c/", "")],
+        *[(6, "http://d/", forged)] * 2,
         *[(7, "http://e/" + "x" * 100_000, long_html), (8, "http://f/", long_html)],
     ]
     pages = with_extra_columns(pages_of(spark, rows), "payload", "content", "copies", "first_id")
