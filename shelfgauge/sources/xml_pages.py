@@ -1,17 +1,22 @@
-"""Decode the XML pages of the listing feed, which carry either listings or the item catalog."""
+"""Decode the XML pages of the listing feed, which carry either listings or the item catalog.
+
+Items and result fields count at any depth. ``from_xml`` only follows fixed paths, so it reads just
+the pages that provably have the feed's usual shape. Every other page goes to a full XML parser.
+"""
 
 from collections.abc import Callable
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfgauge.functions.evaluation import bind, evaluated_once
 from shelfgauge.functions.parsing import parse_integer
 
 # The tags of a listing: product id and name; sale, discount and benefit price; date.
 LISTING_TAGS = ("pi", "pn", "sp", "dp", "bp", "sd")
-# The tags of a catalog entry: row number, item code, item name and edition text.
-CATALOG_TAGS = ("rn", "ic", "in", "ed")
 
 # The feed's result codes. Good pages often come without one.
 SUCCESS_CODES = ("", "00")
@@ -19,47 +24,62 @@ NO_DATA_CODE = "21"
 
 FAILED_STATUSES = ("MALFORMED", "ERROR")
 
-# The feed wraps its fields in a header and a body, and its items in a list. A page that leaves out
-# a wrapper is read all the same, or its listings would pass for an empty page.
-_RESULT = "resultCode: string, resultMsg: string"
-_CONTENT = "totalCount: string, items: struct<item: array<{item}>>, item: array<{item}>"
-_ENVELOPE = f"""struct<
-    header: struct<{_RESULT}>, body: struct<{_CONTENT}>, {_RESULT}, {_CONTENT}, _unreadable: string
->"""
+_PAGE = pa.struct(
+    {
+        "resultCode": pa.string(),
+        "resultMsg": pa.string(),
+        "totalCount": pa.string(),
+        "items": pa.list_(pa.map_(pa.string(), pa.string())),
+    }
+)
+_USUAL_ENVELOPE = """
+    header struct<resultCode: string, resultMsg: string>,
+    body struct<totalCount: string, items: struct<item: array<map<string, string>>>>,
+    _unreadable string
+"""
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unreadable"}
 
-_DECLARATION = r"^(<\?xml [^>]*\?>)?\s*\z"
-# Comments, instructions and the inside of CDATA, where text may look like a tag.
-_NOT_MARKUP = r"(?s)<(?:!--.*?-->|\?.*?\?>|!DOCTYPE[^>]*>|(!)\[CDATA\[.*?\]\]>)"
-_TEXT_AFTER_ROOT = r"""(?sx)
-    ^[^<]*+ <([^\s/>]++) [^>]*+                        # the root's start tag,
-    (?: (?<=/)> | > (?>.*?(?=</?\1[\s/>])) </[^>]*+> )  # its end,
-    \s*+ \S                                            # and something more
+_GAP = r"[\x20\t\r\n]*+"
+_TEXT = r"(?: [^<]++ | <!\[CDATA\[ .*? \]\]> )*+"
+_USUAL_SHAPE = rf"""(?sx)
+    ^ (?: <\?xml\x20 [^>]*+ > )?+ {_GAP} <response> {_GAP}
+    (?: <header> {_GAP}
+        (?: <resultCode> {_TEXT} </resultCode> {_GAP} )?+
+        (?: <resultMsg> {_TEXT} </resultMsg> {_GAP} )?+
+    </header> {_GAP} )?+
+    (?: <body> {_GAP}
+        (?: <totalCount> {_TEXT} </totalCount> {_GAP} )?+
+        (?: <items/> | <items> {_GAP}
+            (?: <item> {_GAP}
+                (?: < (?! item | result | total ) (\w++) (?: /> | > {_TEXT} </\1> ) {_GAP} )*+
+            </item> {_GAP} )*+
+        </items> )?+ {_GAP}
+    </body> {_GAP} )?+
+    </response> {_GAP} \z
 """
 
 
 def decode_listing_pages(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the envelope's fields, the ``items`` and a ``status``.
 
-    Each item is a map from tag to untrimmed text. The status is OK with any item, whatever the
-    result code. Otherwise it is MALFORMED, END (success), NO_DATA or ERROR.
+    Each item is a map from its child tags, as written, to their untrimmed text. The status is OK
+    with any item, whatever the result code. Otherwise it is MALFORMED, END (success), NO_DATA or
+    ERROR.
     """
-    return _decode(pages, LISTING_TAGS, no_data_status="NO_DATA")
+    return _decode(pages, no_data_status="NO_DATA")
 
 
 def decode_catalog_pages(pages: DataFrame) -> DataFrame:
     """As ``decode_listing_pages``, except that a catalog without data is an ERROR."""
-    return _decode(pages, CATALOG_TAGS, no_data_status="ERROR")
+    return _decode(pages, no_data_status="ERROR")
 
 
-def _decode(pages: DataFrame, tags: tuple[str, ...], no_data_status: str) -> DataFrame:
-    body, parsed, page = F.col("body"), F.col("parsed"), F.col("page")
-    code, total = F.col("result_code"), F.nullif(page["total"], F.lit(""))
-    readable = F.coalesce(_read_any_tags(body), _read_known_tags(body, tags))
-    well_formed = parsed.isNotNull() & _ends_with_root(body)
+def _decode(pages: DataFrame, no_data_status: str) -> DataFrame:
+    body, usual, page = F.col("body"), F.col("usual"), F.col("page")
+    code, total = F.col("result_code"), F.nullif(page["totalCount"], F.lit(""))
     fields = {
-        "result_code": F.coalesce(page["code"], F.lit("")),
-        "result_msg": F.coalesce(page["message"], F.lit("")),
+        "result_code": F.coalesce(page["resultCode"], F.lit("")),
+        "result_msg": F.coalesce(page["resultMsg"], F.lit("")),
         "total_count": parse_integer(F.coalesce(total, F.lit("0"))),
         "item_count": F.coalesce(F.array_size(page["items"]), F.lit(0)),
     }
@@ -70,57 +90,52 @@ def _decode(pages: DataFrame, tags: tuple[str, ...], no_data_status: str) -> Dat
         .when(code == NO_DATA_CODE, no_data_status)
         .otherwise("ERROR")
     )
+    unusual = _any_shape_reader()(F.when(usual.isNull(), body.cast("binary")))
     return (
-        pages.withColumn("parsed", evaluated_once(readable))
-        .withColumn("page", evaluated_once(F.when(well_formed, parsed)))
+        pages.withColumn("usual", evaluated_once(_read_usual_shape(body)))
+        .withColumn("page", evaluated_once(F.coalesce(usual, unusual)))
         .withColumns({name: F.when(page.isNotNull(), value) for name, value in fields.items()})
         .withColumns({"status": status, "items": page["items"]})
-        .drop("body", "parsed", "page")
+        .drop("body", "usual", "page")
     )
 
 
-def _ends_with_root(body: Column) -> Column:
-    """Whether nothing follows the root element, which is where ``from_xml`` stops reading.
-
-    The usual page is recognised by two plain searches. Only others need the costly patterns.
-    """
-    opens_plainly = F.substring_index(body, "<response>", 1).rlike(_DECLARATION)
-    up_to_end_tag = F.octet_length(F.substring_index(body, "</response", 1))
-    length = F.octet_length(F.rtrim(body, F.lit(" \t\r\n")))
-    usual = opens_plainly & (up_to_end_tag + len("</response>") == length)
-    return usual | ~F.regexp_replace(body, _NOT_MARKUP, "$1").rlike(_TEXT_AFTER_ROOT)
-
-
-def _read_any_tags(body: Column) -> Column:
-    """Read items as maps, which keep unknown tags and tell upper from lower case."""
-    return _read_envelope(body, "map<string, string>", lambda items: items)
+def _read_usual_shape(body: Column) -> Column:
+    """A page's fields and items; null unless it is well-formed and has the usual shape."""
 
+    def contents(envelope: Column) -> Column:
+        page = F.struct(
+            envelope["header"]["resultCode"].alias("resultCode"),
+            envelope["header"]["resultMsg"].alias("resultMsg"),
+            envelope["body"]["totalCount"].alias("totalCount"),
+            envelope["body"]["items"]["item"].alias("items"),
+        )
+        return F.when(envelope.isNotNull() & envelope["_unreadable"].isNull(), page)
 
-def _read_known_tags(body: Column, tags: tuple[str, ...]) -> Column:
-    """Read items as structs, which unlike maps put up with loose text between an item's tags."""
-
-    def as_map(item: Column) -> Column:
-        texts = F.map_from_arrays(F.lit(list(tags)), F.array(*(item[tag] for tag in tags)))
-        return F.map_filter(texts, lambda _, text: text.isNotNull())
-
-    item_type = "struct<" + ", ".join(f"`{tag}`: string" for tag in tags) + ">"
-    return _read_envelope(body, item_type, lambda items: F.transform(items, as_map))
+    parsed = bind(F.from_xml(body, _USUAL_ENVELOPE, _OPTIONS), contents)
+    return F.when(body.rlike(_USUAL_SHAPE), parsed)
 
 
-def _read_envelope(body: Column, item_type: str, as_maps: Callable[[Column], Column]) -> Column:
-    """A page's code, message, total and items; null if it cannot be read with ``item_type``."""
+def _any_shape_reader() -> Callable[[Column], Column]:
+    """A function from a body to its fields and items, or to null if it is not well-formed.
 
-    def contents(envelope: Column) -> Column:
-        def inside(wrapper: str, tag: str) -> Column:
-            return F.coalesce(envelope[wrapper][tag], envelope[tag])
-
-        items = F.coalesce(inside("body", "items")["item"], inside("body", "item"))
-        fields = F.struct(
-            inside("header", "resultCode").alias("code"),
-            inside("header", "resultMsg").alias("message"),
-            inside("body", "totalCount").alias("total"),
-            as_maps(items).alias("items"),
-        )
-        return F.when(envelope.isNotNull() & envelope["_unreadable"].isNull(), fields)
+    The parser never reads external entities, and refuses entities that expand out of proportion.
+    The functions are local so that they travel by value, and executors need no copy of this code.
+    """
 
-    return bind(F.from_xml(body, _ENVELOPE.format(item=item_type), _OPTIONS), contents)
+    def read(body: bytes) -> dict | None:
+        try:
+            root = ElementTree.fromstring(body.decode())
+        except (ElementTree.ParseError, ValueError):
+            return None
+        for element in root.iter():
+            element.tag = element.tag.rpartition("}")[2]
+        fields = ("resultCode", "resultMsg", "totalCount")
+        page = {tag: next((found.text for found in root.iter(tag)), None) for tag in fields}
+        items = [{child.tag: child.text or "" for child in item} for item in root.iter("item")]
+        return {**page, "items": [list(item.items()) for item in items]}
+
+    def read_unusual_pages(bodies: pa.Array) -> pa.Array:
+        return pa.array([read(body) if body else None for body in bodies.to_pylist()], _PAGE)
+
+    return F.arrow_udf(read_unusual_pages, from_arrow_type(_PAGE))

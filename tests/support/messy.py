@@ -45,6 +45,18 @@ NUMBERS = [
     *["99999999.995", "1e9", "1,000", "-", "", "null", "NaN", "잠정", "1d", None, True],
 ]
 BROKEN_XML = [None, "", " ", "plain", "<html><hr></html>", xml_page()[:-3], xml_page() + "tail"]
+_ITEM = "<item><sp>5</sp><sd>2026-03-01</sd></item>"
+UNUSUAL_XML = [
+    f"<response><body><items>{_ITEM}</items><items>{_ITEM * 2}</items></body></response>",
+    f"<response><body><items><list>{_ITEM}</list></items></body></response>",
+    "<response><error><resultCode>30</resultCode></error></response>",
+    "<reply><a><resultCode>21</resultCode></a><resultCode>30</resultCode></reply>",
+    f'<!DOCTYPE response [<!ENTITY five "5">]><response>{_ITEM.replace("5", "&five;")}</response>',
+    xml_page("<item>x<sp>5</sp></item>", "<item><zz>1</zz><SD>2026-03-01</SD></item>"),
+    xml_page(f"<item><pn>a<b>bold</b>c</pn>{_ITEM}<sd unit='day'>2026-03-01</sd></item>"),
+    xml_page({"resultCode": "in an item", "sd": "2026-03-01"}),
+    _ITEM,
+]
 ODD_JSON = [
     *[None, "", "[]", "null", "[{}]", "{'a': 1}", "{} {}", json_page()[:-1], json_page() + "}"],
     *["{}", '{"statisticsearch": {}}', '{"StatisticSearch": null}', '{"StatisticSearch": {}}'],
@@ -78,6 +90,9 @@ def fill(folder, seed):
         pick.shuffle(rows)
         for part in range(3):
             folder.add(table, *rows[part::3])
+    unusual = ({"page_id": 1000 + n, "body": body} for n, body in enumerate(UNUSUAL_XML * 6))
+    pages = ({**page, "item_code": ITEMS[n // len(UNUSUAL_XML)]} for n, page in enumerate(unusual))
+    folder.add(tables.LISTING_RESPONSES, *pages)
     pairs = [(code, code) for code in ("A", "A", "a", "가")]
     pairs += [("A", "B "), ("C/1", "B "), ("", "gone"), ("x", "A")]
     links = ({"kostat_code": k, "ecos_code": e, "ecos_name": pick.choice(NAMES)} for k, e in pairs)

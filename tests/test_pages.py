@@ -18,6 +18,7 @@ from shelfgauge.sources.tables import (
 from shelfgauge.sources.xml_pages import decode_listing_pages
 from tests.support.builders import catalog_page, index_row, json_page, offer, xml_page
 from tests.support.compare import values
+from tests.support.messy import UNUSUAL_XML
 from tests.support.plain_feeds import json_object, read_xml
 
 
@@ -35,13 +36,14 @@ def decoded(tables, table, decode, bodies):
     return decode(pages).orderBy("page_id").collect()
 
 
-def test_xml_is_malformed_exactly_when_a_strict_parser_says_so(tables):
+def test_damaged_xml_is_read_exactly_as_a_strict_parser_reads_it(tables):
     body = xml_page(offer(100), offer("a&b"), code="00").partition("?>")[2]
     fragments = ["<", "&", "x", " ", "<b/>", "</response>", "<!-- c -->", "<![CDATA[<]]>", "<?p?>"]
     bodies = list(damaged(body, [*fragments, body]))
     pages = decoded(tables, LISTING_RESPONSES, decode_listing_pages, bodies)
     for text, page in zip(bodies, pages, strict=True):
-        assert (page.status == "MALFORMED") == (read_xml(text)["status"] == "MALFORMED"), text
+        found = {**page.asDict(), "items": page["items"] or []}
+        assert read_xml(text).items() <= found.items(), text
 
 
 def test_json_is_malformed_exactly_when_a_strict_parser_says_so(tables):
@@ -102,6 +104,31 @@ def test_loose_text_inside_an_item_does_not_cost_the_page(tables):
     assert page["items"] == [{"sp": "5"}, {}]
 
 
+def test_items_and_result_codes_count_at_any_depth(tables):
+    namespaced = xml_page(offer(1)).replace("<response>", '<response xmlns="urn:feed">')
+    pages = decoded(tables, LISTING_RESPONSES, decode_listing_pages, [*UNUSUAL_XML, namespaced])
+    assert [(page.status, page.item_count) for page in pages] == [
+        *[("OK", 3), ("OK", 1), ("ERROR", 0), ("NO_DATA", 0), ("OK", 1)],
+        *[("OK", 2), ("OK", 2), ("OK", 1), ("OK", 1), ("OK", 1)],
+    ]
+    assert pages[4]["items"] == [{"sp": "5", "sd": "2026-03-01"}]
+    assert pages[5]["items"] == [{"sp": "5"}, {"zz": "1", "SD": "2026-03-01"}]
+
+
+def test_entities_that_expand_out_of_proportion_make_a_page_malformed(tables):
+    levels = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(12))
+    body = f'<!DOCTYPE item [<!ENTITY e0 "x">{levels}]><item><pn>&e12;</pn></item>'
+    assert decoded(tables, LISTING_RESPONSES, decode_listing_pages, [body])[0].status == "MALFORMED"
+
+
+def test_json_numbers_keep_their_digits(spark, tables):
+    row = '{"WGT": 100.00499999999999999, "ITEM_CODE1": 1.10, "ITEM_NAME1": "\\" 1,", "TIME": -0}'
+    tables.add(INDEX_RESPONSES, {"body": f'{{"StatisticSearch": {{"row": [{row}]}}}}'})
+    (found,) = feeds.index_normalized(spark, tables.root).collect()
+    assert (str(found.weight), found.item_code1) == ("100.00", "1.10")
+    assert (found.item_name1, found.time_period) == ('" 1,', "-0")
+
+
 @pytest.mark.parametrize(
     ("end", "chunks"),
     [
