@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.operators import sizing
@@ -11,8 +11,8 @@ from shelfgauge.sources.scratch import materialize
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
 
-# Only the heaviest keys are salted, which bounds their broadcast. Others join unsalted.
-_MAX_SALTED_KEYS = 100_000
+# Keys are weighed in this many hash buckets, which bounds the broadcast of their salts.
+_SALT_BUCKETS = 1_000_000
 
 
 def lookup_join(
@@ -33,26 +33,34 @@ def lookup_join(
     return _salted_join(rows, lookup, on, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure ``rows``, and mark them for broadcast if they are within the limits."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
 def _fits_broadcast(stored: DataFrame) -> bool:
     within_bytes = sizing.reads_at_most(stored, sizing.BROADCAST_BYTES)
     return within_bytes and stored.count() <= sizing.BROADCAST_ROWS.of(stored)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: LookupKind) -> DataFrame:
-    """Deal each heavy key's rows over as many salts as it needs, and repeat its lookup row."""
+    """Deal each heavy bucket's rows over as many salts as it needs, and repeat its lookup rows."""
+    # Equal keys of different types, such as int and bigint, have equal hashes only as text.
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in on)), _SALT_BUCKETS)
     heavy = materialize(
-        rows.groupBy(*on)
+        rows.groupBy(bucket.alias("salt_bucket"))
         .agg(F.ceil(F.count("*") / sizing.ROWS_PER_TASK.of(rows)).alias("salts"))
         .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .limit(_MAX_SALTED_KEYS)
     )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        weighed = side.withColumn("salt_bucket", bucket)
+        weighed = weighed.join(F.broadcast(heavy), "salt_bucket", "left")
+        return weighed.withColumn("salt", salt).drop("salt_bucket", "salts")
+
     salts = F.coalesce("salts", F.lit(1))
     # A retried task has the same partition id, so unlike a random salt this one is repeatable.
-    dealt = rows.join(F.broadcast(heavy), on, "left").withColumn(
-        "salt", F.pmod(F.spark_partition_id(), salts)
-    )
-    repeated = lookup.join(F.broadcast(heavy), on, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop("salts").join(repeated.drop("salts"), [*on, "salt"], how).drop("salt")
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "salt"], how).drop("salt")
