@@ -39,7 +39,7 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per key with the array ``quantiles`` and any other aggregates in ``totals``.
 
-    ``value`` holds whole numbers that are not negative; nulls are passed over. ``weight`` says how
+    ``value`` holds numbers that are not negative; nulls are passed over. ``weight`` says how
     many values a row stands for. Keys must not be null.
     """
     frequency = F.col(weight) if weight else F.lit(1)
@@ -52,21 +52,31 @@ def group_quantiles(
     return rows.groupBy(*keys).agg(*totals).join(selected, list(keys), "left")
 
 
+def band_of(value: str) -> Column:
+    return F.floor(F.sqrt(value))
+
+
 def banded_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Sequence[float],
     weight: str | None = None,
+    band_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The two-pass selection: ``size`` and ``quantiles`` of each key that has a value."""
+    """The two-pass selection: ``size`` and ``quantiles`` of each key that has a value.
+
+    A caller who has made the first pass gives ``band_counts``: the keys, ``band`` and ``n``.
+    """
     values = rows.where(F.col(value).isNotNull()).select(
         *keys,
-        F.floor(F.sqrt(value)).alias("band"),
+        band_of(value).alias("band"),
         F.col(value).alias("value"),
         (F.col(weight) if weight else F.lit(1)).alias("n"),
     )
-    bands = _ranked(values.groupBy(*keys, "band").agg(F.sum("n").alias("n")), keys, "band")
+    if band_counts is None:
+        band_counts = values.groupBy(*keys, "band").agg(F.sum("n").alias("n"))
+    bands = _ranked(band_counts, keys, "band")
     below = F.col("upto") - F.col("n")
     holds_rank = (
         (below <= F.ceil(_rank(q))) & (F.floor(_rank(q)) < F.col("upto")) for q in fractions
@@ -135,7 +145,9 @@ def _interpolate(ranked: DataFrame, keys: Sequence[str], fractions: Sequence[flo
     def quantile(fraction: float) -> Column:
         rank = _rank(fraction)
         lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return lower + (upper - lower) * (rank - F.floor(rank))
+        # Term for term as ``percentile`` does it, so that both plans agree to the last bit.
+        between = (F.ceil(rank) - rank) * lower + (rank - F.floor(rank)) * upper
+        return F.when(lower == upper, lower).otherwise(between)
 
     quantiles = F.array(*map(quantile, fractions)).alias("quantiles")
     return ranked.groupBy(*keys, "size").agg(quantiles)

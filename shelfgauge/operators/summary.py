@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfgauge.functions.rounding import clamp, divide_half_away, shift_point, whole_price
 from shelfgauge.operators.ordering import last_per_key
-from shelfgauge.operators.quantiles import QUARTILES, banded_quantiles
+from shelfgauge.operators.quantiles import QUARTILES, band_of, banded_quantiles
 from shelfgauge.operators.sizing import DIRECT_QUANTILE_BYTES, reads_at_most
+from shelfgauge.sources.scratch import materialize
 
 ITEM_DAY = ("item_code", "price_date")
 
@@ -76,15 +77,24 @@ def _measure_in_bands(rows: DataFrame) -> DataFrame:
     """
     cent = divide_half_away(100 * _reduction(), F.col("sale_price").cast("bigint"))
     cent = clamp(cent, -_OVERFLOWING_CENT, _OVERFLOWING_CENT)
-    # With the name in the key, all buffers have a fixed width and rows are hashed, not sorted.
-    cells = rows.groupBy(*ITEM_DAY, "item_name", cent.alias("cent")).agg(
-        F.count("discount_price").alias("rates"),
-        F.min(_discount_rate()).alias("min_rate"),
-        F.max(_discount_rate()).alias("max_rate"),
-        F.sum(F.col("sale_price").cast("decimal(10,0)")).alias("price_sum"),
-        F.min("sale_price").alias("min_price"),
-        F.max("sale_price").alias("max_price"),
+    # One scan counts both by cent and by price band. With the name in the key, all buffers have a
+    # fixed width, and rows are hashed, not sorted.
+    by_cent, by_band = [*ITEM_DAY, "item_name", "cent"], [*ITEM_DAY, "band"]
+    counted = materialize(
+        rows.withColumns({"cent": cent, "band": band_of("sale_price")})
+        .groupingSets([by_cent, by_band], *by_cent, "band")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("discount_price").alias("rates"),
+            F.min(_discount_rate()).alias("min_rate"),
+            F.max(_discount_rate()).alias("max_rate"),
+            F.sum(F.col("sale_price").cast("decimal(10,0)")).alias("price_sum"),
+            F.min("sale_price").alias("min_price"),
+            F.max("sale_price").alias("max_price"),
+        )
     )
+    cells = counted.where(F.col("band").isNull())
+    bands = counted.where(F.col("band").isNotNull()).select(*by_band, "n")
 
     def rates_through(last_cent: int) -> Column:
         frame = Window.partitionBy(*ITEM_DAY).orderBy("cent")
@@ -106,8 +116,8 @@ def _measure_in_bands(rows: DataFrame) -> DataFrame:
             ((F.max("lower") + F.min("upper")) / 2).alias("discount"),
         )
     )
-    quartiles = banded_quantiles(rows, ITEM_DAY, "sale_price", QUARTILES)
-    # Catalyst drops a left join, and its scan, for readers that need only count and quartiles.
+    quartiles = banded_quantiles(rows, ITEM_DAY, "sale_price", QUARTILES, band_counts=bands)
+    # Catalyst drops a left join for readers that need only count and quartiles.
     return quartiles.join(totals, list(ITEM_DAY), "left")
 
 

@@ -65,8 +65,8 @@ def _trim_in_rows(prices: DataFrame) -> DataFrame:
     span, before = F.col("span"), F.col("before")
     price_sum = F.aggregate(
         F.sequence(span["start"], span["stop"] - 1),
-        F.lit(0.0),
-        lambda total, i: total + F.col("prices")[i].cast("double") * (before[i + 1] - before[i]),
+        F.lit(0).cast("decimal(38,0)"),
+        lambda total, i: total + _exact_product(before[i + 1] - before[i], F.col("prices")[i]),
     )
     return groups.withColumn("span", evaluated_once(final)).select(
         *ITEM_DAY,
@@ -75,11 +75,15 @@ def _trim_in_rows(prices: DataFrame) -> DataFrame:
         (F.element_at(before, -1) - _size(span)).alias("removed"),
         F.col("prices")[span["start"]].alias("min_price"),
         F.col("prices")[span["stop"] - 1].alias("max_price"),
-        (price_sum / _size(span)).alias("mean_price"),
+        (price_sum.cast("double") / _size(span)).alias("mean_price"),
         whole_price(_quantile(span, 0.5)).alias("median_price"),
     )
 
 
+def _exact_product(listings: Column, price: Column) -> Column:
+    return listings.cast("decimal(16,0)") * price
+
+
 def _span(start: Column, stop: Column, rounds: Column, settled: Column) -> Column:
     fields = {"start": start, "stop": stop, "rounds": rounds, "settled": settled}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -138,7 +142,7 @@ def _trim_in_passes(prices: DataFrame) -> DataFrame:
 
 def _measure(prices: DataFrame) -> DataFrame:
     """Each group's measures, and the range ``low`` to ``high`` of the prices that may stay."""
-    price_sum = F.sum(F.col("n").cast("decimal(16,0)") * F.col("sale_price"))
+    price_sum = F.sum(_exact_product(F.col("n"), F.col("sale_price")))
     totals = [
         F.sum("n").alias("kept"),
         F.min("sale_price").alias("min_price"),
