@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIRST_GREGORIAN_YEAR = 1583
+_GREGORIAN_FROM = date(1583, 1, 1)
 _MONTH = r"^(?!0000)\d{4}(0[1-9]|1[0-2])\z"
 
 
@@ -19,11 +19,14 @@ def on_dates(day: Column, dates: Collection[date]) -> Column:
     """Whether ``day`` is one of ``dates``, where possible in a form that lets a scan skip rows.
 
     On their way into a scan, dates pass through Java's old calendar, which rejects or shifts some
-    early ones. A mistyped year such as 0026 is therefore compared as text.
+    early ones. For a mistyped year such as 0026 the scan therefore passes all early dates, and
+    they are then compared as text.
     """
-    if any(one.year < _FIRST_GREGORIAN_YEAR for one in dates):
-        return day.cast("string").isin([one.isoformat() for one in dates])
-    return day.isin(list(dates))
+    modern = [one for one in dates if one >= _GREGORIAN_FROM]
+    if len(modern) == len(dates):
+        return day.isin(modern)
+    as_text = day.cast("string").isin([one.isoformat() for one in dates])
+    return (day.isin(modern) | (day < _GREGORIAN_FROM)) & as_text
 
 
 def month_key(moment: Column) -> Column:

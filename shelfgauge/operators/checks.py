@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgauge.functions.periods import is_month, mid_month
+from shelfgauge.functions.periods import is_month, mid_month, on_dates
 from shelfgauge.functions.rounding import exact_literal, percentage
 from shelfgauge.settings import DEFAULT_THRESHOLDS, INDEX_SOURCE, LISTING_SOURCE, Thresholds
 
@@ -49,12 +49,12 @@ def _pass_if(condition: Column) -> Column:
     return F.when(condition, "PASS").otherwise("WARN")
 
 
-def _day_counts(listings: DataFrame) -> DataFrame:
-    return listings.groupBy("price_date").agg(
+def _day_counts() -> list[Column]:
+    return [
         F.count("*").alias("listings"),
         F.count_distinct("item_code").alias("item_count"),
         F.count_if(F.col("sale_price").isNull()).alias("null_prices"),
-    )
+    ]
 
 
 def _value_measures(thresholds: Thresholds) -> list[Column]:
@@ -67,17 +67,13 @@ def _value_measures(thresholds: Thresholds) -> list[Column]:
     ]
 
 
-def _greatest_row(rows: DataFrame, column: str) -> DataFrame:
-    """Exactly one row: the one with the greatest ``column``, or nulls if there is none."""
-    return rows.agg(F.max_by(F.struct("*"), column).alias("row")).select("row.*")
-
-
 def listing_quality_by_date(
     listings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The completeness and null-price checks for every price date."""
     greatest_date = listings.select(F.max("price_date")).scalar()
-    return _day_counts(listings).select(
+    days = listings.groupBy("price_date").agg(*_day_counts())
+    return days.select(
         "*",
         _coverage_pct(thresholds).cast("decimal(12,1)").alias("coverage_pct"),
         _null_pct().cast("decimal(5,2)").alias("null_pct"),
@@ -135,15 +131,26 @@ def publication_lag(listings: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def greatest(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the greatest value of ``column``, which is all that a freshness check needs."""
+    return rows.agg(F.max(column).alias(column))
+
+
 def latest_day(listings: DataFrame) -> DataFrame:
-    """One row of counts for the greatest price date, which the three listing checks share."""
-    return _greatest_row(_day_counts(listings), "price_date").fillna(0)
+    """One row of counts for the greatest price date, which the three listing checks share.
+
+    The date is looked up first, so that the scan that counts can skip all other dates.
+    """
+    dates = [day for day in greatest(listings, "price_date").first() if day]
+    latest = listings.where(on_dates(F.col("price_date"), dates))
+    return latest.agg(F.max("price_date").alias("price_date"), *_day_counts())
 
 
 def latest_period(versions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row of counts for the greatest period in text order, which both index checks share."""
-    periods = versions.groupBy("time_period").agg(*_value_measures(thresholds))
-    return _greatest_row(periods, "time_period")
+    (period,) = greatest(versions, "time_period").first()
+    latest = versions.where(F.col("time_period") == F.lit(period))
+    return latest.agg(F.max("time_period").alias("time_period"), *_value_measures(thresholds))
 
 
 def _result(

@@ -46,6 +46,10 @@ class Inputs:
             return self._store.read(table)
         return self._folder.read(table)
 
+    def read_newest(self, table: Table) -> DataFrame:
+        """Rows that include a raw table's latest date or period: in a store, its newest month."""
+        return self._store.read_newest(table) if self._store else self._folder.read(table)
+
     def summary(self) -> DataFrame:
         """The daily price summary."""
         if self._store:

@@ -32,29 +32,32 @@ def check_listing_freshness(
     spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """One check alone: whether the newest listings are recent enough."""
-    day = checks.latest_day(Inputs(spark, path).read(RAW_LISTINGS))
+    day = checks.greatest(Inputs(spark, path).read_newest(RAW_LISTINGS), "price_date")
     return checks.check_listing_freshness(day, as_of)
 
 
 def check_index_freshness(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One check alone: whether the newest index period is recent enough."""
-    period = checks.latest_period(Inputs(spark, path).read(RAW_INDEX))
+    period = checks.greatest(Inputs(spark, path).read_newest(RAW_INDEX), "time_period")
     return checks.check_index_freshness(period, as_of)
 
 
 def check_completeness(spark: SparkSession, path: str) -> DataFrame:
     """One check alone: whether enough items were listed on the latest date."""
-    return checks.check_completeness(checks.latest_day(Inputs(spark, path).read(RAW_LISTINGS)))
+    day = checks.latest_day(Inputs(spark, path).read_newest(RAW_LISTINGS))
+    return checks.check_completeness(day)
 
 
 def check_null_ratio(spark: SparkSession, path: str) -> DataFrame:
     """One check alone: whether few enough of the latest listings lack a price."""
-    return checks.check_null_ratio(checks.latest_day(Inputs(spark, path).read(RAW_LISTINGS)))
+    day = checks.latest_day(Inputs(spark, path).read_newest(RAW_LISTINGS))
+    return checks.check_null_ratio(day)
 
 
 def check_index_range(spark: SparkSession, path: str) -> DataFrame:
     """One check alone: whether the latest period's index values are plausible."""
-    return checks.check_index_range(checks.latest_period(Inputs(spark, path).read(RAW_INDEX)))
+    period = checks.latest_period(Inputs(spark, path).read_newest(RAW_INDEX))
+    return checks.check_index_range(period)
 
 
 def check_price_anomalies(spark: SparkSession, path: str) -> DataFrame:
