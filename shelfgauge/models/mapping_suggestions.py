@@ -1,4 +1,4 @@
-"""Propose index items for the listing items that the mapping does not link by equal code.
+"""Propose index items for the listing items whose code the index does not have.
 
 Names find the candidates, and price movements support or weaken them. Codes play no part, so the
 proposals still hold when the two sources number their items differently.
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shelfgauge.functions.aggregates import correlation
 from shelfgauge.models.movements import log_change, plausible
 from shelfgauge.operators.comparison import PAIR, calendar_months, per_index_pair
+from shelfgauge.operators.index_values import monthly_cpi_index
 from shelfgauge.operators.inflation import months_away
-from shelfgauge.operators.joins import lookup_join
+from shelfgauge.operators.joins import broadcast_if_small, lookup_join
 from shelfgauge.operators.products import matched_links
+from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.settings import CPI_SERIES
 from shelfgauge.sources.scratch import materialize
 
@@ -34,23 +36,25 @@ def mapping_suggestions(
     mapping: DataFrame,
     tree: DataFrame,
     listings: DataFrame,
-    index: DataFrame,
+    versions: DataFrame,
     per_item: int = 3,
     series: str = CPI_SERIES,
 ) -> DataFrame:
-    """The best ``per_item`` new links for each of ``items`` that has no link to its own code.
+    """The best ``per_item`` new links for each of ``items`` whose code the series lacks.
 
     A proposal is MEDIUM if the names all but agree, or are alike while the prices move together.
     Others are LOW. Index items without any value are never proposed.
     """
-    linked = mapping.where("kostat_code = ecos_code").selectExpr("kostat_code AS item_code")
+    versions = versions.where(F.col("stat_code") == series)
+    index = for_reuse(monthly_cpi_index(versions))
+    matched = versions.select(F.col("item_code1").alias("item_code")).distinct()
     index_items = (
         tree.where(F.col("stat_code") == series)
         .groupBy(F.col("item_code").alias("ecos_code"))
         .agg(F.max("item_name").alias("ecos_name"), F.min("parent_code").alias("parent_code"))
     )
     candidates = materialize(
-        _name_matches(items.join(linked, "item_code", "left_anti"), index_items)
+        _name_matches(items.join(matched, "item_code", "left_anti"), index_items)
         .join(index.select(F.col("item_code").alias("ecos_code")), "ecos_code", "left_semi")
         .join(mapping, list(PAIR), "left_anti")
     )
@@ -64,6 +68,7 @@ def mapping_suggestions(
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= per_item)
         .join(index_items, "ecos_code", "left")
+        .join(items.toDF("kostat_code", "kostat_name"), "kostat_code")
         .select(
             *PAIR,
             "rank_no",
@@ -115,12 +120,10 @@ def _letter_pairs(name: str) -> Column:
 def _name_matches(items: DataFrame, index_items: DataFrame) -> DataFrame:
     """Index items with a similar name, and their parents as the wider class.
 
-    Only names that share a letter pair ever meet. ``items`` come from one catalog page, which
-    bounds the broadcast.
+    Only names that share a letter pair ever meet.
     """
     wanted = items.select(
         F.col("item_code").alias("kostat_code"),
-        F.col("item_name").alias("kostat_name"),
         F.array_size(_letter_pairs("item_name")).alias("own_pairs"),
         F.explode(_letter_pairs("item_name")).alias("letters"),
     )
@@ -138,12 +141,12 @@ def _name_matches(items: DataFrame, index_items: DataFrame) -> DataFrame:
 
     both = F.array(proposal("ecos_code", "NAME", 1), proposal("parent_code", "CLASS", _CLASS_SHARE))
     return (
-        offered.join(F.broadcast(wanted), "letters")
-        .groupBy(*PAIR, "kostat_name", "parent_code")
+        offered.join(broadcast_if_small(wanted), "letters")
+        .groupBy(*PAIR, "parent_code")
         .agg(dice.alias("dice"))
         .where(F.col("dice") >= MIN_SIMILARITY)
-        .select("kostat_code", "kostat_name", F.inline(both))
-        .groupBy(*PAIR, "kostat_name")
+        .select("kostat_code", F.inline(both))
+        .groupBy(*PAIR)
         .agg(F.max(F.struct("name_similarity", "basis")).alias("best"))
-        .select(*PAIR, "kostat_name", "best.*")
+        .select(*PAIR, "best.*")
     )

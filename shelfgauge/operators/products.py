@@ -82,7 +82,8 @@ def anomaly_causes(anomalies: DataFrame, listings: DataFrame, dates: Sequence[da
 
     ``dates`` are the two compared dates, newest first. ``matched_change_pct`` is the geometric mean
     change of the products listed on both. The cause is REPRICING if that explains at least half of
-    the median's move on a log scale, and ASSORTMENT otherwise.
+    the median's move on a log scale, and ASSORTMENT otherwise. It is UNKNOWN if on either date no
+    listing has a product id.
     """
     is_current = on_dates(F.col("price_date"), dates[:1])
     compared = _identified(listings).where(on_dates(F.col("price_date"), dates))
@@ -104,12 +105,14 @@ def anomaly_causes(anomalies: DataFrame, listings: DataFrame, dates: Sequence[da
         )
     )
     explained = F.col("log_change") / F.log(F.col("current_median") / F.col("previous_median"))
+    traceable = F.col("matched") + F.least("arrived", "departed") > 0
+    cause = F.when(explained >= 0.5, "REPRICING").when(traceable, "ASSORTMENT").otherwise("UNKNOWN")
     return anomalies.join(same_products, "item_code", "left").select(
         *ITEM_DAY,
         "pct_change",
         *(F.zeroifnull(count).alias(count) for count in ("matched", "arrived", "departed")),
         (100 * F.expm1("log_change")).alias("matched_change_pct"),
-        F.when(explained >= 0.5, "REPRICING").otherwise("ASSORTMENT").alias("cause"),
+        cause.alias("cause"),
     )
 
 

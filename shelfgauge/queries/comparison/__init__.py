@@ -76,11 +76,11 @@ def mapping_coverage(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mapping_suggestions(spark: SparkSession, path: str, per_item: int = 3) -> DataFrame:
-    """Index items for a curator to consider, for active items without an equal-code link."""
+    """Index items for a curator to consider, for active items whose code the index lacks."""
     inputs = Inputs(spark, path)
-    links, tree, listings = map(inputs.read, (ITEM_MAPPING, INDEX_TREE, RAW_LISTINGS))
+    tables = map(inputs.read, (ITEM_MAPPING, INDEX_TREE, RAW_LISTINGS, RAW_INDEX))
     items = catalog.active_items(inputs.read(CATALOG_RESPONSES))
-    return suggestions.mapping_suggestions(items, links, tree, listings, inputs.index(), per_item)
+    return suggestions.mapping_suggestions(items, *tables, per_item)
 
 
 def build_item_mapping(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,8 @@ SELECT item_code, price_date, pct_change,
        100 * (geomean(new_price / old_price) - 1) AS matched_change_pct,
        CASE WHEN avg(ln(new_price / old_price)) / ln(current_median / previous_median) >= 0.5
             THEN 'REPRICING'
-            ELSE 'ASSORTMENT'
+            WHEN count(old_price) > 0 AND count(new_price) > 0 THEN 'ASSORTMENT'
+            ELSE 'UNKNOWN'
        END AS cause
 FROM {{ price_anomalies }}
 LEFT JOIN products USING (item_code)
