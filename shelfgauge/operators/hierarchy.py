@@ -1,10 +1,12 @@
 """The item trees of the index series: where each item sits, and what its leaves add up to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgauge.functions.periods import is_month, month_number
 from shelfgauge.operators.index_values import SERIES_ITEM_PERIOD, series_values
 from shelfgauge.operators.joins import lookup_join
+from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.sources.scratch import materialize
 
 NODE = ["stat_code", "item_code"]
@@ -47,9 +49,15 @@ def _climb(nodes: DataFrame) -> DataFrame:
     progress = F.struct("next_code", "state", "ancestors").alias("above")
     targets = nodes.select("stat_code", F.col("item_code").alias("next_code"), progress)
     above = F.col("above")
+    passed = F.concat(above["ancestors"], F.array("next_code"), "ancestors")
+    state = (
+        F.when(above.isNull(), "ORPHAN")
+        .when(above["state"].isNotNull(), above["state"])
+        .when(F.array_contains(passed, above["next_code"]), "LOOP")
+    )
     advanced = {
-        "ancestors": F.concat(above["ancestors"], F.array("next_code"), "ancestors"),
-        "state": F.when(above.isNull(), "ORPHAN").otherwise(above["state"]),
+        "ancestors": F.when(state.isNull() | (state == "ROOTED"), passed),
+        "state": state,
         "next_code": above["next_code"],
     }
     is_climbing = F.col("state").isNull()
@@ -90,6 +98,43 @@ def index_rollup(tree: DataFrame, versions: DataFrame) -> DataFrame:
     return rebuilt.join(published, list(SERIES_ITEM_PERIOD), "left")
 
 
+def inflation_contributions(tree: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each rooted node's change over twelve months, and the points it adds to its root's rate.
+
+    Only positive values of calendar months count, and gaps are never bridged. The contribution is
+    null without positive weights, or without a value of the root a year earlier.
+    """
+    positive = F.when(F.col("weight") > 0, F.col("weight").cast("double")).alias("weight")
+    root = F.coalesce(F.get("ancestors", 0), "item_code").alias("root_code")
+    nodes = _resolve(tree).where("state = 'ROOTED'").select(*NODE, root, positive)
+    period, value, year_ago = F.col("time_period"), F.col("data_value"), F.col("year_ago_value")
+    months = for_reuse(
+        series_values(versions.where(is_month(period)))
+        .where(value > 0)
+        .withColumn("month", month_number(period))
+        .join(nodes, NODE)
+    )
+    bases = months.where("item_code = root_code").select(
+        "stat_code",
+        "root_code",
+        (F.col("month") + 12).alias("month"),
+        (F.col("weight") * value).alias("base"),
+    )
+    a_year_earlier = Window.partitionBy(*NODE).orderBy("month").rangeBetween(-12, -12)
+    changes = months.withColumn("year_ago_value", F.max(value).over(a_year_earlier))
+    changes = changes.where(year_ago.isNotNull())
+    rise = 100 * (value - year_ago).cast("double")
+    return lookup_join(changes, bases, ["stat_code", "root_code", "month"], "left").select(
+        *NODE,
+        period.alias("year_month"),
+        "root_code",
+        value.alias("index_value"),
+        year_ago,
+        (rise / year_ago).alias("inflation_pct"),
+        (F.col("weight") * rise / F.col("base")).alias("contribution_points"),
+    )
+
+
 def parent_codes(tree: DataFrame) -> DataFrame:
     """The smallest parent of each item code in any series, as the index mart knows no series."""
     return tree.groupBy("item_code").agg(F.min("parent_code").alias("parent_code"))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.ordering import in_blocks
+from shelfgauge.operators.sizing import for_reuse
 
 # Older to newer. Imported versions have no page, so on a tie a loaded one is the newer.
 VERSION_ORDER = ("collected_at", "api_call_id", "page_id", "pos", "index_id")
@@ -49,11 +51,14 @@ def series_values(versions: DataFrame) -> DataFrame:
 def index_revisions(versions: DataFrame) -> DataFrame:
     """The published values that changed between collections: how often, how much and when last.
 
-    Changes are counted within blocks of versions and then across the block borders, so that a
-    value with very many versions is still spread over tasks.
+    Only values that ever differed are put in order. Their changes are counted within blocks of
+    versions and then across the block borders, so that very many versions still spread over tasks.
     """
     keys, order = SERIES_ITEM_PERIOD, F.struct(*VERSION_ORDER)
     rows = valued(versions).select(*keys, *VERSION_ORDER, "data_value")
+    varies = (F.min("data_value") < F.max("data_value")).alias("varies")
+    revised_keys = rows.groupBy(*keys).agg(varies).where("varies").select(*keys)
+    rows = for_reuse(lookup_join(rows, revised_keys, keys, "left_semi"))
     in_block = Window.partitionBy(*keys, "block").orderBy(*VERSION_ORDER)
     revised = F.col("data_value") != F.lag("data_value").over(in_block)
     blocks = (

@@ -29,6 +29,12 @@ def index_rollup(spark: SparkSession, path: str) -> DataFrame:
     return hierarchy.index_rollup(inputs.read(INDEX_TREE), inputs.read(RAW_INDEX))
 
 
+def inflation_contributions(spark: SparkSession, path: str) -> DataFrame:
+    """Each item's and group's change over a year, and the points it adds to the headline rate."""
+    inputs = Inputs(spark, path)
+    return hierarchy.inflation_contributions(inputs.read(INDEX_TREE), inputs.read(RAW_INDEX))
+
+
 def approx_index_range(spark: SparkSession, path: str) -> DataFrame:
     """The range in which each series' values usually lie."""
     return sketches.approx_index_range(Inputs(spark, path).read(RAW_INDEX))

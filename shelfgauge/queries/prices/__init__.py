@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.models import item_classifier
-from shelfgauge.operators import anomalies, outliers, products, sketches, summary, trimming
+from shelfgauge.operators import anomalies, outliers, packs, products, sketches, summary, trimming
 from shelfgauge.queries.inputs import Inputs
 from shelfgauge.settings import DEFAULT_THRESHOLDS
 from shelfgauge.sources.tables import RAW_LISTINGS
@@ -82,6 +82,11 @@ def matched_product_index(spark: SparkSession, path: str) -> DataFrame:
     return products.matched_product_index(Inputs(spark, path).read(RAW_LISTINGS))
 
 
+def unit_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Each item's prices per 100 g or 100 ml, so that small and bulk packs compare."""
+    return packs.unit_prices(Inputs(spark, path).read(RAW_LISTINGS))
+
+
 def approx_price_quartiles(spark: SparkSession, path: str) -> DataFrame:
     """Approximate price quartiles per item, by month and overall."""
     return sketches.approx_price_quartiles(Inputs(spark, path).read(RAW_LISTINGS))

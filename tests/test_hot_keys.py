@@ -7,10 +7,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfgauge.operators import sizing
+from shelfgauge.operators import sizing, trimming
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.ordering import in_blocks, with_running_total
 from shelfgauge.operators.quantiles import group_quantiles, small_group_quantiles
+from shelfgauge.queries import operations, prices
 from shelfgauge.sources.tables import RAW_LISTINGS
 from tests.support.builders import listings
 from tests.support.compare import as_dicts, assert_rows
@@ -45,6 +46,23 @@ def test_selected_quantiles_are_exact(spark, large_input_plans, quantiles_of, gr
         assert found[key] == pytest.approx(np.quantile(numbers, FRACTIONS), rel=1e-12)
 
 
+@pytest.mark.parametrize("query", [operations.run_reliability, prices.unit_prices])
+def test_both_plans_give_equal_rows_to_the_last_bit(request, spark, data_dir, query):
+    direct = query(spark, str(data_dir / "sf0.1")).collect()
+    request.getfixturevalue("large_input_plans")
+    assert set(query(spark, str(data_dir / "sf0.1")).collect()) == set(direct)
+
+
+def test_both_ways_of_trimming_give_equal_means_to_the_last_bit(spark):
+    counts = spark.range(50).selectExpr(
+        "'A' AS item_code",
+        "DATE '2026-03-01' AS price_date",
+        "int(2000000011 + id * 7919) AS sale_price",
+        "1000000007 + id AS n",
+    )
+    assert trimming._trim_in_rows(counts).collect() == trimming._trim_in_passes(counts).collect()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_rows", [1000, 3], ids=["broadcast", "salted"])
 def test_a_lookup_join_equals_a_plain_join(spark, large_input_plans, skewed, how, broadcast_rows):
