@@ -1,7 +1,7 @@
 """What each kind of refresh does to marts that were last built on an earlier day.
 
-Every query rebuilds the marts from the raw rows collected before ``built_on``, and then refreshes
-them from all raw rows.
+A refresh query rebuilds the marts from the raw rows collected before ``built_on``, and then
+refreshes them from all raw rows.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import timestamp_literal
-from shelfgauge.plans import marts
+from shelfgauge.plans import marts, retraction
 from shelfgauge.queries.inputs import DEFAULT_AS_OF, midnight, scratch_store
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.literals import literal_rows
@@ -21,6 +21,7 @@ from shelfgauge.sources.tables import (
     MONTHLY_INDEX,
     RAW_INDEX,
     RAW_LISTINGS,
+    RUN_LOG,
     Table,
 )
 
@@ -119,6 +120,13 @@ def refresh_marts(
     return literal_rows(spark, _PASS_COLUMNS, counts)
 
 
+def retract_failed_runs(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The mart keys that lose rows when failed runs are taken back, with old and new values."""
+    store = scratch_store(Folder(spark, path), RAW_LISTINGS, RAW_INDEX, RUN_LOG)
+    marts.refresh_marts(store, midnight(as_of))
+    return retraction.retract_failed_runs(store, midnight(as_of))
+
+
 def _read_marked(store: Store, mart: Table, computed_on: date, flag: str) -> DataFrame:
     written_then = F.col("computed_at") == timestamp_literal(computed_on)
     return store.read(mart).withColumn(flag, written_then).drop("computed_at")
