@@ -59,6 +59,7 @@ def build_parser() -> ArgumentParser:
     _add_date_range(sub, required=False)
     sub.add_argument("--items", nargs="+", default=(), metavar="CODE", help="load these items only")
 
+    command(commands.retry_held, landing=True)
     _add_date_range(command(commands.backfill, landing=True), required=True)
     _add_date_range(command(commands.plan_collection, landing=True), required=True)
 
@@ -74,12 +75,16 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.repair)
     sub.add_argument("--since", type=datetime.fromisoformat, required=True, help="collection time")
 
+    command(commands.retract_failed)
+    command(commands.report_failures, landing=True)
     _add_check_options(command(commands.validate))
     command(commands.check_drift, landing=True)
+    command(commands.check_catalogs, landing=True)
 
     sub = command(commands.run_all, landing=True)
     sub.add_argument("--skip-listings", action="store_true", help="leave out the listing load")
     sub.add_argument("--skip-index", action="store_true", help="leave out the index load")
+    sub.add_argument("--afresh", action="store_true", help="do not carry on with a stopped run")
     _add_check_options(sub)
 
     command(commands.build_mapping, landing=True)

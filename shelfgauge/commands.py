@@ -7,17 +7,19 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-from shelfgauge.operators.catalog import active_items
-from shelfgauge.operators.listing_requests import collection_plan
+from shelfgauge.operators.catalog import Catalog, active_items
+from shelfgauge.operators.listing_requests import collection_plan, load_progress
 from shelfgauge.operators.runs import recent_runs
 from shelfgauge.plans import (
     drift_check,
+    failure_report,
     full_run,
     index_load,
     item_mapping,
     listing_load,
     marts,
     retention,
+    retraction,
     run_log,
     setup,
     validation,
@@ -53,10 +55,19 @@ def load_listings(store: Store, args: Namespace) -> DataFrame:
         raise UsageError("give either --date or --start and --end")
     start, end = args.date or args.start, args.date or args.end
     scope = listing_load.ListingScope(start, end, tuple(args.items))
-    added = listing_load.load_listings(store, *_listing_feed(store, args), scope)
+    added = listing_load.load_listings(store, *_listing_feed(store, args), scope, args.now)
     return added.groupBy("price_date").count().orderBy("price_date")
 
 
+def retry_held(store: Store, args: Namespace) -> DataFrame:
+    """Load the held listing pages that the current catalog admits."""
+    before = store.read(tables.LISTING_PAGE_LOG)
+    catalog = Catalog.of(_landed(store, args, tables.CATALOG_RESPONSES))
+    pages.admit_held_pages(store, _landing(store, args), catalog, args.now)
+    runs = load_progress(before, *map(store.read, (tables.LISTING_PAGE_LOG, tables.RUN_LOG)))
+    return runs.where("pages_loaded > 0 OR pages_held > 0")
+
+
 def backfill(store: Store, args: Namespace) -> DataFrame:
     """Load the listings of a past date range and summarise it afresh."""
     feed = _listing_feed(store, args)
@@ -89,6 +100,18 @@ def repair(store: Store, args: Namespace) -> DataFrame:
     return marts.repair_late_keys(store, args.since, args.now)
 
 
+def retract_failed(store: Store, args: Namespace) -> DataFrame:
+    """Remove the raw rows of failed runs, and repair both marts."""
+    return retraction.retract_failed_runs(store, args.now)
+
+
+def report_failures(store: Store, args: Namespace) -> DataFrame:
+    """Explain the failed requests of both sources, and log the reasons with their runs."""
+    listing_pages = _landed(store, args, tables.LISTING_RESPONSES)
+    index_pages = _landed(store, args, tables.INDEX_RESPONSES)
+    return failure_report.report_failures(store, listing_pages, index_pages, args.now)
+
+
 def validate(store: Store, args: Namespace) -> DataFrame:
     """Run the quality checks, log their results and raise an alert."""
     return validation.validate(store, args.now, args.as_of, _thresholds(args))
@@ -101,6 +124,12 @@ def check_drift(store: Store, args: Namespace) -> DataFrame:
     return drift_check.check_schema_drift(store, catalog_pages, index_pages, args.now)
 
 
+def check_catalogs(store: Store, args: Namespace) -> DataFrame:
+    """Compare each newly landed catalog with the one before it, and alert on every change."""
+    catalog_pages = _landed(store, args, tables.CATALOG_RESPONSES)
+    return drift_check.check_catalogs(store, catalog_pages, args.now)
+
+
 def run_all(store: Store, args: Namespace) -> DataFrame:
     """Check for drift, load both feeds, validate and aggregate."""
     return full_run.run_all(
@@ -111,6 +140,7 @@ def run_all(store: Store, args: Namespace) -> DataFrame:
         thresholds=_thresholds(args),
         skip_listings=args.skip_listings,
         skip_index=args.skip_index,
+        afresh=args.afresh,
     )
 
 

@@ -1,8 +1,11 @@
 """The listing feed's item catalog. Each landed page is a copy of the whole catalog."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgauge.operators.joins import broadcast_if_small
 from shelfgauge.operators.ordering import last_per_key, with_running_total
 from shelfgauge.settings import ACTIVE_MARKER
 from shelfgauge.sources.xml_pages import decode_catalog_pages
@@ -35,16 +38,33 @@ def catalog_entries(decoded_pages: DataFrame) -> DataFrame:
 
 def catalog_snapshot(catalog_pages: DataFrame) -> DataFrame:
     """The current catalog, with the items that are ``active`` for collection marked."""
-    page = newest_catalog_page(decode_catalog_pages(catalog_pages))
+    return _snapshot(newest_catalog_page(decode_catalog_pages(catalog_pages)))
+
+
+def _snapshot(page: DataFrame) -> DataFrame:
     entries = catalog_entries(page).drop("page_id")
     return entries.withColumn("active", F.col("edition").contains(ACTIVE_MARKER))
 
 
 def active_items(catalog_pages: DataFrame) -> DataFrame:
-    """Code and name of the items being collected. One page holds them, which bounds their size."""
+    """Code and name of the items being collected."""
     return catalog_snapshot(catalog_pages).where("active").select("item_code", "item_name")
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """The ``active_items``, stored and measured for joins, and whether any page was usable."""
+
+    items: DataFrame
+    usable: bool
+
+    @classmethod
+    def of(cls, catalog_pages: DataFrame) -> "Catalog":
+        items = broadcast_if_small(active_items(catalog_pages))
+        pages = _usable(decode_catalog_pages(catalog_pages))
+        return cls(items, usable=not (items.isEmpty() and pages.isEmpty()))
+
+
 def catalog_history(catalog_pages: DataFrame) -> DataFrame:
     """One row per item and stretch of consecutive catalog copies with the same name and edition."""
     pages = _usable(decode_catalog_pages(catalog_pages))

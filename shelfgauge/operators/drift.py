@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfgauge.functions.aggregates import joined_in_order
 from shelfgauge.functions.parsing import parse_json_object
 from shelfgauge.operators.catalog import LANDING_ORDER, catalog_entries, newest_catalog_page
-from shelfgauge.operators.ordering import last_per_key
+from shelfgauge.operators.ordering import last_per_key, with_running_total
 from shelfgauge.settings import INDEX_SOURCE, LISTING_SOURCE
 from shelfgauge.sources.json_pages import ROW_FIELDS, decode_index_pages
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.xml_pages import decode_catalog_pages
 
 CATALOG_CHECK = "item_catalog"
@@ -32,7 +33,14 @@ def catalog_drift(catalog_pages: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def _catalog_changes(page: DataFrame, baselines: DataFrame) -> DataFrame:
-    baseline = (
+    baseline = _catalog_baseline(baselines)
+    changes = _differences(_baseline_names(baseline), catalog_entries(page), ["item_code"])
+    return changes.where(page.exists() & baseline.exists())
+
+
+def _catalog_baseline(baselines: DataFrame) -> DataFrame:
+    """The ``entries`` of the catalog baseline in force; no row if it is missing or unreadable."""
+    return (
         baselines.where(F.col("source") == LISTING_SOURCE)
         .where(F.col("check_type") == CATALOG_CHECK)
         .orderBy(*map(F.desc, BASELINE_ORDER))
@@ -40,25 +48,106 @@ def _catalog_changes(page: DataFrame, baselines: DataFrame) -> DataFrame:
         .select(parse_json_object(F.col("baseline_value")).alias("entries"))
         .where(F.col("entries").isNotNull())
     )
-    old = (
+
+
+def _baseline_names(baseline: DataFrame) -> DataFrame:
+    return (
         baseline.select(F.posexplode("entries").alias("pos", "item_code", "entry"))
         .groupBy("item_code")
-        .agg(F.from_json(F.max_by("entry", "pos"), "name string")["name"].alias("old_name"))
-        .withColumn("was_listed", F.lit(True))
+        .agg(F.from_json(F.max_by("entry", "pos"), "name string")["name"].alias("item_name"))
     )
-    new = catalog_entries(page).select("item_code", F.col("item_name").alias("new_name"))
+
+
+def _differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The keys whose ``item_name`` differs: ``change``, ``old_name`` and ``new_name``."""
+    old = old.select(*key, F.col("item_name").alias("old_name"), F.lit(True).alias("was_listed"))
     change = (
         F.when(F.col("was_listed").isNull(), "ADDED")
         .when(F.col("new_name").isNull(), "REMOVED")
         .when(~F.col("new_name").eqNullSafe(F.col("old_name")), "RENAMED")
     )
     return (
-        old.join(new, "item_code", "full")
-        .select("item_code", change.alias("change"), "old_name", "new_name")
-        .where(F.col("change").isNotNull() & page.exists() & baseline.exists())
+        old.join(new.select(*key, F.col("item_name").alias("new_name")), key, "full")
+        .select(*key, change.alias("change"), "old_name", "new_name")
+        .where(F.col("change").isNotNull())
+    )
+
+
+def _change_in_words() -> Column:
+    """Such as ``renamed A01: 'tea' -> 'green tea'``; null for a row without a change."""
+    names = (F.concat(F.lit("'"), name, F.lit("'")) for name in ("old_name", "new_name"))
+    subject = F.concat(F.lower("change"), F.lit(" "), "item_code", F.lit(": "))
+    return F.concat(subject, F.concat_ws(" -> ", *names))
+
+
+def _as_baseline_entry() -> Column:
+    description = F.struct(F.col("item_name").alias("name"), F.col("edition").alias("ed"))
+    return F.struct("item_code", description)
+
+
+def _as_baseline(entry: Column) -> Column:
+    """One page's entries as the JSON object that the baseline history keeps."""
+    return F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry))))
+
+
+def check_catalog_pages(
+    catalog_pages: DataFrame, baselines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each usable page with the one before it, and the first with the baseline.
+
+    Returns the findings and the usable pages. A page's findings are its rows of ``catalog_drift``
+    or, with an empty ``item_code``, one row that says ERROR, BASELINE (nothing to compare with) or
+    UNCHANGED. Usable pages have their ``copy_no``, ``baseline_value`` and ``drift_details``.
+    """
+    decoded = materialize(decode_catalog_pages(catalog_pages.dropDuplicates(["page_id"])))
+    usable = decoded.where(F.col("status") == "OK")
+    copies = usable.select(*LANDING_ORDER)
+    copies = with_running_total(copies, [], LANDING_ORDER, F.lit(1), "copy_no").drop("collected_at")
+    entries = materialize(catalog_entries(usable).join(copies, "page_id"))
+    baseline = materialize(_catalog_baseline(baselines))
+
+    before_next = entries.select((F.col("copy_no") + 1).alias("copy_no"), "item_code", "item_name")
+    before = before_next.unionByName(_baseline_names(baseline).withColumn("copy_no", F.lit(1)))
+    comparable = F.col("copy_no") > (1 if baseline.isEmpty() else 0)
+    changes = _differences(before, entries, ["copy_no", "item_code"]).where(comparable)
+    changes = materialize(changes.withColumn("message", _change_in_words()))
+    copies = materialize(_described(copies, entries, changes))
+    findings = (
+        decoded.drop("items")
+        .join(copies.drop("baseline_value"), "page_id", "left")
+        .join(changes, "copy_no", "left")
+        .withColumns({n: F.coalesce(n, value) for n, value in _without_change(comparable).items()})
+    )
+    return findings, copies
+
+
+def _described(copies: DataFrame, entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each catalog copy's ``total_items``, ``baseline_value`` and ``drift_details``."""
+    contents = entries.groupBy("copy_no").agg(
+        F.count("*").alias("total_items"),
+        _as_baseline(_as_baseline_entry()).alias("baseline_value"),
+    )
+    details = joined_in_order(F.col("message"), F.struct("change", "item_code"), "; ")
+    return (
+        copies.join(contents, "copy_no", "left")
+        .join(changes.groupBy("copy_no").agg(details.alias("drift_details")), "copy_no", "left")
+        .fillna({"total_items": 0, "baseline_value": "{}"})
     )
 
 
+def _without_change(comparable: Column) -> dict[str, Column]:
+    """The one finding about a page on which no change was found."""
+    unusable = F.col("status") != "OK"
+    outcome = F.when(unusable, "ERROR").when(comparable, "UNCHANGED").otherwise("BASELINE")
+    remark = (
+        F.when(F.col("status") == "MALFORMED", "the page is not well-formed XML")
+        .when(unusable, F.format_string("no items; result '%s': %s", "result_code", "result_msg"))
+        .when(comparable, "no item was added, removed or renamed")
+        .otherwise("there was no baseline to compare with")
+    )
+    return {"item_code": F.lit(""), "change": outcome, "message": remark}
+
+
 def _expected_fields() -> Column:
     return F.lit(sorted(ROW_FIELDS))
 
@@ -103,9 +192,8 @@ def _catalog_findings(catalog_pages: DataFrame, baselines: DataFrame) -> DataFra
     code = F.col("item_code")
     decoded = decode_catalog_pages(catalog_pages)
     page = newest_catalog_page(decoded)
-    description = F.struct(F.col("item_name").alias("name"), F.col("edition").alias("ed"))
-    entries = catalog_entries(page).select(F.struct(code, description).alias("entry"))
-    snapshot = F.to_json(F.map_from_entries(F.sort_array(F.collect_list("entry"))))
+    entries = catalog_entries(page).select(_as_baseline_entry().alias("entry"))
+    snapshot = _as_baseline(F.col("entry"))
     # Changes, pages and entries are stacked, so that one aggregate reduces them to one row.
     facts = (
         _catalog_changes(page, baselines)
@@ -122,17 +210,22 @@ def _catalog_findings(catalog_pages: DataFrame, baselines: DataFrame) -> DataFra
         ),
         F.count_if(F.col("status") != "OK").alias("failed_pages"),
         F.when(F.bool_or(F.col("status") == "OK"), snapshot).alias("baseline_value"),
+        joined_in_order(_change_in_words(), F.struct("change", code), "; ").alias("drift_details"),
     )
 
 
 def _field_findings(index_pages: DataFrame) -> DataFrame:
-    def on_any_page(keys: str) -> Column:
-        return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set(keys)))), ",")
+    def on_any_page(kind: str) -> Column:
+        keys = F.collect_set(F.when(F.array_contains(kind, F.col("key")), F.col("key")))
+        return F.array_join(F.sort_array(keys), ",")
 
     checked_order = F.when(F.col("outcome") == "CHECKED", F.struct(*LANDING_ORDER))
     newest = F.max_by("fields", checked_order)
     snapshot = F.when(newest.isNotNull(), F.to_json(F.struct(newest.alias("fields"))))
-    return _checked_pages(index_pages).agg(
+    # With a row per odd key, only distinct keys are gathered, and not their combinations.
+    odd_key = F.explode_outer(F.concat("extra", "missing"))
+    findings = _checked_pages(index_pages).withColumn("key", odd_key)
+    findings = findings.agg(
         F.lit(INDEX_SOURCE).alias("source"),
         F.lit(FIELD_CHECK).alias("check_type"),
         (F.count_if("drift") > 0).alias("drift"),
@@ -142,6 +235,10 @@ def _field_findings(index_pages: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "MALFORMED").alias("failed_pages"),
         snapshot.alias("baseline_value"),
     )
+    lists = (F.when(F.col(kind) != "", F.concat(F.lit(f"{kind}: "), kind)) for kind in CHANGE_KINDS)
+    listed = F.nullif(F.concat_ws("; ", *lists), F.lit(""))
+    details = F.coalesce(listed, F.lit("some replies lack the data key"))
+    return findings.withColumn("drift_details", details)
 
 
 def drift_report(
@@ -150,14 +247,12 @@ def drift_report(
     """One row per source: what drifted, how many pages were unusable, and the severity.
 
     ``baseline_value`` is the source's present shape as JSON, null if no page was usable.
-    ``drift_details`` puts any drift into words.
+    ``drift_details`` puts any drift into words, with the old and new names of catalog items.
     """
     drift = F.col("drift")
-    lists = (F.when(F.col(kind) != "", F.concat(F.lit(f"{kind}: "), kind)) for kind in CHANGE_KINDS)
-    listed = F.nullif(F.concat_ws("; ", *lists), F.lit(""))
     verdict = {
         "severity": F.when(drift, "WARNING").otherwise("INFO"),
-        "drift_details": F.when(drift, F.coalesce(listed, F.lit("some replies lack the data key"))),
+        "drift_details": F.when(drift, F.col("drift_details")),
     }
     catalog = _catalog_findings(catalog_pages, baselines)
     return catalog.unionByName(_field_findings(index_pages)).withColumns(verdict)

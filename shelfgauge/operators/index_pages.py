@@ -63,7 +63,7 @@ def run_outcomes(decoded: DataFrame) -> DataFrame:
 
     A run has FAILED if the last attempt at any of its pages did.
     """
-    reply = F.concat_ws(" ", "status", "result_code")
+    reply = F.concat_ws(" ", "status", "result_code", "result_msg")
     failure = F.when(F.col("status").isin(*FAILED_STATUSES), reply)
     numbers = decoded.groupBy("api_call_id", "page_no").agg(
         F.count("*").alias("attempts"),

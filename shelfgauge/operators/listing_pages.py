@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.parsing import parse_date, parse_price
-from shelfgauge.operators.catalog import active_items
+from shelfgauge.operators.catalog import Catalog
 from shelfgauge.sources.xml_pages import (
     FAILED_STATUSES,
     LISTING_TAGS,
@@ -33,7 +33,7 @@ def xml_envelopes(listing_pages: DataFrame, catalog_pages: DataFrame) -> DataFra
     return listing.unionByName(catalog).distinct()
 
 
-def page_entries(pages: DataFrame, catalog_pages: DataFrame) -> DataFrame:
+def page_entries(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Flatten distinct pages to one typed row per item, with the ``reason`` if it is unusable.
 
     ``pos`` numbers a page's items from 1. A page that is empty or rejected as a whole gives one
@@ -61,12 +61,12 @@ def page_entries(pages: DataFrame, catalog_pages: DataFrame) -> DataFrame:
     accepted_items = F.when(page_reason.isNull(), F.col("items"))
     return (
         decode_listing_pages(pages)
-        .join(F.broadcast(active_items(catalog_pages)), "item_code", "left")
+        .join(catalog.items, "item_code", "left")
         .select("*", F.posexplode_outer(accepted_items).alias("pos", "item"))
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumn("detail", detail)
-        .drop("items", "item", "result_code", "result_msg", "total_count", "item_count")
+        .drop("items", "item", "total_count", "item_count")
     )
 
 
@@ -112,16 +112,24 @@ def latest_available_date(pages: DataFrame, as_of: date) -> DataFrame:
 
 def listing_tag_profile(pages: DataFrame) -> DataFrame:
     """Per landing day and tag, how many of the day's items have the tag and leave it empty."""
-    items = decode_listing_pages(pages.dropDuplicates(["page_id"])).select(
-        F.col("collected_at").cast("date").alias("landing_date"), F.explode("items").alias("item")
+    items = decode_listing_pages(pages).select(
+        "page_id",
+        F.col("collected_at").cast("date").alias("landing_date"),
+        # Each delivery of a page is counted apart. Copies then agree, and no body is shuffled.
+        F.monotonically_increasing_id().alias("delivery"),
+        "items",
     )
     # Every item has exactly one first row here, even an item without tags.
-    tags = items.select("landing_date", F.posexplode_outer("item").alias("place", "tag", "text"))
-    counts = tags.groupBy("landing_date", "tag").agg(
+    tags = items.withColumn("item", F.explode("items")).select(
+        "*", F.posexplode_outer("item").alias("place", "tag", "text")
+    )
+    per_page = tags.groupBy("landing_date", "tag", "page_id", "delivery").agg(
         F.count_if(F.zeroifnull("place") == 0).alias("items_begun"),
         F.count("*").alias("present"),
         F.count_if(F.coalesce("text", F.lit("")) == "").alias("empty"),
     )
+    totals = (F.sum(name).alias(name) for name in ("items_begun", "present", "empty"))
+    counts = per_page.drop("delivery").distinct().groupBy("landing_date", "tag").agg(*totals)
     return counts.select(
         "landing_date",
         "tag",

@@ -50,25 +50,20 @@ def collection_plan(
 
 
 def listing_run_stats(pages: DataFrame) -> DataFrame:
-    """Account for each landed run by its pages alone, without consulting the catalog."""
-    records = F.zeroifnull(F.array_size(item_dates())).alias("records")
-    facts = decode_listing_pages(pages).select(*LANDING_ORDER, *REQUEST, "status", records)
-    return account_for_runs(facts.distinct()).drop("started_at", "finished_at")
+    """Per landed run: its requests by outcome and its records, without consulting the catalog.
 
-
-def account_for_runs(page_facts: DataFrame) -> DataFrame:
-    """Per run: its requests by outcome, its records and when its first and last page landed.
-
-    ``page_facts`` gives each page's request, ``collected_at``, ``status`` and ``records``. One bad
-    page fails its request, and one failed request fails the run.
+    One bad page fails its request, and one failed request fails the run.
     """
     failed, records = F.col("failed"), F.col("records")
+    dated_items = F.zeroifnull(F.array_size(item_dates()))
     requests = for_reuse(
-        page_facts.groupBy(*REQUEST).agg(
+        decode_listing_pages(pages)
+        .select("page_id", *REQUEST, "status", dated_items.alias("records"))
+        .distinct()
+        .groupBy(*REQUEST)
+        .agg(
             F.bool_or(F.col("status").isin(*FAILED_STATUSES)).alias("failed"),
             F.sum("records").alias("records"),
-            F.min("collected_at").alias("started_at"),
-            F.max("collected_at").alias("finished_at"),
         )
     )
     runs = requests.groupBy("api_call_id").agg(
@@ -78,8 +73,6 @@ def account_for_runs(page_facts: DataFrame) -> DataFrame:
         F.sum(records).alias("total_records"),
         F.count_if(failed).alias("errors"),
         F.when(F.bool_or(failed), "FAILED").otherwise("SUCCESS").alias("status"),
-        F.min("started_at").alias("started_at"),
-        F.max("finished_at").alias("finished_at"),
     )
     order = ["start_date", "item_code", "end_date"]
     # Spark applies a filter on a row number before the shuffle as well as after it.
@@ -93,6 +86,35 @@ def account_for_runs(page_facts: DataFrame) -> DataFrame:
     return runs.join(named, "api_call_id", "left")
 
 
+def load_progress(earlier_log: DataFrame, page_log: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per run: what was loaded since ``earlier_log``, the pages still held, and its status."""
+
+    def totals(log: DataFrame) -> DataFrame:
+        with_items, finished = F.col("status") == "OK", F.col("finished")
+        pages = log.groupBy("api_call_id", "page_id", "status").agg(
+            F.bool_or(finished).alias("finished"), F.sum("records").alias("records")
+        )
+        return pages.groupBy("api_call_id").agg(
+            F.count_if(with_items & finished).alias("loaded"),
+            F.sum("records").alias("records"),
+            F.count_if(with_items & ~finished).alias("pages_held"),
+        )
+
+    earlier = totals(earlier_log).select("api_call_id", F.struct("*").alias("earlier"))
+    return (
+        totals(page_log)
+        .join(earlier, "api_call_id", "left")
+        .join(run_log.select(F.col("id").alias("api_call_id"), "status"), "api_call_id", "left")
+        .select(
+            "api_call_id",
+            (F.col("loaded") - F.zeroifnull("earlier.loaded")).alias("pages_loaded"),
+            (F.col("records") - F.zeroifnull("earlier.records")).alias("listings_added"),
+            "pages_held",
+            "status",
+        )
+    )
+
+
 def paging_resume_points(pages: DataFrame) -> DataFrame:
     """Whether each request's paging reached its end, and the page to resume from if not.
 

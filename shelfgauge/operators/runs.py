@@ -74,7 +74,8 @@ def fold_states(states: DataFrame) -> DataFrame:
 def changed_runs(run_log: DataFrame, states: DataFrame) -> DataFrame:
     """The rows of the run log that ``states`` add or alter.
 
-    A stored run keeps its start. A finish replaces whatever outcome was stored.
+    A stored run keeps its start. A finish replaces whatever outcome was stored. ``old_start`` is
+    the start as it was stored, and null for a new run.
     """
     start, outcome = F.struct(*START_FIELDS), F.struct(*OUTCOME_FIELDS)
     has_start, has_finish = F.col("started_at").isNotNull(), F.col("finished_at").isNotNull()
@@ -90,7 +91,7 @@ def changed_runs(run_log: DataFrame, states: DataFrame) -> DataFrame:
         states.join(stored, "id", "left")
         .withColumn("new", merged)
         .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select("id", "new.start.*", "new.end.*")
+        .select("id", "new.start.*", "new.end.*", old_start.alias("old_start"))
     )
 
 

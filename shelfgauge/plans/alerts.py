@@ -3,6 +3,10 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgauge.functions.periods import timestamp_literal
 from shelfgauge.sources.literals import literal_rows
 from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import ALERTS
@@ -25,3 +29,10 @@ def raise_alert(
         "message": message,
     }
     store.append(ALERTS, literal_rows(store.spark, ALERTS.columns, [alert]))
+
+
+def raise_alerts(store: Store, now: datetime, job: str, severity: str, alerts: DataFrame) -> None:
+    """Record an alert for each row of ``title`` and ``message``. Only their number is logged."""
+    shared = {"raised_at": timestamp_literal(now), "job": F.lit(job), "severity": F.lit(severity)}
+    if count := store.append(ALERTS, alerts.withColumns(shared)).count():
+        logger.log(_LOG_LEVELS[severity], "%s raised %d alerts", job, count)

@@ -1,4 +1,4 @@
-"""The drift job. Drift is reported and becomes the new baseline; it never blocks a load."""
+"""The drift jobs. Drift is reported and becomes the new baseline; it never blocks a load."""
 
 from datetime import datetime
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import timestamp_literal
-from shelfgauge.operators.drift import drift_report
-from shelfgauge.plans.alerts import raise_alert
+from shelfgauge.operators.drift import CATALOG_CHECK, check_catalog_pages, drift_report
+from shelfgauge.plans.alerts import raise_alert, raise_alerts
 from shelfgauge.settings import LISTING_SOURCE
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
-from shelfgauge.sources.tables import SCHEMA_BASELINE
+from shelfgauge.sources.tables import CATALOG_CHECKS, SCHEMA_BASELINE
 
 _JOB = "check-drift"
 
@@ -21,8 +21,8 @@ def check_schema_drift(
 ) -> DataFrame:
     """Compare both feeds with what is expected, store their shapes and return a row per source.
 
-    A source without any usable page keeps its old baseline. Each drifting source raises a WARNING;
-    if none drifts there is one INFO alert.
+    Each drifting source raises a WARNING; if none drifts there is one INFO alert. A source without
+    any usable page keeps its old baseline, and the alerts say that it could not be checked.
     """
     with store.transaction():
         history = store.read(SCHEMA_BASELINE)
@@ -37,9 +37,64 @@ def check_schema_drift(
         usable = report.where(F.col("baseline_value").isNotNull())
         store.append(SCHEMA_BASELINE, usable.withColumns(baseline))
 
-        drifting = report.where("drift").select("source", "drift_details").collect()
-        for source, details in sorted(drifting):
-            raise_alert(store, now, _JOB, "WARNING", f"The {source} feed has drifted", details)
-        if not drifting:
-            raise_alert(store, now, _JOB, "INFO", "No drift", "Neither feed has changed its shape.")
+        _raise_alerts(store, report, now)
     return report.drop("baseline_value", "drift_details")
+
+
+def check_catalogs(store: Store, catalog_pages: DataFrame, now: datetime) -> DataFrame:
+    """Check the catalog pages that were never checked, in landing order, and return the findings.
+
+    Each usable page becomes the baseline for the next, so a change raises one WARNING, and its
+    reversal another. An unusable page is reported as an error and leaves the baseline alone.
+    """
+    with store.transaction():
+        checked = store.read(CATALOG_CHECKS).select("page_id").distinct()
+        unchecked = catalog_pages.join(checked, "page_id", "left_anti")
+        if unchecked.isEmpty():
+            return store.read(CATALOG_CHECKS).limit(0)
+        history = store.read(SCHEMA_BASELINE)
+        findings, copies = check_catalog_pages(unchecked, history)
+        findings = store.append(CATALOG_CHECKS, findings)
+
+        last_id = history.select(F.zeroifnull(F.max("baseline_id"))).scalar()
+        last_check = history.select(F.max("checked_at")).scalar()
+        baseline = {
+            "baseline_id": last_id + F.col("copy_no"),
+            "source": F.lit(LISTING_SOURCE),
+            "check_type": F.lit(CATALOG_CHECK),
+            "checked_at": F.greatest(timestamp_literal(now), last_check),
+            "drift_detected": F.col("drift_details").isNotNull(),
+        }
+        store.append(SCHEMA_BASELINE, copies.withColumns(baseline))
+        raise_alerts(store, now, "check-catalogs", "WARNING", _catalog_alerts(findings, copies))
+    return findings
+
+
+def _catalog_alerts(findings: DataFrame, copies: DataFrame) -> DataFrame:
+    """A title and a message for each page that has drifted or is unusable."""
+    drifting = copies.where(F.col("drift_details").isNotNull()).select(
+        F.format_string("Catalog page %d has drifted", "page_id"), "drift_details"
+    )
+    unusable = findings.where(F.col("change") == "ERROR").select(
+        F.format_string("Error: catalog page %d is unusable", "page_id"), "message"
+    )
+    return drifting.union(unusable).toDF("title", "message")
+
+
+def _raise_alerts(store: Store, report: DataFrame, now: datetime) -> None:
+    unchecked = F.col("baseline_value").isNull().alias("unchecked")
+    sources = sorted(report.select("source", "drift_details", "failed_pages", unchecked).collect())
+    errors = [
+        f"Error: {row.source} could not be checked; it has {row.failed_pages} unusable pages "
+        "and no usable one."
+        for row in sources
+        if row.unchecked
+    ]
+    drifting = [row for row in sources if row.drift_details]
+    for row in drifting:
+        message = "\n".join([row.drift_details, *errors])
+        raise_alert(store, now, _JOB, "WARNING", f"The {row.source} feed has drifted", message)
+    if not drifting:
+        steady = [f"{row.source} has not changed." for row in sources if not row.unchecked]
+        title = "Drift could not be checked in full" if errors else "No drift"
+        raise_alert(store, now, _JOB, "INFO", title, "\n".join(errors + steady))

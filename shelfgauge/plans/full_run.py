@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.operators import checks
+from shelfgauge.operators.failures import index_page_facts, listing_page_facts
 from shelfgauge.plans.alerts import raise_alert
 from shelfgauge.plans.drift_check import check_schema_drift
+from shelfgauge.plans.failure_report import count_failures, severity_of
 from shelfgauge.plans.index_load import load_index
 from shelfgauge.plans.listing_load import load_listings
 from shelfgauge.plans.marts import refresh_marts
@@ -21,7 +23,9 @@ from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import (
     CATALOG_RESPONSES,
     DAILY_SUMMARY,
+    INDEX_PAGE_LOG,
     INDEX_RESPONSES,
+    LISTING_PAGE_LOG,
     LISTING_RESPONSES,
     MONTHLY_INDEX,
 )
@@ -54,19 +58,20 @@ def run_all(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     skip_listings: bool = False,
     skip_index: bool = False,
+    afresh: bool = False,
 ) -> DataFrame:
     """Check for drift, load both feeds, validate, refresh the marts and return one row of figures.
 
     Drift, bad pages and failed checks never stop the run. Each step is published together with a
-    note of its figures. Called again on the day that a run stopped, or with the same ``now``, it
-    carries on after the last finished step.
+    note of its figures. A run that has stopped is carried on after its last finished step and with
+    its own starting time, however much later that is, unless ``afresh`` abandons it.
     """
     store.refresh()
-    progress = _progress(store, now)
-    figures = progress["figures"]
+    progress = _progress(store, now, afresh)
+    now, figures = datetime.fromisoformat(progress["began"]), progress["figures"]
     steps: dict[str, Callable[[], Figures]] = {
         "drift": lambda: _check_drift(store, landing, now),
-        "listings": lambda: _load_listings(store, landing),
+        "listings": lambda: _load_listings(store, landing, now),
         "index": lambda: _load_index(store, landing),
         "validation": lambda: _validate(store, now, as_of, thresholds),
         "marts": lambda: _refresh_marts(store, now),
@@ -83,14 +88,11 @@ def run_all(
     return literal_rows(store.spark, FIGURE_COLUMNS, [figures])
 
 
-def _progress(store: Store, now: datetime) -> dict[str, Any]:
+def _progress(store: Store, now: datetime, afresh: bool) -> dict[str, Any]:
     """The note of the run to carry on with, or a blank one."""
-    last = store.mark(_PROGRESS)
-    if last:
-        began = datetime.fromisoformat(last["began"])
-        stopped_today = _LAST_STEP not in last["done"] and began.date() == now.date()
-        if began == now or stopped_today:
-            return last
+    last = None if afresh else store.mark(_PROGRESS)
+    if last and (_LAST_STEP not in last["done"] or last["began"] == now.isoformat()):
+        return last
     return {"began": now.isoformat(), "done": [], "figures": dict.fromkeys(FIGURE_COLUMNS, 0)}
 
 
@@ -99,8 +101,9 @@ def _check_drift(store: Store, landing: Folder, now: datetime) -> Figures:
     return {"sources_with_drift": check_schema_drift(store, *pages, now).where("drift").count()}
 
 
-def _load_listings(store: Store, landing: Folder) -> Figures:
-    added = load_listings(store, landing.read(LISTING_RESPONSES), landing.read(CATALOG_RESPONSES))
+def _load_listings(store: Store, landing: Folder, now: datetime) -> Figures:
+    pages = landing.read(LISTING_RESPONSES), landing.read(CATALOG_RESPONSES)
+    added = load_listings(store, *pages, now=now)
     rows, items = added.agg(F.count("*"), F.count_distinct("item_code")).first()
     return {"listings_added": rows, "items_with_data": items}
 
@@ -130,6 +133,14 @@ def _refresh_marts(store: Store, now: datetime) -> Figures:
 
 
 def _announce(store: Store, now: datetime, figures: Figures) -> Figures:
-    message = "\n".join(f"{name.replace('_', ' ')}: {value}" for name, value in figures.items())
-    raise_alert(store, now, "run-all", "INFO", "The full run has finished", message)
+    """Report the figures, and what failed among the pages loaded since the last full run."""
+    listing_pages = store.take_unseen(LISTING_PAGE_LOG, "run-all")
+    index_pages = store.take_unseen(INDEX_PAGE_LOG, "run-all")
+    # A page that met no usable catalog has failed its run as surely as an error page.
+    status = F.when(F.col("had_catalog"), F.col("status")).otherwise("ERROR")
+    listing_facts = listing_page_facts(listing_pages.withColumn("status", status))
+    counts = count_failures(listing_facts.union(index_page_facts(index_pages)))
+    lines = (f"{name.replace('_', ' ')}: {value}" for name, value in (figures | counts).items())
+    title = "The full run has finished"
+    raise_alert(store, now, "run-all", severity_of(counts), title, "\n".join(lines))
     return {}

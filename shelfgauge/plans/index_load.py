@@ -12,13 +12,18 @@ from shelfgauge.operators.index_pages import (
     reject_reason,
     run_outcomes,
 )
+from shelfgauge.operators.joins import lookup_join
+from shelfgauge.operators.landing import page_directory, with_bodies
 from shelfgauge.operators.sizing import for_reuse
 from shelfgauge.plans.parallel import concurrently
 from shelfgauge.plans.run_log import close_runs
 from shelfgauge.settings import INDEX_ENDPOINT, INDEX_SOURCE
+from shelfgauge.sources.json_pages import decode_index_pages
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
-from shelfgauge.sources.tables import INDEX_REJECTS, RAW_INDEX
+from shelfgauge.sources.tables import INDEX_PAGE_LOG, INDEX_REJECTS, RAW_INDEX
+
+_RUN = "api_call_id"
 
 
 @dataclass(frozen=True)
@@ -48,30 +53,49 @@ def load_index(store: Store, pages: DataFrame, scope: IndexScope = ALL_INDEX_ROW
 
     ``pages`` must hold whole runs, since one page whose last attempt failed cancels its run. Runs
     are closed in the run log with the number of rows stored for them, unless ``scope`` holds back
-    some of their rows.
+    some of their rows. A closed run is not read again until another page lands for it, such as a
+    late retry. Of the raw table, only the months that the open runs have rows for are read.
     """
-    decoded = materialize(decode_distinct(pages))
-    rows, outcomes = index_rows(decoded), for_reuse(run_outcomes(decoded))
     with store.transaction():
-        appended, _ = concurrently(
-            store.spark,
-            lambda: _insert_runs(store, rows, outcomes, scope),
-            lambda: set_aside(store, rows),
-        )
+        decoded = materialize(_decode_open_runs(store, pages))
+        if decoded.isEmpty():
+            appended = store.read(RAW_INDEX, months=[])
+        else:
+            rows = materialize(index_rows(decoded))
+            appended, _ = concurrently(
+                store.spark,
+                lambda: _insert_runs(store, decoded, rows, scope),
+                lambda: set_aside(store, rows),
+            )
     return appended.drop("index_id", "page_no")
 
 
-def _insert_runs(
-    store: Store, rows: DataFrame, outcomes: DataFrame, scope: IndexScope
-) -> DataFrame:
-    unstored = new_versions(rows, outcomes, store.read(RAW_INDEX))
+def _decode_open_runs(store: Store, pages: DataFrame) -> DataFrame:
+    """All pages of the runs that have a page that the log lacks."""
+    if not store.has(INDEX_PAGE_LOG):
+        return decode_distinct(pages)
+    landed = page_directory(pages)
+    logged = store.read(INDEX_PAGE_LOG, INDEX_PAGE_LOG.months_in(pages))
+    open_runs = landed.join(logged, "page_id", "left_anti").select(_RUN).distinct()
+    chosen = lookup_join(landed, open_runs, [_RUN], "left_semi")
+    return decode_index_pages(with_bodies(chosen, pages))
+
+
+def _insert_runs(store: Store, decoded: DataFrame, rows: DataFrame, scope: IndexScope) -> DataFrame:
+    months, outcomes = RAW_INDEX.months_in(rows), for_reuse(run_outcomes(decoded))
+    unstored = new_versions(rows, outcomes, store.read(RAW_INDEX, months))
     if scope != ALL_INDEX_ROWS:
         unstored = materialize(unstored)
-        waiting = unstored.where(~scope.has_row()).select("api_call_id").distinct()
-        outcomes = outcomes.join(waiting, "api_call_id", "left_anti")
-    appended = store.append(RAW_INDEX, unstored.where(scope.has_row()))
-    held = store.read(RAW_INDEX).groupBy("api_call_id").agg(F.count("*").alias("total_records"))
-    close_runs(store, outcomes.join(held, "api_call_id", "left"), INDEX_SOURCE, INDEX_ENDPOINT)
+        waiting = unstored.where(~scope.has_row()).select(_RUN).distinct()
+        outcomes = outcomes.join(waiting, _RUN, "left_anti")
+        decoded = lookup_join(decoded, waiting, [_RUN], "left_anti")
+    appended, _ = concurrently(
+        store.spark,
+        lambda: store.append(RAW_INDEX, unstored.where(scope.has_row())),
+        lambda: store.append(INDEX_PAGE_LOG, decoded),
+    )
+    held = store.read(RAW_INDEX, months).groupBy(_RUN).agg(F.count("*").alias("total_records"))
+    close_runs(store, outcomes.join(held, _RUN, "left"), INDEX_SOURCE, INDEX_ENDPOINT)
     return appended
 
 

@@ -7,19 +7,29 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.operators.catalog import Catalog
+from shelfgauge.operators.failures import failed_requests, listing_page_facts, run_errors
 from shelfgauge.operators.joins import lookup_join
+from shelfgauge.operators.landing import page_directory, with_bodies
 from shelfgauge.operators.listing_pages import accepted_listings, page_entries, rejected_entries
-from shelfgauge.operators.listing_requests import REQUEST, account_for_runs
+from shelfgauge.operators.listing_requests import REQUEST
 from shelfgauge.operators.summary import ITEM_DAY
+from shelfgauge.plans.alerts import raise_alert
 from shelfgauge.plans.marts import listings_between, resummarise
 from shelfgauge.plans.parallel import concurrently
 from shelfgauge.plans.run_log import close_runs
 from shelfgauge.settings import LISTING_ENDPOINT, LISTING_SOURCE
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
-from shelfgauge.sources.tables import LISTING_PAGE_LOG, LISTING_REJECTS, RAW_LISTINGS
+from shelfgauge.sources.tables import (
+    LISTING_PAGE_LOG,
+    LISTING_REJECTS,
+    LISTING_RUN_MONTHS,
+    RAW_LISTINGS,
+)
 
 _RUN = "api_call_id"
+_NO_CATALOG = "no catalog page is usable, so the listing pages are held until one is"
 
 
 @dataclass(frozen=True)
@@ -42,32 +52,51 @@ ALL_LISTINGS = ListingScope()
 
 
 def load_listings(
-    store: Store, pages: DataFrame, catalog_pages: DataFrame, scope: ListingScope = ALL_LISTINGS
+    store: Store,
+    pages: DataFrame,
+    catalog_pages: DataFrame,
+    scope: ListingScope = ALL_LISTINGS,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Append the dated listings of active items to the raw table, and return them as stored.
 
-    Bad pages and undated listings go to the rejects table. The page log records what was taken
-    from each page, so repeated and overlapping loads add every listing exactly once. A run is
-    closed in the run log unless ``scope`` holds back some of its listings.
+    Bad pages and undated listings go to the rejects table. So do the pages of inactive items,
+    which are held there until a catalog admits them. Without any usable catalog, all pages are
+    held, their runs are FAILED, and an alert is raised at ``now``, by default the present.
+
+    The page log records what was taken from each page, so repeated and overlapping loads add every
+    listing exactly once and read no finished page again. A run is closed in the run log unless
+    ``scope`` holds back some of its listings.
     """
+    return load_pages(store, pages, Catalog.of(catalog_pages), now or datetime.now(), scope)
+
+
+def retry_held_pages(store: Store, pages: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
+    """Load the held pages that ``catalog`` admits, leaving pages that no load has seen alone."""
     with store.transaction():
-        # Copies of a page share its landing time, so earlier loads logged it in the same month.
-        months = LISTING_PAGE_LOG.months_in(pages)
-        pending = _unfinished_pages(pages, store.read(LISTING_PAGE_LOG, months))
-        is_new = F.col("price_date").isNotNull() & ~F.array_contains("taken", F.col("price_date"))
-        entries = materialize(
-            page_entries(pending.where(scope.has_item()), catalog_pages)
-            .withColumns({"take": is_new & scope.has_date(), "held": is_new & ~scope.has_date()})
-            .drop("taken")
-        )
-        left_out = [entries.where("held"), pending.where(~scope.has_item())]
-        appended, *_ = concurrently(
-            store.spark,
-            lambda: store.append(RAW_LISTINGS, entries.where("take")),
-            lambda: store.insert_absent(LISTING_REJECTS, rejected_entries(entries), months),
-            lambda: _log_pages_and_runs(store, entries, [] if scope == ALL_LISTINGS else left_out),
-        )
-    return accepted_listings(appended)
+        unfinished = store.read(LISTING_PAGE_LOG).where(~F.col("finished"))
+        if not (months := LISTING_PAGE_LOG.months_in(unfinished)):
+            return _nothing(store)
+        due = _due_pages(pages, store.read(LISTING_PAGE_LOG, months), catalog).where("seen")
+        return _load(store, with_bodies(due, pages), catalog, now, ALL_LISTINGS)
+
+
+def load_pages(
+    store: Store,
+    pages: DataFrame,
+    catalog: Catalog,
+    now: datetime,
+    scope: ListingScope = ALL_LISTINGS,
+) -> DataFrame:
+    """``load_listings`` for callers that use one catalog for several loads."""
+    with store.transaction():
+        if store.has(LISTING_PAGE_LOG):
+            # Copies of a page share its landing time, so earlier loads logged it in that month.
+            page_log = store.read(LISTING_PAGE_LOG, LISTING_PAGE_LOG.months_in(pages))
+            due = with_bodies(_due_pages(pages, page_log, catalog), pages)
+        else:
+            due = _with_progress(pages.dropDuplicates(["page_id"]), store.read(LISTING_PAGE_LOG))
+        return _load(store, due, catalog, now, scope)
 
 
 def backfill_listings(
@@ -80,7 +109,7 @@ def backfill_listings(
     """
     with store.transaction():
         stored = listings_between(store, start, end)
-        added = load_listings(store, pages, catalog_pages, ListingScope(start, end))
+        added = load_listings(store, pages, catalog_pages, ListingScope(start, end), now)
         summary = resummarise(store, listings_between(store, start, end), now)
     is_added = F.col("is_added")
     return (
@@ -95,49 +124,125 @@ def backfill_listings(
 
 def quarantine_listings(store: Store, pages: DataFrame, catalog_pages: DataFrame) -> DataFrame:
     """Store what a load would reject without loading anything, and return the new rejects."""
-    rejects = rejected_entries(page_entries(pages, catalog_pages)).distinct()
+    rejects = rejected_entries(page_entries(pages, Catalog.of(catalog_pages))).distinct()
     return store.insert_absent(LISTING_REJECTS, rejects)
 
 
-def _unfinished_pages(pages: DataFrame, page_log: DataFrame) -> DataFrame:
-    """Distinct pages that may still hold something new, with the dates already ``taken``."""
-    finished = F.col("finished")
+def _with_progress(pages: DataFrame, page_log: DataFrame) -> DataFrame:
+    """Add each page's ``taken`` dates, and whether it is ``seen``, ``judged`` or ``done``.
+
+    A page is judged once a load has had a usable catalog for it.
+    """
     progress = page_log.groupBy("page_id").agg(
         F.flatten(F.collect_list("loaded_dates")).alias("taken"),
-        F.bool_or(finished).alias("finished"),
+        F.lit(True).alias("seen"),
+        F.bool_or("had_catalog").alias("judged"),
+        F.bool_or("finished").alias("done"),
     )
     return (
-        pages.dropDuplicates(["page_id"])
-        .join(progress, "page_id", "left")
-        .where(~finished.eqNullSafe(True))
-        .withColumns({"seen": finished.isNotNull(), "taken": F.coalesce("taken", F.array())})
-        .drop("finished", "page_no", "page_size")
+        pages.join(progress, "page_id", "left")
+        .withColumn("taken", F.coalesce("taken", F.array()))
+        .fillna(False, ["seen", "judged", "done"])
     )
 
 
-def _page_log_rows(entries: DataFrame) -> DataFrame:
-    """One row for each page about which this load learnt something.
+def _due_pages(pages: DataFrame, page_log: DataFrame, catalog: Catalog) -> DataFrame:
+    """The directory of those pages about which a load can learn something."""
+    active = catalog.items.select("item_code", F.lit(True).alias("active"))
+    worth_retrying = ~F.col("done") & (~F.col("judged") | F.col("active")) & F.lit(catalog.usable)
+    return (
+        _with_progress(page_directory(pages), page_log)
+        .join(active, "item_code", "left")
+        .where(~F.col("seen") | worth_retrying)
+        .drop("active")
+    )
 
-    An inactive item's page stays unfinished, so that a later catalog can still admit it.
-    """
+
+def _load(
+    store: Store, due: DataFrame, catalog: Catalog, now: datetime, scope: ListingScope
+) -> DataFrame:
+    is_new = F.col("price_date").isNotNull() & ~F.array_contains("taken", F.col("price_date"))
+    entries = materialize(
+        page_entries(due.where(scope.has_item()), catalog)
+        .withColumns({"take": is_new & scope.has_date(), "held": is_new & ~scope.has_date()})
+        .drop("taken")
+    )
+    if not (months := LISTING_REJECTS.months_in(entries)):
+        return _nothing(store)
+    if not catalog.usable:
+        raise_alert(store, now, "load-listings", "CRITICAL", "No usable catalog", _NO_CATALOG)
+    out_of_scope = [entries.where("held"), due.where(~scope.has_item())]
+    left_out = [] if scope == ALL_LISTINGS else out_of_scope
+    appended, *_ = concurrently(
+        store.spark,
+        lambda: store.append(RAW_LISTINGS, entries.where("take")),
+        lambda: _update_rejects(store, entries, months),
+        lambda: _log_pages_and_runs(store, _page_log_rows(entries, catalog), left_out),
+        lambda: _log_run_months(store, entries),
+    )
+    return accepted_listings(appended)
+
+
+def _nothing(store: Store) -> DataFrame:
+    return accepted_listings(store.read(RAW_LISTINGS, months=[]))
+
+
+def _update_rejects(store: Store, entries: DataFrame, months: Sequence[str]) -> None:
+    """Withdraw the held pages that are now admitted, and add what this load leaves out."""
+    admitted = entries.where("seen AND pos = 1").select("page_id", F.lit(0).alias("pos"))
+    store.delete(LISTING_REJECTS, admitted, months)
+    store.insert_absent(LISTING_REJECTS, rejected_entries(entries), months)
+
+
+def _page_log_rows(entries: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row for each page about which this load learnt something."""
     waiting = F.col("held") | F.col("reason").eqNullSafe("INACTIVE_ITEM")
+    page = ["page_id", *REQUEST, "page_no", "collected_at", "status", "result_code", "result_msg"]
     return (
-        entries.groupBy("page_id", *REQUEST, "collected_at", "status", "seen")
+        entries.groupBy(*page, "seen", "judged")
         .agg(
             F.count_if("take").alias("records"),
             F.collect_set(F.when(F.col("take"), F.col("price_date"))).alias("loaded_dates"),
-            (~F.bool_or(waiting)).alias("finished"),
+            F.lit(catalog.usable).alias("had_catalog"),
+            (~F.bool_or(waiting) & F.lit(catalog.usable)).alias("finished"),
         )
-        .where("NOT seen OR records > 0 OR finished")
+        .where("NOT seen OR records > 0 OR finished OR had_catalog AND NOT judged")
     )
 
 
-def _log_pages_and_runs(store: Store, entries: DataFrame, left_out: Sequence[DataFrame]) -> None:
+def _log_run_months(store: Store, entries: DataFrame) -> None:
+    months = entries.select(_RUN, LISTING_PAGE_LOG.month().alias("landing_month")).distinct()
+    store.insert_absent(LISTING_RUN_MONTHS, months)
+
+
+def _log_pages_and_runs(store: Store, pages: DataFrame, left_out: Sequence[DataFrame]) -> None:
     """Close the runs of which nothing was left out, counting the pages of earlier loads too."""
-    run_ids = store.append(LISTING_PAGE_LOG, _page_log_rows(entries)).select(_RUN).distinct()
+    is_first_load = not store.has(LISTING_PAGE_LOG)
+    pages = store.append(LISTING_PAGE_LOG, pages)
+    run_ids = pages.select(_RUN).distinct()
     for rows in left_out:
         run_ids = run_ids.join(rows.select(_RUN).distinct(), _RUN, "left_anti")
-    pages = lookup_join(store.read(LISTING_PAGE_LOG), run_ids, [_RUN], "left_semi")
-    error = F.format_string("%d requests failed, first for: %s", "errors", "first_failed")
-    outcomes = account_for_runs(pages).withColumn("error_message", error)
-    close_runs(store, outcomes, LISTING_SOURCE, LISTING_ENDPOINT)
+    if not is_first_load:
+        earlier = store.read(LISTING_RUN_MONTHS).join(run_ids, _RUN).select("landing_month")
+        months = earlier.union(pages.select(LISTING_PAGE_LOG.month())).distinct().collect()
+        pages = store.read(LISTING_PAGE_LOG, [row.landing_month for row in months])
+    if left_out or not is_first_load:
+        pages = materialize(lookup_join(pages, run_ids, [_RUN], "left_semi"))
+    close_runs(store, _run_outcomes(pages), LISTING_SOURCE, LISTING_ENDPOINT)
+
+
+def _run_outcomes(page_log: DataFrame) -> DataFrame:
+    """A run has FAILED if a request did, or while a page of it has met no usable catalog."""
+    pages = page_log.groupBy(_RUN, "page_id", "collected_at").agg(
+        F.sum("records").alias("records"), F.bool_or("had_catalog").alias("judged")
+    )
+    runs = pages.groupBy(_RUN).agg(
+        F.sum("records").alias("total_records"),
+        F.min("collected_at").alias("started_at"),
+        F.max("collected_at").alias("finished_at"),
+        F.when(~F.bool_and("judged"), _NO_CATALOG).alias("obstacle"),
+    )
+    error = F.concat_ws("; ", "obstacle", "error_message")
+    status = F.when(error == "", "SUCCESS").otherwise("FAILED")
+    errors = run_errors(failed_requests(listing_page_facts(page_log)))
+    return runs.join(errors, _RUN, "left").withColumns({"error_message": error, "status": status})

@@ -1,9 +1,10 @@
 """Keep the run log current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.operators.runs import changed_runs, event_states, fold_states, outcome_columns
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
 from shelfgauge.sources.tables import RUN_LOG
 
@@ -13,7 +14,9 @@ def merge_run_events(store: Store, events: DataFrame) -> DataFrame:
     return _apply(store, fold_states(event_states(events)))
 
 
-def close_runs(store: Store, outcomes: DataFrame, source: str, endpoint: str) -> DataFrame:
+def close_runs(
+    store: Store, outcomes: DataFrame, source: str | Column, endpoint: str | Column
+) -> DataFrame:
     """Log how loaded runs ended, adding those that the log lacks.
 
     ``outcomes`` has one row per ``api_call_id`` with ``started_at``, ``finished_at``, ``status``,
@@ -25,5 +28,9 @@ def close_runs(store: Store, outcomes: DataFrame, source: str, endpoint: str) ->
 
 
 def _apply(store: Store, states: DataFrame) -> DataFrame:
+    """Scan the log once, and rewrite only the months that hold a changed run."""
     with store.transaction():
-        return store.upsert(RUN_LOG, changed_runs(store.read(RUN_LOG), states))
+        changed = materialize(changed_runs(store.read(RUN_LOG), states))
+        replaced = changed.where(F.col("old_start").isNotNull()).select("old_start.started_at")
+        store.replace(RUN_LOG, changed, RUN_LOG.months_in(replaced))
+    return changed.drop("old_start")

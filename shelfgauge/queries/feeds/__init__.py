@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgauge.operators import catalog, drift, index_pages, listing_pages, listing_requests
-from shelfgauge.plans import drift_check
+from shelfgauge.plans import drift_check, failure_report
 from shelfgauge.queries.inputs import DEFAULT_AS_OF, Inputs, midnight, scratch_store
 from shelfgauge.sources.folder import Folder
 from shelfgauge.sources.tables import (
@@ -29,7 +29,7 @@ def listings_normalized(spark: SparkSession, path: str) -> DataFrame:
     """The landed listings of active items as typed rows, without loading them."""
     inputs = Inputs(spark, path)
     pages = inputs.read(LISTING_RESPONSES).dropDuplicates(["page_id"])
-    entries = listing_pages.page_entries(pages, inputs.read(CATALOG_RESPONSES))
+    entries = listing_pages.page_entries(pages, catalog.Catalog.of(inputs.read(CATALOG_RESPONSES)))
     return listing_pages.accepted_listings(entries)
 
 
@@ -115,3 +115,17 @@ def check_schema_drift(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_
     store = scratch_store(folder, SCHEMA_BASELINE)
     pages = folder.read(CATALOG_RESPONSES), folder.read(INDEX_RESPONSES)
     return drift_check.check_schema_drift(store, *pages, midnight(as_of))
+
+
+def catalog_drift_alerts(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Check every landed catalog against the one before it, and return each page's findings."""
+    folder = Folder(spark, path)
+    store = scratch_store(folder, SCHEMA_BASELINE)
+    return drift_check.check_catalogs(store, folder.read(CATALOG_RESPONSES), midnight(as_of))
+
+
+def collection_failures(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the failure report, and return every failed request with the source's own reason."""
+    folder = Folder(spark, path)
+    pages = folder.read(LISTING_RESPONSES), folder.read(INDEX_RESPONSES)
+    return failure_report.report_failures(scratch_store(folder, RUN_LOG), *pages, midnight(as_of))

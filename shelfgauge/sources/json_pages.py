@@ -39,7 +39,7 @@ FAILED_STATUSES = ("MALFORMED", "AUTH", "RATE_LIMIT", "RETRY")
 
 
 def decode_index_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``status``, ``result_code``, ``has_data_key``, the counts and ``rows``.
+    """Replace ``body`` by a ``status``, the result's code and message, the counts and ``rows``.
 
     ``rows`` holds the JSON text of each row. ``total_count`` and ``row_count`` are null unless
     the status is OK.
@@ -59,10 +59,11 @@ def decode_index_pages(pages: DataFrame) -> DataFrame:
         "row_count": F.coalesce(F.array_size(data["row"]), F.lit(0)),
     }
     payload = F.from_json(reply[DATA_KEY], "list_total_count string, row array<string>")
+    result = F.from_json(reply["RESULT"], "CODE string, MESSAGE string")
     return (
         pages.withColumn("reply", evaluated_once(parse_json_object(F.col("body"))))
         .withColumn("data", evaluated_once(payload))
-        .withColumn("result_code", F.from_json(reply["RESULT"], "CODE string")["CODE"])
+        .withColumns({"result_code": result["CODE"], "result_msg": result["MESSAGE"]})
         .withColumn("has_data_key", F.map_contains_key(reply, DATA_KEY))
         .withColumns({"status": status, "rows": data["row"]})
         .withColumns({name: F.when(F.col("status") == "OK", n) for name, n in counts.items()})

@@ -157,6 +157,13 @@ class Store:
             self._swap(table, [], written)
         return fresh
 
+    def replace(self, table: Table, rows: DataFrame, months: Collection[str]) -> None:
+        """``upsert`` in one write, for a caller who knows the ``months`` of the replaced rows."""
+        with self.transaction():
+            stale = self._parts(table, months)
+            kept = self._scan(table, stale).join(rows, list(table.key), "left_anti")
+            self._swap(table, stale, self._write(table, kept.unionByName(table.conform(rows))))
+
     def delete(self, table: Table, keys: DataFrame, months: Collection[str] | None = None) -> None:
         """Take out the rows that equal a row of ``keys`` in its columns, looking in ``months``.
 

@@ -196,7 +196,8 @@ LISTING_REJECTS = Table(
 )
 
 # What each load took from each listing page. It keeps loads repeatable without a join against
-# the listings themselves, and keeps expired months from being loaded again.
+# the listings themselves, and keeps expired months from being loaded again. A page is unfinished
+# while a scope holds back some of it, its item is inactive, or no load has had a catalog for it.
 LISTING_PAGE_LOG = Table(
     "listing_page_log",
     "raw",
@@ -206,15 +207,61 @@ LISTING_PAGE_LOG = Table(
         "item_code": "string",
         "start_date": "date",
         "end_date": "date",
+        "page_no": "int",
         "collected_at": "timestamp_ntz",
         "status": "string",
+        "result_code": "string",
+        "result_msg": "string",
         "records": "bigint",
         "loaded_dates": "array<date>",
+        "had_catalog": "boolean",
         "finished": "boolean",
     },
     month_of="collected_at",
 )
 
+# The partitions of the listing page log in which each run has pages.
+LISTING_RUN_MONTHS = Table(
+    "listing_run_months",
+    "raw",
+    {"api_call_id": "string", "landing_month": "string"},
+    key=("api_call_id", "landing_month"),
+)
+
+# The pages of the index runs that a load has closed. A reopened run is logged again in full.
+INDEX_PAGE_LOG = Table(
+    "index_page_log",
+    "raw",
+    {
+        "page_id": "bigint",
+        "api_call_id": "string",
+        "page_no": "int",
+        "collected_at": "timestamp_ntz",
+        "status": "string",
+        "result_code": "string",
+        "result_msg": "string",
+        "row_count": "int",
+    },
+    month_of="collected_at",
+)
+
+# What checking each catalog page against the one before it found.
+CATALOG_CHECKS = Table(
+    "catalog_checks",
+    "raw",
+    {
+        "page_id": "bigint",
+        "item_code": "string",
+        "collected_at": "timestamp_ntz",
+        "change": "string",
+        "old_name": "string",
+        "new_name": "string",
+        "total_items": "bigint",
+        "message": "string",
+    },
+    key=("page_id", "item_code"),
+)
+
 PAGE_STATUSES = Table(
     "page_statuses",
     "raw",
@@ -420,6 +467,9 @@ HISTORY_TABLES = (
 STORED_TABLES = (
     *HISTORY_TABLES,
     LISTING_PAGE_LOG,
+    LISTING_RUN_MONTHS,
+    INDEX_PAGE_LOG,
+    CATALOG_CHECKS,
     LISTING_REJECTS,
     INDEX_REJECTS,
     PAGE_STATUSES,

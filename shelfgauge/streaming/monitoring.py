@@ -28,8 +28,8 @@ def track_runs(store: Store, landing: Folder, files_per_batch: int | None = None
     def step(events: DataFrame) -> None:
         told = event_states(events)
         runs = told.select("id").distinct()
-        known = lookup_join(store.read(RUN_STATE), runs, ["id"], "left_semi")
-        store.upsert(RUN_STATE, fold_states(known.unionByName(told)))
+        known = materialize(lookup_join(store.read(RUN_STATE), runs, ["id"], "left_semi"))
+        store.replace(RUN_STATE, fold_states(known.unionByName(told)), RUN_STATE.months_in(known))
 
     run_available(store, "run_events", landing.stream(RUN_EVENTS, files_per_batch), step)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgauge.operators.catalog import Catalog
 from shelfgauge.operators.index_pages import (
     PAGE_ORDER,
     decode_distinct,
@@ -13,12 +14,17 @@ from shelfgauge.operators.index_pages import (
 )
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.plans.index_load import set_aside
-from shelfgauge.plans.listing_load import load_listings
+from shelfgauge.plans.listing_load import load_pages, retry_held_pages
 from shelfgauge.plans.marts import item_days, item_months, reindex_keys, resummarise_keys
 from shelfgauge.sources.folder import Folder
-from shelfgauge.sources.scratch import materialize
+from shelfgauge.sources.scratch import materialize, short_lived_scratch
 from shelfgauge.sources.store import Store
-from shelfgauge.sources.tables import INDEX_RESPONSES, LISTING_RESPONSES, RAW_INDEX
+from shelfgauge.sources.tables import (
+    INDEX_RESPONSES,
+    LISTING_PAGE_LOG,
+    LISTING_RESPONSES,
+    RAW_INDEX,
+)
 from shelfgauge.streaming.runner import run_available
 
 
@@ -29,14 +35,29 @@ def ingest_listing_pages(
     now: datetime,
     files_per_batch: int | None = None,
 ) -> None:
-    """Load newly landed listing pages, and summarise every item-day they touch afresh."""
+    """Load newly landed listing pages, and summarise every item-day they touch afresh.
+
+    The stream never returns to a file, so pages that it held for want of an active item or of a
+    usable catalog are retried first.
+    """
+    catalog = Catalog.of(catalog_pages)
 
     def step(pages: DataFrame) -> None:
-        resummarise_keys(store, item_days(load_listings(store, pages, catalog_pages)), now)
+        resummarise_keys(store, item_days(load_pages(store, pages, catalog, now)), now)
 
+    admit_held_pages(store, landing, catalog, now)
     run_available(store, "listing_pages", landing.stream(LISTING_RESPONSES, files_per_batch), step)
 
 
+def admit_held_pages(store: Store, landing: Folder, catalog: Catalog, now: datetime) -> None:
+    """Load the held pages that ``catalog`` admits, and summarise their item-days afresh."""
+    with short_lived_scratch(), store.transaction():
+        if store.has(LISTING_PAGE_LOG):
+            added = retry_held_pages(store, landing.read(LISTING_RESPONSES), catalog, now)
+            if not added.isEmpty():
+                resummarise_keys(store, item_days(added), now)
+
+
 def ingest_index_pages(
     store: Store, landing: Folder, now: datetime, files_per_batch: int | None = None
 ) -> None:

@@ -4,16 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from shelfgauge.queries.lookup import all_queries
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, recording_writes, written_frames
 
 
 @dataclass
 class Answer:
-    """A query's collected result, which stands in for its frame."""
+    """A query's collected result, which stands in for its frame, and the plans that made it."""
 
     columns: list[str]
     rows: list
-    plan: str
+    plans: list[str]
 
     def collect(self):
         return self.rows
@@ -24,11 +24,13 @@ class Answers:
 
     def __init__(self, spark, path, names):
         def answer(name):
-            frame = all_queries()[name](spark, path)
-            return Answer(frame.columns, frame.collect(), physical_plan(frame))
+            with written_frames() as written:
+                frame = all_queries()[name](spark, path)
+            plans = [*(write.plan for write in written), physical_plan(frame)]
+            return Answer(frame.columns, frame.collect(), plans)
 
         self.path = path
-        with ThreadPoolExecutor(6) as pool:
+        with recording_writes(), ThreadPoolExecutor(6) as pool:
             self._futures = {name: pool.submit(answer, name) for name in names}
 
     def __getitem__(self, name):

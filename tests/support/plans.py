@@ -1,4 +1,44 @@
+"""Look at the plans of frames, including those that a job writes on its way."""
+
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
+from unittest import mock
+
+from pyspark.sql import DataFrameWriter
+
+_written = ContextVar("written", default=None)
+
+
+class Write(NamedTuple):
+    plan: str
+    files: list[str]
+
+
 def physical_plan(frame):
     """What ``frame.explain("formatted")`` prints."""
     jvm = frame.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def recording_writes():
+    """While this is active, ``written_frames`` works in any thread."""
+    parquet = DataFrameWriter.parquet
+
+    def record(writer, path):
+        if (written := _written.get()) is not None:
+            written.append(Write(physical_plan(writer._df), writer._df.inputFiles()))
+        parquet(writer, path)
+
+    return mock.patch.object(DataFrameWriter, "parquet", record)
+
+
+@contextmanager
+def written_frames():
+    """A list that gets a ``Write`` for every frame that the block stores."""
+    written = []
+    token = _written.set(written)
+    try:
+        yield written
+    finally:
+        _written.reset(token)

@@ -43,13 +43,13 @@ def landing(tables, store):
     return tables
 
 
-def test_a_run_that_is_stopped_in_every_step_ends_like_any_other(store, landing):
+def test_a_run_that_is_stopped_in_every_step_and_resumed_days_later_ends_as_usual(store, landing):
     with stopping_at_publish():
         run_all(store, landing, NOW)
-    for minutes in range(5):
+    for days in range(5):
         with stopping_at_publish(2):
-            run_all(reopened(store), landing, NOW + timedelta(minutes=minutes))
-    figures = run_all(store, landing, NOW + timedelta(hours=1))
+            run_all(reopened(store), landing, NOW + timedelta(days=days))
+    figures = run_all(store, landing, NOW + timedelta(days=5))
 
     assert figures.first().asDict() == FIGURES
     assert run_all(store, landing, NOW).first().asDict() == FIGURES
@@ -59,6 +59,17 @@ def test_a_run_that_is_stopped_in_every_step_ends_like_any_other(store, landing)
     assert {"listings added: 2", "warnings: 2", "index keys added: 1"} <= set(closing.splitlines())
 
 
+def test_a_stopped_run_can_be_abandoned_and_failures_reach_the_closing_alert(store, landing):
+    landing.add(declared.LISTING_RESPONSES, {"api_call_id": "bad", "body": xml_page(code="30")})
+    landing.add(declared.LISTING_RESPONSES, {"item_code": "B", "body": xml_page(code="21")})
+    with stopping_at_publish(2):
+        run_all(store, landing, NOW)
+    assert run_all(store, landing, LATER, afresh=True).first().listing_age_days == 23
+    (closing,) = store.read(declared.ALERTS).where("job = 'run-all'").collect()
+    counts = {"KOSTAT failed runs: 1", "KOSTAT requests without data: 1", "ECOS failed runs: 0"}
+    assert closing.severity == "WARNING" and counts <= set(closing.message.splitlines())
+
+
 def test_a_skipped_load_is_made_up_by_the_next_run(store, landing):
     first = run_all(store, landing, NOW, skip_listings=True).first()
     assert (first.listings_added, first.index_rows_added) == (0, 1)

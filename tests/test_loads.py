@@ -1,6 +1,9 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfgauge.plans.index_load import IndexScope, load_index
@@ -35,6 +38,7 @@ from tests.support.builders import (
     xml_page,
 )
 from tests.support.compare import as_dicts, assert_rows, values
+from tests.support.plans import recording_writes, written_frames
 from tests.support.stops import reopened, stopping_at_publish
 
 JAN_4 = date(2026, 1, 4)
@@ -86,7 +90,7 @@ def test_a_listing_load_appends_quarantines_and_closes_its_runs(tables, store, f
     ]
     bad, good, _ = values(store.read(RUN_LOG), "id", "started_at", "http_status", "error_message")
     assert good == ("good", begun, 200, None)
-    assert bad == ("bad", LANDED, None, "1 requests failed, first for: A")
+    assert bad == ("bad", LANDED, None, "failed requests: 1 (A: MALFORMED)")
 
 
 def test_a_listing_load_can_be_stopped_and_repeated(store, feed):
@@ -145,7 +149,7 @@ def test_an_index_load_keeps_first_rows_of_successful_runs(store, index_pages):
     assert values(store.read(RAW_INDEX), "data_value") == [1, 3, 5, 5]
     assert values(store.read(INDEX_REJECTS), "data_value", "reason") == [(4, "MISSING_PERIOD")]
     assert outcomes(store) == [("bad", "FAILED", 0), ("good", "SUCCESS", 4)]
-    assert values(store.read(RUN_LOG), "error_message") == ["page 2: AUTH INFO-100", None]
+    assert values(store.read(RUN_LOG), "error_message") == ["page 2: AUTH INFO-100 not now", None]
 
 
 def test_an_index_load_can_be_narrowed_to_a_series_and_periods(store, index_pages):
@@ -156,6 +160,59 @@ def test_an_index_load_can_be_narrowed_to_a_series_and_periods(store, index_page
     assert values(load_index(store, index_pages), "data_value") == [1, 5, 5]
 
 
+def spoil_bodies(tables, table):
+    """Make the bodies of all files landed so far unreadable, so that any read of them fails."""
+    for file in Path(tables.path_of(table)).iterdir():
+        rows = pq.read_table(file).drop_columns("body")
+        pq.write_table(rows.append_column("body", pa.array([0.5] * len(rows), pa.float64())), file)
+
+
+def test_a_repeated_listing_load_reads_only_new_bodies(tables, store, feed, either_plan):
+    load_listings(store, *feed)
+    other_run = {"api_call_id": "old", "collected_at": datetime(2025, 7, 1), "body": xml_page()}
+    load_listings(store, tables.add(LISTING_RESPONSES, other_run), feed[1])
+    spoil_bodies(tables, LISTING_RESPONSES)
+
+    late = {"api_call_id": "good", "collected_at": datetime(2026, 4, 1), "body": xml_page(offer(9))}
+    pages = tables.add(LISTING_RESPONSES, late)
+    assert values(load_listings(store, pages, feed[1]), "sale_price") == [9]
+    assert ("good", "SUCCESS", 4) in outcomes(store)
+
+    batch = tables.add(LISTING_RESPONSES, late).where("collected_at >= '2026-04-01'")
+    with recording_writes(), written_frames() as written:
+        load_listings(store, batch, feed[1])
+    logs = {file for write in written for file in write.files if LISTING_PAGE_LOG.name in file}
+    assert logs and not any("month=202507" in file for file in logs)
+
+
+def test_a_late_retry_reopens_only_its_run_and_reads_only_its_months(tables, store, either_plan):
+    long_ago = {"body": json_page(index_row(1, period="202501"))}
+    load_index(store, tables.add(INDEX_RESPONSES, long_ago))
+    spoil_bodies(tables, INDEX_RESPONSES)
+    second = {"api_call_id": "bad", "page_no": 2}
+    first = {"api_call_id": "bad", "body": json_page(index_row(6))}
+    pages = tables.add(INDEX_RESPONSES, first, {**second, "body": json_error("602")})
+    assert load_index(store, pages).isEmpty()
+
+    pages = tables.add(INDEX_RESPONSES, {**second, "body": json_page(index_row(7, "B"))})
+    with recording_writes(), written_frames() as written:
+        assert values(load_index(store, pages), "data_value") == [6, 7]
+    assert outcomes(store) == [("bad", "SUCCESS", 2), ("run", "SUCCESS", 1)]
+    assert not any("month=202501" in file for write in written for file in write.files)
+
+    spoil_bodies(tables, INDEX_RESPONSES)
+    version = store.version
+    assert load_index(store, tables.read(INDEX_RESPONSES)).isEmpty() and store.version == version
+
+
+def test_a_run_log_batch_scans_the_other_months_once(tables, store):
+    runs = tables.add(RUN_LOG, {"id": "run"}, {"id": "old", "started_at": datetime(2025, 7, 1)})
+    store.append(RUN_LOG, runs)
+    with recording_writes(), written_frames() as written:
+        merge_run_events(store, tables.add(RUN_EVENTS, {"event_type": "SUCCESS"}))
+    assert ["month=202507" in "".join(write.files) for write in written] == [True, False]
+
+
 def test_equal_code_links_are_inserted_once(tables, store, feed):
     other_series = {"item_code1": "B", "stat_code": "other"}
     store.append(RAW_INDEX, tables.add(RAW_INDEX, {"item_name1": "Tea"}, other_series))

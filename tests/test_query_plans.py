@@ -7,9 +7,9 @@ import pytest
 
 from shelfgauge.operators.summary import daily_price_summary, price_trend
 from shelfgauge.plans import marts
-from shelfgauge.queries import feeds, operations
+from shelfgauge.queries import feeds, operations, quality
 from shelfgauge.queries.lookup import all_queries
-from shelfgauge.sources.tables import DAILY_SUMMARY, RAW_LISTINGS
+from shelfgauge.sources.tables import DAILY_SUMMARY, RAW_INDEX, RAW_LISTINGS
 from tests.support.builders import NOW, listings
 from tests.support.plans import physical_plan
 
@@ -20,9 +20,12 @@ def steps(frame, name):
 
 
 @pytest.mark.parametrize("name", sorted(all_queries()))
-def test_no_query_has_a_cross_join_or_a_python_step(answers, name):
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
-        assert step not in answers[name].plan
+def test_no_query_has_a_cross_join_or_python_but_for_unusual_pages(answers, name):
+    for plan in answers[name].plans:
+        for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "InPandas"):
+            assert step not in plan
+        called = re.findall(r"^\(\d+\) ArrowEvalPython\n.*\nArguments: \[(\w+)", plan, re.MULTILINE)
+        assert set(called) == ({"read_unusual_pages"} if "EvalPython" in plan else set())
 
 
 def test_the_summary_of_modest_input_is_one_pruned_scan_and_one_shuffle(tables):
@@ -46,6 +49,24 @@ def test_a_dated_read_lists_only_its_own_month(tables, store):
     assert "EqualTo(price_date,2026-01-04)" in physical_plan(rows)
 
 
+@pytest.mark.parametrize(
+    ("check", "pushed"),
+    [
+        (quality.check_listing_freshness, "ReadSchema: struct<price_date:date>"),
+        (quality.check_index_freshness, "ReadSchema: struct<time_period:string>"),
+        (quality.check_completeness, "EqualTo(price_date,2026-03-01)"),
+        (quality.check_null_ratio, "EqualTo(price_date,2026-03-01)"),
+        (quality.check_index_range, "EqualTo(time_period,202603)"),
+    ],
+)
+def test_a_single_check_reads_only_the_newest_slice(spark, tables, store, check, pushed):
+    store.append(RAW_LISTINGS, tables.add(RAW_LISTINGS, {}, {"price_date": date(2026, 1, 4)}))
+    store.append(RAW_INDEX, tables.add(RAW_INDEX, {}, {"time_period": "202601"}))
+    result = check(spark, store.root)
+    assert pushed in physical_plan(result)
+    assert [path for path in result.inputFiles() if "/month=202603/" not in path] == []
+
+
 def test_one_items_trend_filters_in_the_scan(tables, store):
     store.append(RAW_LISTINGS, tables.add(RAW_LISTINGS, *listings([1])))
     marts.refresh_summary(store, NOW)

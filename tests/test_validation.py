@@ -162,7 +162,7 @@ def test_catalog_drift_is_reported_once_and_field_drift_until_it_ends(tables, st
     tables.add(CATALOG_RESPONSES, {"body": catalog_page(A="Tea", B="rice")})
     tables.add(INDEX_RESPONSES, {"body": json_page(index_row(1, NOTE=None))})
     assert check_drift(tables, store, LATER) == [("ECOS", True), ("KOSTAT", True)]
-    details = ["added: B; renamed: A", "added: NOTE"]
+    details = ["added B: 'rice'; renamed A: 'tea' -> 'Tea'", "added: NOTE"]
     assert values(store.read(SCHEMA_BASELINE).where("drift_detected"), "drift_details") == details
     assert values(store.read(ALERTS).where("severity = 'WARNING'"), "message") == details
 
@@ -175,3 +175,5 @@ def test_an_unusable_page_never_becomes_a_baseline(tables, store):
     tables.add(INDEX_RESPONSES, {"body": json_page()}, {"body": None})
     assert check_drift(tables, store, NOW) == [("ECOS", False), ("KOSTAT", False)]
     assert store.read(SCHEMA_BASELINE).isEmpty()
+    (message,) = values(store.read(ALERTS), "message")
+    assert "KOSTAT could not be checked" in message and "not changed" not in message
