@@ -67,7 +67,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             for rows in text_slices(batch["text"]):
                 yield _windows_of(batch[rows], window)
 
-    windows = docs.join(broadcast_if_small(doubtful), "doc_id").mapInArrow(single_windows, _STRETCH)
+    reread = docs.join(broadcast_if_small(store(doubtful.select("doc_id"))), "doc_id", "left_semi")
+    windows = reread.join(doubtful, "doc_id").mapInArrow(single_windows, _STRETCH)
     copies = _mark_copies(store(windows)).unionByName(stretches.drop("varies")).where("is_copy")
     stop = F.col("start") + F.col("windows") + (window - 1)
     return _merged(copies.select("doc_id", "start", stop.alias("stop")))
@@ -92,7 +93,7 @@ def _revealed_stretches(docs: DataFrame, window: int) -> DataFrame:
         .where("shared")
         .drop("shared")
     )
-    return stretches.join(broadcast_if_small(shared), "anchor")
+    return stretches.join(shared, "anchor")
 
 
 @stored
@@ -106,7 +107,7 @@ def _mark_copies(stretches: DataFrame) -> DataFrame:
         .drop("last")
     )
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
-    marked = stretches.join(broadcast_if_small(firsts), key, "left")
+    marked = stretches.join(firsts, key, "left")
     return marked.withColumn("is_copy", is_copy).drop("first", "content")
 
 
