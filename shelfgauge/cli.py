@@ -92,6 +92,8 @@ def build_parser() -> ArgumentParser:
 
     sub = command(commands.expire)
     sub.add_argument("--keep-from", type=date.fromisoformat, required=True, help="price date")
+    sub = command(commands.compact)
+    sub.add_argument("--min-folders", type=int, default=8, help="per month; default: %(default)s")
     command(commands.unused_folders)
 
     sub = command(commands.stream, landing=True)

@@ -160,6 +160,15 @@ def expire(store: Store, args: Namespace) -> DataFrame:
     return retention.expire_listings(store, args.keep_from, args.now).orderBy("price_month")
 
 
+def compact(store: Store, args: Namespace) -> DataFrame:
+    """Merge the folders that many loads have left in a month."""
+    merged = [
+        {"table_name": table.name, "folders_merged": store.compact(table, args.min_folders)}
+        for table in tables.STORED_TABLES
+    ]
+    return literal_rows(store.spark, {"table_name": "string", "folders_merged": "int"}, merged)
+
+
 def unused_folders(store: Store, args: Namespace) -> None:
     """Print the folders that the store no longer uses, one per line."""
     for table in tables.STORED_TABLES:

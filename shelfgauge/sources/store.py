@@ -13,6 +13,7 @@ so a frame keeps showing the rows it was read with. There may be one writer at a
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -192,6 +193,25 @@ class Store:
             self.drop_months(table, months)
             self.append(table, rows.where(table.month().isin(list(months))))
 
+    def compact(self, table: Table, min_folders: int = 2) -> int:
+        """Rewrite each month that has ``min_folders`` or more as one folder; return how many went.
+
+        Folders that a reader of ``take_unseen`` has yet to take are left for a later time.
+        """
+        with self.transaction():
+            readers = [name for name in self._marks if name.startswith(f"seen/{table.name}/")]
+            paths = {part.path for part in self._parts(table) if not part.attached}
+            paths.intersection_update(*(self._marks[name] for name in readers))
+            settled = [part for part in self._parts(table) if part.path in paths]
+            per_month = Counter(part.month for part in settled)
+            if stale := [part for part in settled if per_month[part.month] >= min_folders]:
+                written = self._write(table, self._scan(table, stale))
+                self._swap(table, stale, written)
+                for name in readers:
+                    seen = set(self._marks[name]).difference(part.path for part in stale)
+                    self.set_mark(name, [*sorted(seen), *(part.path for part in written)])
+        return len(stale)
+
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of the table that this version does not use: replaced, dropped or unpublished."""
         used = {self._resolve(part) for part in self._parts(table)}

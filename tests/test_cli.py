@@ -57,6 +57,7 @@ def test_the_jobs_one_by_one(spark, tmp_path, run):
     assert values(spark.read.parquet(f"{tmp_path}/trend"), "median_price") == [15, 50]
 
     assert run("expire --keep-from 2026-02-01")[1] == ["202601", "true", "1", "0", "1"]
+    assert ["raw_listings", "2"] in run("compact --min-folders 2")
     assert any("raw_listings" in path for (path,) in run("unused-folders"))
 
 

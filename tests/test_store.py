@@ -179,3 +179,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_scratch_folder(cluster, "rows")
+
+
+def test_compaction_keeps_the_rows_and_what_readers_have_seen(spark, store):
+    for medians in ({JAN_4: 1}, {JAN_11: 2}, {FEB_1: 3}):
+        store.append(DAILY_SUMMARY, summaries(spark, medians))
+    store.take_unseen(DAILY_SUMMARY, "reader")
+    store.append(DAILY_SUMMARY, summaries(spark, {date(2026, 1, 18): 4}))
+    before = stored_medians(store)
+
+    assert (store.compact(DAILY_SUMMARY), store.compact(DAILY_SUMMARY)) == (2, 0)
+    assert stored_medians(store) == before and len(store.read(DAILY_SUMMARY).inputFiles()) == 3
+    assert values(store.take_unseen(DAILY_SUMMARY, "reader"), "median_price") == [4]
