@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every ASCII character but the letters and digits. All other characters belong to words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but the letters and digits; all other characters belong to words. Listed
+# singly they compile to a bit set, which Java tests much faster than a series of ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def ascii_lower(text: Column) -> Column:
