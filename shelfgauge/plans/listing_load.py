@@ -72,13 +72,18 @@ def load_listings(
 
 
 def retry_held_pages(store: Store, pages: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
-    """Load the held pages that ``catalog`` admits, leaving pages that no load has seen alone."""
+    """Load the held pages that ``catalog`` admits.
+
+    Pages that no load has seen, and listings that a scope has left out, are not held and stay.
+    """
     with store.transaction():
         unfinished = store.read(LISTING_PAGE_LOG).where(~F.col("finished"))
         if not (months := LISTING_PAGE_LOG.months_in(unfinished)):
             return _nothing(store)
         due = _due_pages(pages, store.read(LISTING_PAGE_LOG, months), catalog).where("seen")
-        return _load(store, with_bodies(due, pages), catalog, now, ALL_LISTINGS)
+        rejects = store.read(LISTING_REJECTS, months).where("pos = 0").select("page_id", "reason")
+        held = due.join(rejects, "page_id", "left").where("reason = 'INACTIVE_ITEM' OR NOT judged")
+        return _load(store, with_bodies(held.drop("reason"), pages), catalog, now, ALL_LISTINGS)
 
 
 def load_pages(

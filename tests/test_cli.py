@@ -43,7 +43,9 @@ def test_the_jobs_one_by_one(spark, tmp_path, run):
     assert len(run("repair --since 2026-03-01")) == 4
     assert run("merge-run-events")[1:] == [["RUNNING", "1"]]
     assert len(run("status -n 1")) == 2
-    for without_findings in ("retry-held", "report-failures", "retract-failed"):
+    # The February listing was left out by the scopes above, and a retry does not fetch it.
+    assert run("retry-held")[1:] == [["run", "0", "0", "1", "NULL"]]
+    for without_findings in ("report-failures", "retract-failed"):
         assert len(run(without_findings)) == 1
 
     results = run("validate --as-of 2026-03-02 --expected-items 1 --max-listing-age-days 0")
