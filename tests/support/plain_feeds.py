@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import ANY
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
@@ -77,6 +78,19 @@ def entries_of(page):
     return {e["ic"]: (e.get("in", ""), e.get("ed", "")) for e in page["items"] if e.get("ic")}
 
 
+def differences(old, new):
+    changes = {
+        "ADDED": new.keys() - old.keys(),
+        "REMOVED": old.keys() - new.keys(),
+        "RENAMED": [code for code in old.keys() & new.keys() if old[code] != new[code]],
+    }
+    return [
+        {"item_code": code, "change": kind, "old_name": old.get(code), "new_name": new.get(code)}
+        for kind, codes in changes.items()
+        for code in codes
+    ]
+
+
 def json_object(text):
     try:
         value = json.loads(text or "", parse_float=Decimal)
@@ -153,27 +167,45 @@ class PlainFeeds:
                     rows.append(open_row)
         return rows
 
-    def catalog_drift(self):
+    def _baseline_names(self):
         baselines = sorted(
             (row["checked_at"], row["baseline_id"], row["baseline_value"])
             for row in self._table("schema_baseline")
             if (row["source"], row["check_type"]) == ("KOSTAT", "item_catalog")
         )
         baseline = json_object(baselines[-1][2]) if baselines else None
-        if baseline is None or not self._catalogs:
-            return []
-        old = {code: (entry or {}).get("name") for code, entry in baseline.items()}
+        return baseline and {code: (entry or {}).get("name") for code, entry in baseline.items()}
+
+    def catalog_drift(self):
+        old = self._baseline_names()
         new = {item["item_code"]: item["item_name"] for item in self.catalog_snapshot()}
-        changes = {
-            "ADDED": new.keys() - old.keys(),
-            "REMOVED": old.keys() - new.keys(),
-            "RENAMED": [code for code in old.keys() & new.keys() if old[code] != new[code]],
-        }
-        return [
-            {"item_code": c, "change": kind, "old_name": old.get(c), "new_name": new.get(c)}
-            for kind, codes in changes.items()
-            for c in codes
-        ]
+        return differences(old, new) if old is not None and self._catalogs else []
+
+    def catalog_drift_alerts(self):
+        old, rows = self._baseline_names(), []
+        for page in self._catalog_pages:
+            found, outcome, total = [], "ERROR", None
+            if page["items"]:
+                new = {code: name for code, (name, _) in entries_of(page).items()}
+                found = [] if old is None else differences(old, new)
+                outcome, total, old = "BASELINE" if old is None else "UNCHANGED", len(new), new
+            quiet = {"item_code": "", "change": outcome, "old_name": None, "new_name": None}
+            rows += [{**page, **row, "total_items": total} for row in found or [quiet]]
+        return [{**row, "message": ANY} for row in rows]
+
+    def collection_failures(self):
+        bad = (page for page in self._listing_pages if page["status"] in ("MALFORMED", "ERROR"))
+        failing = [{**page, "source": "KOSTAT"} for page in bad]
+        for *_, page in grouped(self._index_pages, itemgetter("api_call_id", "page_no")).values():
+            if page["status"] in ("MALFORMED", "AUTH", "RATE_LIMIT", "RETRY"):
+                message = page["reply"] and (page["reply"]["RESULT"].get("MESSAGE") or "")
+                no_request = dict.fromkeys(("item_code", "start_date", "end_date"))
+                failing.append({**page, **no_request, "source": "ECOS", "result_msg": message})
+        rows = []
+        for pages in grouped(failing, request_of).values():
+            first = min(pages, key=itemgetter("page_no", "page_id"))
+            rows.append({**first, "failed_pages": len(pages), "reason": first["status"]})
+        return [{**row, "run_error": ANY} for row in rows]
 
     def load_listings(self):
         names = self._active_names()
