@@ -236,9 +236,9 @@ def _register(spark: SparkSession) -> None:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes local paths as ``file:/folder``, and without percent-encoding."""
+    """Accept paths as Hadoop writes them too: ``s3a://``, and ``file:/`` without encoding."""
     if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
     return fs.LocalFileSystem(), posixpath.abspath(re.sub("^file:/*", "/", path))
 
 
