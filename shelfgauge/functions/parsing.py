@@ -13,9 +13,9 @@ _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
-# From the previous match, everything up to the next JSON number that is a value, and that number.
+# From the previous match: strings, punctuation and plain integers, and then any other number.
 _UP_TO_JSON_NUMBER = r"""(?sx)
-    \G ( (?: "(?: [^"\\]++ | \\. )*+" | [^"\d-]++ )*+ )
+    \G ( (?: "(?: [^"\\]++ | \\. )*+" | [^"\d-]++ | (?: 0 | -?[1-9]\d{0,17}+ ) (?![\d.eE]) )*+ )
     ( -? (?: 0 | [1-9]\d*+ ) (?: \.\d++ )?+ (?: [eE][+-]?\d++ )?+ ) (?= \s*+ [,}\]] )
 """
 _STRICT_JSON = {
@@ -52,7 +52,7 @@ def parse_json_object(text: Column) -> Column:
     """The members of a JSON object as a map of texts; null unless ``text`` is exactly one object.
 
     ``from_json`` stops reading after the first value. Inside a wrapper, anything that follows
-    that value breaks the document and is noticed. Numbers are put in quotes first, so that they
+    that value breaks the document and is noticed. Fractions are put in quotes first, so that they
     keep their digits as written instead of passing through a double.
     """
     quoted = F.regexp_replace(text, _UP_TO_JSON_NUMBER, '$1"$2"')
