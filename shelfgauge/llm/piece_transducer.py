@@ -30,8 +30,8 @@ from shelfgauge.llm.workers import text_slices
 
 # In a unigram model a fallback arc weighs this much more than the heaviest piece.
 _FALLBACK_PENALTY = 10.0
-_REMEMBERED_ARCS = 1 << 21
-_LATTICE_BYTES = 256 * 1024
+_REMEMBERED_ARCS = 1 << 20
+_LATTICE_BYTES = 64 * 1024
 # Words are searched side by side up to this many bytes.
 _SWEPT_DEPTHS = 128
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -49,22 +49,22 @@ class _MergeAcceptor:
     """Which piece may follow which in a BPE encoding. Arcs are worked out when first needed."""
 
     def __init__(self, labels: list[str], scores: dict[str, float]) -> None:
-        self._scores = scores
-        self._histories = [self._history(label) for label in labels]
+        self._labels, self._scores = labels, scores
+        self._history_of = cache(lambda label: self._history(labels[label]))
         self._pairs = np.full(_REMEMBERED_ARCS, -1, np.int64)
         self._allowed = np.zeros(_REMEMBERED_ARCS, bool)
 
-    def can_form(self, label: int, text: str) -> bool:
+    def can_form(self, text: str) -> bool:
         """Whether merging the piece's own characters ends in the piece."""
-        return self._histories[label][-1].first == text
+        return self._history(text)[-1].first == text
 
     def allows(self, lasts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        pairs = lasts.astype(np.int64) * len(self._histories) + labels
+        pairs = lasts.astype(np.int64) * len(self._labels) + labels
         slots = (pairs * 0x9E3779B1 >> 16) & (_REMEMBERED_ARCS - 1)
         allowed = self._allowed[slots]
         if len(missed := np.flatnonzero(self._pairs[slots] != pairs)):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            apart = [self.stay_apart(*divmod(pair, len(self._histories))) for pair in new.tolist()]
+            apart = [self.stay_apart(*divmod(pair, len(self._labels))) for pair in new.tolist()]
             allowed[missed] = np.array(apart)[places]
             # Several new pairs may want one slot. The answer stored is that of the pair stored.
             self._pairs[slots[missed]] = pairs[missed]
@@ -85,7 +85,7 @@ class _MergeAcceptor:
 
     def stay_apart(self, left_label: int, right_label: int) -> bool:
         """Whether both pieces form before a merge across them is due. Ties go to the left."""
-        lefts, rights = iter(self._histories[left_label]), iter(self._histories[right_label])
+        lefts, rights = iter(self._history_of(left_label)), iter(self._history_of(right_label))
         left, right = next(lefts, None), next(rights, None)
         while left and right:
             across = self._scores.get(left.last + right.first, -math.inf)
@@ -196,7 +196,7 @@ class PieceTransducer:
         joined = np.zeros((256, 256), bool)
         joined[:, 0x80:0xC0] = True
         for label, text in enumerate(labels):
-            if text and (not self._acceptor or self._acceptor.can_form(label, text)):
+            if text and (not self._acceptor or self._acceptor.can_form(text)):
                 state = 0
                 for byte in text.encode():
                     state = transitions.setdefault(state * 256 + byte, len(transitions) + 1)

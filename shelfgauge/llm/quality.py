@@ -15,7 +15,7 @@ from shelfgauge.llm import arrays
 from shelfgauge.llm.attention import AttentionNetwork
 from shelfgauge.llm.passages import FEATURES, passage_features
 from shelfgauge.llm.staging import one_row_per_id, sample_filter, store
-from shelfgauge.llm.workers import prepare_workers, text_slices
+from shelfgauge.llm.workers import prepare_workers, text_slices, with_fields
 from shelfgauge.sources.scratch import short_lived_scratch
 
 _PASSAGE_BYTES = FEATURES * np.dtype(np.float16).itemsize
@@ -59,8 +59,7 @@ class QualityClassifier:
         Each row is scored on its own whole text, without a shuffle, so equal texts get equal
         scores. A null or empty text is one empty passage.
         """
-        result = self._judged(docs)
-        return docs.withColumns({"score": result["score"], "attention": result["attention"]})
+        return with_fields(docs, self._judged(docs), "score", "attention")
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs`` that score at least ``threshold``, unchanged."""

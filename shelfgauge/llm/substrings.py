@@ -19,7 +19,7 @@ from shelfgauge.llm import arrays
 from shelfgauge.llm.recompression import window_anchors
 from shelfgauge.llm.staging import broadcast_if_small, one_row_per_id, store, stored
 from shelfgauge.llm.words import Words
-from shelfgauge.llm.workers import prepare_workers, text_slices
+from shelfgauge.llm.workers import prepare_workers, text_slices, with_fields
 
 _STRETCH = "doc_id long, anchor long, content long, start int, windows int"
 
@@ -42,14 +42,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = one_row_per_id(docs).drop("removed_spans")
     spans = broadcast_if_small(_repeated_spans(docs.select("doc_id", "text"), window))
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")("text", "removed_spans")
-    return docs.join(spans, "doc_id", "left").withColumns(
-        {
-            "text": cut["text"],
-            "removed_spans": F.coalesce("removed_spans", F.array()),
-            "n_words": cut["n_words"],
-            "n_removed": cut["n_removed"],
-        }
-    )
+    marked = docs.join(spans, "doc_id", "left")
+    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    return with_fields(marked, cut, "text", "n_words", "n_removed")
 
 
 @stored

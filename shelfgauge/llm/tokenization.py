@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfgauge.llm.piece_model import PieceModel
 from shelfgauge.llm.piece_transducer import PieceTransducer
-from shelfgauge.llm.workers import prepare_workers, text_slices
+from shelfgauge.llm.workers import prepare_workers, text_slices, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MAX_MODEL_BYTES = 64 * 1024 * 1024
 # Equal words within this much text are searched once.
-_ENCODED_AT_ONCE = 3 * 1024 * 1024
+_ENCODED_AT_ONCE = 2 * 1024 * 1024
 
 
 class Tokenizer:
@@ -56,12 +56,9 @@ class Tokenizer:
             parts = text_slices(texts, _ENCODED_AT_ONCE)
             return pa.concat_arrays([self._encode_slice(texts[rows], verify) for rows in parts])
 
-        result = encoded("text")
-        added = {
-            "token_ids": result["token_ids"],
-            "n_tokens": F.size(result["token_ids"]).cast("long"),
-        }
-        return docs.withColumns(added | {"round_trip": result["round_trip"]} if verify else added)
+        fields = ("token_ids", "round_trip") if verify else ("token_ids",)
+        docs = with_fields(docs, encoded("text"), *fields)
+        return docs.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` of ``token_ids``. A null or empty list gives the empty text.

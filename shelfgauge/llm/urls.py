@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfgauge.llm.staging import BROADCAST_BYTES, BROADCAST_ROWS, store
 from shelfgauge.llm.text import ascii_lower
-from shelfgauge.llm.workers import prepare_workers
+from shelfgauge.llm.workers import prepare_workers, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -124,8 +124,7 @@ def _match_in_trie(pages: DataFrame, rules: DataFrame) -> DataFrame:
         matches = map(trie.value.best, hosts.to_pylist(), paths.to_pylist())
         return pa.array([(m.rule, m.verdict) if m else (None, None) for m in matches], _MATCH)
 
-    match = best_rule("host", "path")
-    return pages.withColumns({"rule": match["rule"], "verdict": match["verdict"]})
+    return with_fields(pages, best_rule("host", "path"), "rule", "verdict")
 
 
 def _match_by_join(pages: DataFrame, rules: DataFrame) -> DataFrame:

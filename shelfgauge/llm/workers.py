@@ -12,14 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import shelfgauge
+from shelfgauge.functions.evaluation import evaluated_once
 from shelfgauge.sources.files import Location
 from shelfgauge.sources.scratch import new_scratch_folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 _SLICE_BYTES = 512 * 1024
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -44,6 +46,15 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
+    """Add fields of the struct that a Python function returns, as columns.
+
+    A filter on one of them would otherwise call the function again, in a second worker per task.
+    """
+    called = rows.withColumn(names[0], evaluated_once(result))
+    return called.withColumns({name: F.col(names[0])[name] for name in names})
+
+
 def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cover the rows with slices of about ``size`` bytes of text. No text is ever cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

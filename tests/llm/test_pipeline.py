@@ -6,6 +6,7 @@ import corpus_pipeline
 from shelfgauge.llm import queries
 from tests.llm.support import by_id, frame, prose, with_extra_columns
 from tests.support.compare import values
+from tests.support.plans import physical_plan
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE, LEAK, ORIGINAL = prose(-1001, 66), prose(-1002, 22), prose(-1003, 330)
@@ -63,6 +64,7 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     docs = frame(spark, SCHEMA, [(*row, None, None, None) for row in rows])
     docs = with_extra_columns(docs, "score", "component_id", "n_removed", "row_key", "token_ids")
     result = stage(spark, docs, folder)
+    assert physical_plan(result).count(") ArrowEvalPython") <= 1
     assert result.dtypes[:5] == docs.dtypes[:5]
     assert (len(result.columns) == 5) == (name != "tokenization")
     kept = values(result, "doc_id")
