@@ -15,7 +15,9 @@ _DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 # From the previous match: strings, punctuation and plain integers, and then any other number.
 _UP_TO_JSON_NUMBER = r"""(?sx)
-    \G ( (?: "(?: [^"\\]++ | \\. )*+" | [^"\d-]++ | (?: 0 | -?[1-9]\d{0,17}+ ) (?![\d.eE]) )*+ )
+    \G ( (?: " [^"\\]*+ (?: \\. [^"\\]*+ )*+ " [:,\x20]*+
+           | [^"\d-]++
+           | (?: 0 | -?[1-9]\d{0,17}+ ) (?![\d.eE]) )*+ )
     ( -? (?: 0 | [1-9]\d*+ ) (?: \.\d++ )?+ (?: [eE][+-]?\d++ )?+ ) (?= \s*+ [,}\]] )
 """
 _STRICT_JSON = {
