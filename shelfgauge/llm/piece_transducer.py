@@ -182,10 +182,14 @@ class PieceTransducer:
         flat = ids.flatten().fill_null(-1).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id)
         offsets = arrays.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        joined = pc.binary_join(arrays.list_array(offsets, self._surfaces.take(flat)), b"")
+        # A control piece writes nothing, but the bytes on its two sides form no character together.
+        cuts = np.union1d(offsets, np.flatnonzero(self._is_control[flat]))
+        joined = pc.binary_join(arrays.list_array(cuts, self._surfaces.take(flat)), b"")
+        parts = [_as_text(content) for content in joined.to_pylist()]
+        rows = zip(pairwise(np.searchsorted(cuts, offsets)), pairwise(offsets), strict=True)
         texts = [
-            _as_text(content[self._prefix_length(flat[start:stop]) :])
-            for content, (start, stop) in zip(joined.to_pylist(), pairwise(offsets), strict=True)
+            "".join(parts[first:last])[self._prefix_length(flat[start:stop]) :]
+            for (first, last), (start, stop) in rows
         ]
         return pa.array(texts, pa.string())
 
@@ -218,6 +222,7 @@ class PieceTransducer:
                 byte = int(piece.text.strip("<>"), 16)
                 self._byte_ids[byte], surfaces[piece_id] = piece_id, bytes([byte])
         self._surfaces = pa.array(surfaces, pa.binary())
+        self._is_control = np.array([piece.kind == Kind.CONTROL for piece in pieces])
 
     def _lattice(self, content: np.ndarray, remaining: np.ndarray) -> list[np.ndarray]:
         """Compose words with the lexicon: each arc's first state, length in bytes and label.

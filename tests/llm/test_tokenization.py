@@ -3,7 +3,7 @@ import struct
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from shelfgauge.llm import queries
@@ -83,6 +83,7 @@ def test_odd_texts_encode_and_decode_as_in_the_library(both):
 
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.integers(0, 300) | st.sampled_from([28705, 259, 272, 1]), max_size=12))
+@example([197, 1, 131])
 def test_any_ids_decode_as_in_the_library(both, ids):
     transducer, library = both
     ids = [number % library.get_piece_size() for number in ids]
