@@ -2,7 +2,7 @@
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
@@ -36,9 +36,11 @@ class Normalizer:
     """A deterministic transducer: longest-match rewrite rules, then the white-space rules.
 
     The rewrite rules come compiled in the model, as a double-array trie and their replacements.
+    What ``protected`` matches is not rewritten.
     """
 
     rules: bytes
+    protected: re.Pattern[bytes] | None
     adds_prefix: bool
     trims_spaces: bool
 
@@ -57,6 +59,10 @@ class Normalizer:
         units = memoryview(self.rules)[4:replacements].cast("I")
         start = 0
         while start < len(text):
+            if self.protected and (found := self.protected.match(text, start)):
+                yield found[0]
+                start = found.end()
+                continue
             output, stop = text[start : start + 1], start + 1
             state = _children(units[0])
             for at in range(start, len(text)):
@@ -96,10 +102,10 @@ class PieceModel:
             elif number in specs:
                 specs[number].update(_fields(value))
         model_type = trainer.get(3, _MODEL_TYPE_UNIGRAM)
-        kinds = {piece.kind for piece in pieces}
+        user_defined = [piece.text for piece in pieces if piece.kind == Kind.USER_DEFINED]
         unsupported = {
             "word and character models": model_type not in (_MODEL_TYPE_UNIGRAM, _MODEL_TYPE_BPE),
-            "user-defined and unused pieces": kinds & {Kind.USER_DEFINED, Kind.UNUSED},
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
             "white space as a suffix": trainer.get(24),
             "unescaped white space": not normalizer.get(5, True),
             "denormalisation rules": denormalizer.get(2),
@@ -112,12 +118,19 @@ class PieceModel:
             unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
             normalizer=Normalizer(
                 rules=normalizer.get(2, b""),
+                protected=longest_of(text.replace(" ", SPACE_MARK) for text in user_defined),
                 adds_prefix=bool(normalizer.get(3, True)),
                 trims_spaces=bool(normalizer.get(4, True)),
             ),
         )
 
 
+def longest_of(texts: Iterable[str]) -> re.Pattern[bytes] | None:
+    """A pattern for the longest of ``texts`` that begins at a place; None if there are none."""
+    longest_first = sorted((text.encode() for text in texts), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
+
+
 def _children(unit: int) -> int:
     """Where a double-array unit's children lie, relative to the unit."""
     return (unit >> 10) << ((unit & 0x200) >> 6)

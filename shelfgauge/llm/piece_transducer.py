@@ -11,6 +11,7 @@ The input is composed with three machines in turn:
 
 In a unigram model a piece weighs its negated log probability. Either way the encoding is the
 shortest path. All distinct words of a batch are searched together, one byte position at a time.
+A user-defined piece is a word of its own whose arc weighs nothing, so it is always one token.
 """
 
 import math
@@ -25,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfgauge.llm import arrays
-from shelfgauge.llm.piece_model import Kind, PieceModel
+from shelfgauge.llm.piece_model import Kind, PieceModel, longest_of
 from shelfgauge.llm.workers import text_slices
 
 # In a unigram model a fallback arc weighs this much more than the heaviest piece.
@@ -34,6 +35,7 @@ _REMEMBERED_ARCS = 1 << 20
 _LATTICE_BYTES = 64 * 1024
 # Words are searched side by side up to this many bytes.
 _SWEPT_DEPTHS = 128
+_SPELLED_KINDS = (Kind.NORMAL, Kind.USER_DEFINED)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -147,16 +149,18 @@ class PieceTransducer:
     def __init__(self, model: PieceModel) -> None:
         self.model = model
         scores = {p.text: p.score for p in model.pieces if p.kind == Kind.NORMAL}
+        user_defined = {p.text for p in model.pieces if p.kind == Kind.USER_DEFINED}
+        self._user_defined = longest_of(user_defined)
         # Arcs are labelled with piece ids. Fallback arcs have further labels: one for each
         # character that occurs only inside pieces, and the last for all other characters.
-        labels = [p.text if p.kind == Kind.NORMAL else "" for p in model.pieces]
-        labels += [*sorted(set("".join(scores)) - scores.keys()), ""]
+        labels = [p.text if p.kind in _SPELLED_KINDS else "" for p in model.pieces]
+        labels += [*sorted(set("".join(scores)) - scores.keys() - user_defined), ""]
         self._other = len(labels) - 1
         self._acceptor = _MergeAcceptor(labels, scores) if model.is_bpe else None
         fallback_score = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
         weights = [1.0 if model.is_bpe else -scores.get(text, fallback_score) for text in labels]
-        self._weights = np.array(weights)
-        self._compile_lexicon(labels)
+        self._weights = np.where([text in user_defined for text in labels], 0.0, weights)
+        self._compile_lexicon(labels, user_defined)
         self._compile_outputs()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -164,12 +168,7 @@ class PieceTransducer:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         normal = pa.array(map(self.model.normalizer, raw), pa.large_binary(), size=len(raw))
         content, offsets = arrays.flat_bytes(normal)
-        # Every path passes between two characters that no piece joins, so the search can be cut
-        # there, and equal words need to be searched only once.
-        is_cut = np.ones(len(content) + 1, bool)
-        is_cut[1:-1] = ~self._joined[(content[:-1].astype(np.uint16) << 8) | content[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._word_cuts(content, offsets)
         words = arrays.binary_array(content, cuts).dictionary_encode()
         parts = text_slices(words.dictionary, _LATTICE_BYTES)
         paths = pa.concat_arrays([self._shortest_paths(words.dictionary[part]) for part in parts])
@@ -193,14 +192,15 @@ class PieceTransducer:
         ]
         return pa.array(texts, pa.string())
 
-    def _compile_lexicon(self, labels: list[str]) -> None:
+    def _compile_lexicon(self, labels: list[str], user_defined: set[str]) -> None:
         """Build the trie. Transition ``i``, keyed by state and byte, leads to state ``i + 1``."""
         transitions: dict[int, int] = {}
         outputs: dict[int, int] = {}
         joined = np.zeros((256, 256), bool)
         joined[:, 0x80:0xC0] = True
         for label, text in enumerate(labels):
-            if text and (not self._acceptor or self._acceptor.can_form(text)):
+            needs_merges = self._acceptor and text not in user_defined
+            if text and (not needs_merges or self._acceptor.can_form(text)):
                 state = 0
                 for byte in text.encode():
                     state = transitions.setdefault(state * 256 + byte, len(transitions) + 1)
@@ -215,7 +215,7 @@ class PieceTransducer:
         pieces = self.model.pieces
         self._unknown_id = next(i for i, p in enumerate(pieces) if p.kind == Kind.UNKNOWN)
         self._byte_ids = np.full(256, self._unknown_id, np.int32)
-        surfaces = [p.text.encode() if p.kind == Kind.NORMAL else b"" for p in pieces]
+        surfaces = [p.text.encode() if p.kind in _SPELLED_KINDS else b"" for p in pieces]
         surfaces[self._unknown_id] = self.model.unknown_surface.encode()
         for piece_id, piece in enumerate(pieces):
             if piece.kind == Kind.BYTE:
@@ -224,6 +224,23 @@ class PieceTransducer:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in pieces])
 
+    def _word_cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The places that every path passes, so that equal words between them are searched once.
+
+        They lie between two characters that no piece joins, and around user-defined pieces. Of
+        those that overlap, the leftmost and then the longest counts.
+        """
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = ~self._joined[(content[:-1].astype(np.uint16) << 8) | content[1:]]
+        is_cut[offsets] = True
+        if self._user_defined:
+            for text in pairwise(offsets.tolist()):
+                for found in self._user_defined.finditer(content.data, *text):
+                    start, stop = found.span()
+                    is_cut[start:stop] = False
+                    is_cut[start] = is_cut[stop] = True
+        return np.flatnonzero(is_cut)
+
     def _lattice(self, content: np.ndarray, remaining: np.ndarray) -> list[np.ndarray]:
         """Compose words with the lexicon: each arc's first state, length in bytes and label.
 

@@ -21,7 +21,13 @@ ODD_TEXTS = [
     "naïve Straße ｆｕｌｌ ﬁ é 한국어 日本語 🙂🧬 \x00\x7f",
     "a ▁ literal▁mark▁",
     "a" * 300 + "=" * 70 + "1234567",
+    "<MASK>a<MASK> the <MASK><MASK <mask> ＜MASK＞ then===hen",
+    "ends in <MA",
+    "SK> begins",
 ]
+# Pieces that overlap, contain each other, hold a space or would be changed by the normaliser.
+USER_DEFINED = ("<MASK>", "=e", "=e=", "e=a", "▁=t", "🧬", "🧬🧬", "nhe")
+MODELS = ("bpe", "normalizing", "small-bpe", "small-unigram")
 texts = st.text() | st.text("abehnt ▁=.\r\né語🧬", max_size=60)
 
 
@@ -42,14 +48,19 @@ def small_model(model_type, scores):
     return b"".join(message(1, piece) for piece in pieces) + specs
 
 
-@pytest.fixture(scope="module", params=["bpe", "normalizing", "small-bpe", "small-unigram"])
+def user_defined(*texts):
+    return b"".join(message(1, message(1, text.encode()) + b"\x18\x04") for text in texts)
+
+
+@pytest.fixture(scope="module", params=[*MODELS, *(f"{name}+user-defined" for name in MODELS)])
 def both(request, model_file):
     """The transducer and the SentencePiece library, for one model."""
+    name, _, extended = request.param.partition("+")
     content = model_file.read_bytes()
     # Longer pieces outrank their parts, "nab" cannot form, and "h" occurs only inside pieces.
     scores = {"▁": -9.1, "a": -7.03, "b": -6.007, "n": -5.2, "t": -8.4, "ab": -4.5, "bab": -1.05}
     scores |= {"aa": -3.3, "ba": -4.5, "th": -2.6, "▁th": -0.7, "tnt": -0.2, "▁a": -5.9}
-    if request.param == "normalizing":
+    if name == "normalizing":
         rules = sentencepiece.SentencePieceNormalizer(
             rule_name="nmt_nfkc_cf",
             add_dummy_prefix=True,
@@ -57,10 +68,13 @@ def both(request, model_file):
             remove_extra_whitespaces=True,
         )
         content += rules.serialized_model_proto()
-    elif request.param == "small-bpe":
+    elif name == "small-bpe":
         content = small_model(2, scores)
-    elif request.param == "small-unigram":
+    elif name == "small-unigram":
         content = small_model(1, {piece: round(8 * score) for piece, score in scores.items()})
+    if extended:
+        own = {"small-bpe": (*USER_DEFINED, "h"), "small-unigram": ("<MASK>", "=e", "🧬")}
+        content += user_defined(*own.get(name, USER_DEFINED))
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
     return PieceTransducer(PieceModel.parse(content)), library
 
