@@ -150,6 +150,8 @@ CITATIONS = (
     "License: {}",
 )
 SPDX_TAG = "SPDX-License-Identifier: {}"
+# How an SPDX expression names a licence after its first.
+SPDX_OPERANDS = ("OR {}", "AND {}")
 
 # Licences outside the families. They teach the model what an unknown licence looks like.
 OTHER_LICENSES = Family(

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -81,13 +81,17 @@ class LicenseScanner:
         return cls(dict(zip(vocabulary, weights, strict=True)), intercepts, templates)
 
     def statements(self, docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-        """One row per paragraph that states a licence.
+        """One row per paragraph and licence that it states.
 
         The columns are ``doc_id``, ``paragraph`` (from 0), the ``predicted`` class with its
         calibrated ``probability``, the family's closest ``template``, their ``similarity`` (the
         share of the template's n-grams that the paragraph has) and ``family``. That is the
         prediction if the similarity confirms it, and otherwise ``unknown``. Ties go to the first
         of ``CLASSES`` and to the longer template.
+
+        A paragraph may state several licences. A family after the likeliest counts if it is
+        likelier than ``none`` and has a whole template in the paragraph, unless likelier families
+        account for all of that template, as "CC BY-SA" does for "CC BY".
         """
         spark = docs.sparkSession
         weights = _table(spark, "gram long, weights array<double>", self.weights.items())
@@ -99,29 +103,27 @@ class LicenseScanner:
             F.lit(self.intercepts).cast("array<double>"),
             lambda total, more: F.zip_with(total, more, lambda a, b: a + b),
         )
-        top = F.array_max("logits")
-        predicted = F.element_at(F.lit(list(CLASSES)), F.array_position("logits", top).cast("int"))
-        odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-        confirmed = F.col("closest.similarity") >= min_similarity
-        return (
+        guesses = (
             _grams(_paragraphs(one_row_per_id(docs.select("doc_id", "text"))))
             .join(F.broadcast(weights), "gram")
             .groupBy("doc_id", "paragraph")
             .agg(F.sort_array(F.collect_set(F.struct("gram", "weights"))).alias("found"))
             .withColumn("logits", evaluated_once(logits))
-            .withColumn("predicted", predicted)
-            .where(F.col("predicted") != NONE)
+            .where(F.array_max("logits") > F.col("logits")[CLASSES.index(NONE)])
+            .select("*", F.posexplode(_ranked_guesses(F.col("logits"))).alias("rank", "guess"))
+            .withColumn("predicted", F.lit(list(CLASSES))[F.col("guess.label")])
             .join(F.broadcast(templates), "predicted", "left")
             .withColumn("closest", evaluated_once(_closest_template(F.col("found.gram"))))
-            .select(
-                "doc_id",
-                "paragraph",
-                F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family"),
-                "predicted",
-                (1 / odds).alias("probability"),
-                "closest.template",
-                "closest.similarity",
-            )
+        )
+        confirmed = F.col("closest.similarity") >= min_similarity
+        return _stated(guesses).select(
+            "doc_id",
+            "paragraph",
+            F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN).alias("family"),
+            "predicted",
+            _probability(F.col("logits"), F.col("guess.label")).alias("probability"),
+            "closest.template",
+            "closest.similarity",
         )
 
     def scan(self, docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -161,6 +163,30 @@ def _grams(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_guesses(logits: Column) -> Column:
+    """The classes that are likelier than ``none``, likeliest first, each with its ``label``."""
+
+    def guess(logit: Column, label: Column) -> Column:
+        return F.struct((logits[CLASSES.index(NONE)] - logit).alias("doubt"), label.alias("label"))
+
+    return F.sort_array(F.filter(F.transform(logits, guess), lambda one: one["doubt"] < 0))
+
+
+def _probability(logits: Column, label: Column) -> Column:
+    return 1 / F.aggregate(logits, F.lit(0.0), lambda odds, one: odds + F.exp(one - logits[label]))
+
+
+def _stated(guesses: DataFrame) -> DataFrame:
+    """Each paragraph's first guess, and the later ones that have a whole template of their own."""
+    first = F.col("rank") == 0
+    in_order = Window.partitionBy("doc_id", "paragraph").orderBy("rank")
+    wordings = F.collect_list(F.flatten(F.map_values("templates")))
+    explained = F.flatten(wordings.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    own = F.array_except(F.col("templates")[F.col("closest.template")], explained)
+    whole = guesses.where(first | (F.col("closest.similarity") == 1))
+    return whole.withColumn("own", own).where(first | (F.array_size("own") > 0))
+
+
 def _closest_template(grams: Column) -> Column:
     def compared(template: Column) -> Column:
         size = F.size(template["value"])
@@ -187,8 +213,10 @@ def _labelled_texts() -> Iterator[tuple[str, str, int, float]]:
 
 
 def _template_texts() -> Iterator[tuple[str, str]]:
+    forms = (texts.SPDX_TAG, *texts.SPDX_OPERANDS)
     for label, family in texts.FAMILIES.items():
-        for text in (*family.names, *map(texts.SPDX_TAG.format, family.spdx_ids), *family.notices):
+        tags = (form.format(spdx_id) for form in forms for spdx_id in family.spdx_ids)
+        for text in (*family.names, *tags, *family.notices):
             yield text, label
 
 

@@ -22,6 +22,17 @@ UNSEEN = {
     "Er ging mit dem Hund spazieren.": [],
     "The general told the public that the work was done.": [],
 }
+# Also made up: paragraphs with several licences, and names that only resemble a second one.
+COMBINED = {
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0 AND BSD-3-Clause": ["BSD", "GPL"],
+    "Licensed under the MIT License or the GNU General Public License, version 2.": ["GPL", "MIT"],
+    "Code is released under the MIT License, and texts under CC BY-SA 4.0.": ["CC-BY-SA", "MIT"],
+    "Maps are licensed under CC BY 4.0 and photos under CC BY-NC 4.0.": ["CC-BY", "CC-BY-NC"],
+    "Licensed under the GNU Affero General Public License, version 3.": ["AGPL"],
+    "Licensed under the Eclipse Public License, version 2.0.": ["unknown"],
+    "Written at MIT and licensed under the Apache License, Version 2.0.": ["Apache"],
+}
 SAMPLE_NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
@@ -41,6 +52,12 @@ def test_unseen_wordings_get_their_family(spark, scanner):
     assert {text: found[at].families for at, text in enumerate(UNSEEN)} == UNSEEN
 
 
+def test_a_paragraph_gets_every_family_that_it_states(spark, scanner):
+    found = by_id(scanner.scan(documents(spark, list(COMBINED))))
+    assert {text: found[at].families for at, text in enumerate(COMBINED)} == COMBINED
+    assert all(0 < sum(one.probability for one in row.statements) <= 1 for row in found.values())
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, scanner):
     docs = documents(spark, ["Permission is hereby granted, free of charge, to any person."])
     (statement,) = scanner.statements(docs).collect()
