@@ -152,8 +152,8 @@ def _expected_fields() -> Column:
     return F.lit(sorted(ROW_FIELDS))
 
 
-def _checked_pages(index_pages: DataFrame) -> DataFrame:
-    """Each distinct index page with its ``outcome``, its first row's ``fields`` and ``drift``."""
+def page_shapes(index_pages: DataFrame) -> DataFrame:
+    """Each distinct index page with its ``outcome`` and its first row's ``fields``."""
     outcome = (
         F.when(F.col("status") == "MALFORMED", "MALFORMED")
         .when(~F.col("has_data_key"), "NO_DATA_KEY")
@@ -162,6 +162,12 @@ def _checked_pages(index_pages: DataFrame) -> DataFrame:
     )
     keys = F.coalesce(F.json_object_keys(F.get("rows", 0)), F.array())
     fields = F.when(outcome == "CHECKED", F.sort_array(F.array_distinct(keys)))
+    shape = outcome.alias("outcome"), fields.alias("fields")
+    return decode_index_pages(index_pages).select(*LANDING_ORDER, *shape).distinct()
+
+
+def _checked_pages(shapes: DataFrame) -> DataFrame:
+    """Add to ``page_shapes`` the ``missing`` and ``extra`` keys, and whether there is ``drift``."""
     expected = _expected_fields()
     differs = F.coalesce(F.col("fields") != expected, F.lit(False))
     findings = {
@@ -169,17 +175,12 @@ def _checked_pages(index_pages: DataFrame) -> DataFrame:
         "missing": F.array_except(expected, "fields"),
         "extra": F.array_except("fields", expected),
     }
-    return (
-        decode_index_pages(index_pages)
-        .select(*LANDING_ORDER, outcome.alias("outcome"), fields.alias("fields"))
-        .distinct()
-        .withColumns(findings)
-    )
+    return shapes.withColumns(findings)
 
 
 def field_drift(index_pages: DataFrame) -> DataFrame:
     """Per index page, the expected keys that its first row lacks and the unknown ones it has."""
-    return _checked_pages(index_pages).select(
+    return _checked_pages(page_shapes(index_pages)).select(
         "page_id",
         "outcome",
         "drift",
@@ -188,7 +189,8 @@ def field_drift(index_pages: DataFrame) -> DataFrame:
     )
 
 
-def _catalog_findings(catalog_pages: DataFrame, baselines: DataFrame) -> DataFrame:
+def catalog_findings(catalog_pages: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The listing feed's row for ``drift_report``."""
     code = F.col("item_code")
     decoded = decode_catalog_pages(catalog_pages)
     page = newest_catalog_page(decoded)
@@ -214,7 +216,9 @@ def _catalog_findings(catalog_pages: DataFrame, baselines: DataFrame) -> DataFra
     )
 
 
-def _field_findings(index_pages: DataFrame) -> DataFrame:
+def field_findings(shapes: DataFrame) -> DataFrame:
+    """The index feed's row for ``drift_report``, from its ``page_shapes``."""
+
     def on_any_page(kind: str) -> Column:
         keys = F.collect_set(F.when(F.array_contains(kind, F.col("key")), F.col("key")))
         return F.array_join(F.sort_array(keys), ",")
@@ -224,7 +228,7 @@ def _field_findings(index_pages: DataFrame) -> DataFrame:
     snapshot = F.when(newest.isNotNull(), F.to_json(F.struct(newest.alias("fields"))))
     # With a row per odd key, only distinct keys are gathered, and not their combinations.
     odd_key = F.explode_outer(F.concat("extra", "missing"))
-    findings = _checked_pages(index_pages).withColumn("key", odd_key)
+    findings = _checked_pages(shapes).withColumn("key", odd_key)
     findings = findings.agg(
         F.lit(INDEX_SOURCE).alias("source"),
         F.lit(FIELD_CHECK).alias("check_type"),
@@ -241,9 +245,7 @@ def _field_findings(index_pages: DataFrame) -> DataFrame:
     return findings.withColumn("drift_details", details)
 
 
-def drift_report(
-    catalog_pages: DataFrame, index_pages: DataFrame, baselines: DataFrame
-) -> DataFrame:
+def drift_report(catalog: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per source: what drifted, how many pages were unusable, and the severity.
 
     ``baseline_value`` is the source's present shape as JSON, null if no page was usable.
@@ -254,5 +256,4 @@ def drift_report(
         "severity": F.when(drift, "WARNING").otherwise("INFO"),
         "drift_details": F.when(drift, F.col("drift_details")),
     }
-    catalog = _catalog_findings(catalog_pages, baselines)
-    return catalog.unionByName(_field_findings(index_pages)).withColumns(verdict)
+    return catalog.unionByName(fields).withColumns(verdict)

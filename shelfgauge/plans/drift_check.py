@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import timestamp_literal
-from shelfgauge.operators.drift import CATALOG_CHECK, check_catalog_pages, drift_report
+from shelfgauge.operators.drift import (
+    CATALOG_CHECK,
+    catalog_findings,
+    check_catalog_pages,
+    drift_report,
+    field_findings,
+    page_shapes,
+)
+from shelfgauge.operators.landing import page_directory, with_bodies
 from shelfgauge.plans.alerts import raise_alert, raise_alerts
+from shelfgauge.plans.parallel import concurrently
 from shelfgauge.settings import LISTING_SOURCE
 from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.store import Store
-from shelfgauge.sources.tables import CATALOG_CHECKS, SCHEMA_BASELINE
+from shelfgauge.sources.tables import CATALOG_CHECKS, INDEX_PAGE_SHAPES, SCHEMA_BASELINE
 
 _JOB = "check-drift"
 
@@ -23,10 +32,17 @@ def check_schema_drift(
 
     Each drifting source raises a WARNING; if none drifts there is one INFO alert. A source without
     any usable page keeps its old baseline, and the alerts say that it could not be checked.
+
+    The report covers all of ``index_pages``, but only those never checked before are decoded.
     """
     with store.transaction():
         history = store.read(SCHEMA_BASELINE)
-        report = materialize(drift_report(catalog_pages, index_pages, history))
+        catalog, fields = concurrently(
+            store.spark,
+            lambda: materialize(catalog_findings(catalog_pages, history)),
+            lambda: materialize(field_findings(_stored_shapes(store, index_pages))),
+        )
+        report = drift_report(catalog, fields)
 
         last_id = history.select(F.zeroifnull(F.max("baseline_id"))).scalar()
         baseline = {
@@ -70,6 +86,16 @@ def check_catalogs(store: Store, catalog_pages: DataFrame, now: datetime) -> Dat
     return findings
 
 
+def _stored_shapes(store: Store, pages: DataFrame) -> DataFrame:
+    """The shapes of exactly these index pages, after storing those that were not known."""
+    if not store.has(INDEX_PAGE_SHAPES):
+        return store.append(INDEX_PAGE_SHAPES, page_shapes(pages))
+    months, landed = INDEX_PAGE_SHAPES.months_in(pages), page_directory(pages)
+    unchecked = landed.join(store.read(INDEX_PAGE_SHAPES, months), "page_id", "left_anti")
+    store.append(INDEX_PAGE_SHAPES, page_shapes(with_bodies(unchecked, pages)))
+    return store.read(INDEX_PAGE_SHAPES, months).join(landed, "page_id", "left_semi")
+
+
 def _catalog_alerts(findings: DataFrame, copies: DataFrame) -> DataFrame:
     """A title and a message for each page that has drifted or is unusable."""
     drifting = copies.where(F.col("drift_details").isNotNull()).select(

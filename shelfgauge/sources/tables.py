@@ -245,6 +245,19 @@ INDEX_PAGE_LOG = Table(
     month_of="collected_at",
 )
 
+# What the drift check found on each index page, so that it decodes a page only once.
+INDEX_PAGE_SHAPES = Table(
+    "index_page_shapes",
+    "raw",
+    {
+        "page_id": "bigint",
+        "collected_at": "timestamp_ntz",
+        "outcome": "string",
+        "fields": "array<string>",
+    },
+    month_of="collected_at",
+)
+
 # What checking each catalog page against the one before it found.
 CATALOG_CHECKS = Table(
     "catalog_checks",
@@ -469,6 +482,7 @@ STORED_TABLES = (
     LISTING_PAGE_LOG,
     LISTING_RUN_MONTHS,
     INDEX_PAGE_LOG,
+    INDEX_PAGE_SHAPES,
     CATALOG_CHECKS,
     LISTING_REJECTS,
     INDEX_REJECTS,

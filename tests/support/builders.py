@@ -86,6 +86,13 @@ class TableFolder(Folder):
         pq.write_table(filled, f"{self.path_of(table)}/{next(self._numbers):06d}.parquet")
         return self.read(table) if rows else None
 
+    def spoil_bodies(self, table):
+        """Make the bodies of all files landed so far unreadable, so that any read of them fails."""
+        for file in Path(self.path_of(table)).iterdir():
+            rows = pq.read_table(file).drop_columns("body")
+            numbers = pa.array([0.5] * len(rows), pa.float64())
+            pq.write_table(rows.append_column("body", numbers), file)
+
     def _fill(self, schema, row):
         first = schema.field(0)
         numbered = {first.name: next(self._numbers)} if first.type == pa.int64() else {}

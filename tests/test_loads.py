@@ -1,9 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from shelfgauge.plans.index_load import IndexScope, load_index
@@ -160,18 +157,11 @@ def test_an_index_load_can_be_narrowed_to_a_series_and_periods(store, index_page
     assert values(load_index(store, index_pages), "data_value") == [1, 5, 5]
 
 
-def spoil_bodies(tables, table):
-    """Make the bodies of all files landed so far unreadable, so that any read of them fails."""
-    for file in Path(tables.path_of(table)).iterdir():
-        rows = pq.read_table(file).drop_columns("body")
-        pq.write_table(rows.append_column("body", pa.array([0.5] * len(rows), pa.float64())), file)
-
-
 def test_a_repeated_listing_load_reads_only_new_bodies(tables, store, feed, either_plan):
     load_listings(store, *feed)
     other_run = {"api_call_id": "old", "collected_at": datetime(2025, 7, 1), "body": xml_page()}
     load_listings(store, tables.add(LISTING_RESPONSES, other_run), feed[1])
-    spoil_bodies(tables, LISTING_RESPONSES)
+    tables.spoil_bodies(LISTING_RESPONSES)
 
     late = {"api_call_id": "good", "collected_at": datetime(2026, 4, 1), "body": xml_page(offer(9))}
     pages = tables.add(LISTING_RESPONSES, late)
@@ -188,7 +178,7 @@ def test_a_repeated_listing_load_reads_only_new_bodies(tables, store, feed, eith
 def test_a_late_retry_reopens_only_its_run_and_reads_only_its_months(tables, store, either_plan):
     long_ago = {"body": json_page(index_row(1, period="202501"))}
     load_index(store, tables.add(INDEX_RESPONSES, long_ago))
-    spoil_bodies(tables, INDEX_RESPONSES)
+    tables.spoil_bodies(INDEX_RESPONSES)
     second = {"api_call_id": "bad", "page_no": 2}
     first = {"api_call_id": "bad", "body": json_page(index_row(6))}
     pages = tables.add(INDEX_RESPONSES, first, {**second, "body": json_error("602")})
@@ -200,7 +190,7 @@ def test_a_late_retry_reopens_only_its_run_and_reads_only_its_months(tables, sto
     assert outcomes(store) == [("bad", "SUCCESS", 2), ("run", "SUCCESS", 1)]
     assert not any("month=202501" in file for write in written for file in write.files)
 
-    spoil_bodies(tables, INDEX_RESPONSES)
+    tables.spoil_bodies(INDEX_RESPONSES)
     version = store.version
     assert load_index(store, tables.read(INDEX_RESPONSES)).isEmpty() and store.version == version
 

@@ -15,6 +15,7 @@ from shelfgauge.sources.tables import (
     ALERTS,
     ANOMALY_LOG,
     CATALOG_RESPONSES,
+    INDEX_PAGE_SHAPES,
     INDEX_RESPONSES,
     QUALITY_LOG,
     RAW_INDEX,
@@ -170,6 +171,24 @@ def test_catalog_drift_is_reported_once_and_field_drift_until_it_ends(tables, st
     assert values(store.read(SCHEMA_BASELINE), "baseline_id") == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_repeated_drift_check_decodes_only_new_index_pages(tables, store, either_plan):
+    def index_findings(pages):
+        report = check_schema_drift(store, tables.read(CATALOG_RESPONSES), pages, NOW)
+        return values(report.where("source = 'ECOS'"), "added", "failed_pages")
+
+    broken = {"page_id": 900, "body": None}
+    pages = tables.add(INDEX_RESPONSES, {"body": json_page(index_row(1, OLD=1))}, broken, broken)
+    assert index_findings(pages) == [("OLD", 1)]
+
+    tables.spoil_bodies(INDEX_RESPONSES)
+    new = {"page_id": 901, "body": json_page(index_row(1, NEW=1))}
+    assert index_findings(tables.add(INDEX_RESPONSES, new, new, broken)) == [("NEW,OLD", 1)]
+
+    tables.spoil_bodies(INDEX_RESPONSES)
+    assert index_findings(tables.read(INDEX_RESPONSES).where("page_id = 901")) == [("NEW", 0)]
+    assert store.read(INDEX_PAGE_SHAPES).count() == 3
+
+
 def test_an_unusable_page_never_becomes_a_baseline(tables, store):
     tables.add(CATALOG_RESPONSES, {"body": xml_page(code="30")}, {"body": None})
     tables.add(INDEX_RESPONSES, {"body": json_page()}, {"body": None})
