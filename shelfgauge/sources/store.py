@@ -20,12 +20,16 @@ from copy import deepcopy
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfgauge.operators.sizing import TRIVIAL_BYTES, reads_at_most
 from shelfgauge.sources.files import Location
 from shelfgauge.sources.tables import NO_MONTH, Table
 
 _VERSIONS = "_versions"
 _PARTITION = "month"
+# Enough to cut a 128 MB input split into pieces of about the advisory partition size or less.
+_SALTS_PER_MONTH = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -257,10 +261,7 @@ class Store:
         rows = table.conform(rows)
         partition = [_PARTITION] if table.month_of else []
         if partition:
-            rows = rows.withColumn(_PARTITION, table.month())
-            if not table.bulk:
-                # Unlike a repartition, a rebalance splits a large month over many tasks.
-                rows = rows.hint("rebalance", _PARTITION)
+            rows = _deal_to_writers(table, rows.withColumn(_PARTITION, table.month()))
             rows = rows.sortWithinPartitions(_PARTITION, *table.sort_by)
         rows.write.partitionBy(*partition).parquet(f"{self.root}/{folder}")
         return self._parts_in(table, folder)
@@ -276,3 +277,16 @@ class Store:
         if not draft.rename_to(self._next_version()):
             raise ConcurrentWriteError(f"version {state['version']} of {self.root} already exists")
         self.version += 1
+
+
+def _deal_to_writers(table: Table, rows: DataFrame) -> DataFrame:
+    """Bound what a writing task sorts by Spark's advisory partition size, not by the input's.
+
+    Unlike a repartition, a rebalance splits a large month over many tasks. But it cannot split what
+    one reading task sends under one key, which for input in date order is all that the task read.
+    So large input is also salted, by a hash, which unlike a random salt a retried task repeats.
+    """
+    if reads_at_most(rows, TRIVIAL_BYTES):
+        return rows if table.bulk else rows.hint("rebalance", _PARTITION)
+    salt = F.pmod(table.spread(), _SALTS_PER_MONTH)
+    return rows.withColumn("salt", salt).hint("rebalance", _PARTITION, "salt").drop("salt")

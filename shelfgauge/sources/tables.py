@@ -18,7 +18,9 @@ class Table:
 
     ``key`` is what upserts match on. ``month_of`` names the column whose calendar month partitions
     the stored table. ``sort_by`` orders the rows of a file, so that filters can skip row groups.
-    A ``bulk`` table fills its files without being shuffled by month first.
+    A small write to a ``bulk`` table fills its files without being shuffled by month first.
+    A large write scatters a month's rows over many tasks, but keeps those together that are equal
+    in the SQL expressions ``spread_by``: short runs of similar rows, which compress well.
     """
 
     name: str
@@ -28,6 +30,7 @@ class Table:
     month_of: str | None = None
     sort_by: tuple[str, ...] = ()
     bulk: bool = False
+    spread_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,6 +43,10 @@ class Table:
         month = F.when(is_month(source), source) if is_period else month_key(source)
         return F.coalesce(month, F.lit(NO_MONTH))
 
+    def spread(self) -> Column:
+        """A hash that only few rows share: that of ``spread_by``, or else of the whole row."""
+        return F.xxhash64(*(map(F.expr, self.spread_by) if self.spread_by else self.columns))
+
     def months_in(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self.month()).distinct().collect())
@@ -149,6 +156,7 @@ RAW_LISTINGS = Table(
     month_of="price_date",
     sort_by=("price_date", "item_code"),
     bulk=True,
+    spread_by=("listing_id div 1024", "page_id"),
 )
 
 _INDEX_ROW = {
@@ -173,7 +181,13 @@ _INDEX_ROW = {
     "data_value": "decimal(10,2)",
 }
 
-RAW_INDEX = Table("raw_index", "raw", {"index_id": "bigint", **_INDEX_ROW}, month_of="time_period")
+RAW_INDEX = Table(
+    "raw_index",
+    "raw",
+    {"index_id": "bigint", **_INDEX_ROW},
+    month_of="time_period",
+    spread_by=("index_id div 1024", "page_id"),
+)
 
 INDEX_REJECTS = Table(
     "index_rejects", "raw", {**_INDEX_ROW, "reason": "string"}, key=("page_id", "pos")

@@ -55,6 +55,18 @@ def large_input_plans(spark):
         yield
 
 
+@pytest.fixture
+def small_write_tasks(spark):
+    """Write as for large input, with tasks so small that some thousand rows need several."""
+    limits = {
+        sizing.TRIVIAL_BYTES.setting: 1024,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with configured(spark, limits):
+        yield
+
+
 @pytest.fixture(params=["small-input", "large-input"])
 def either_plan(request):
     """Run a test once with the plans for small input and once with those for large input."""

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 
 def as_dicts(frame):
@@ -55,3 +56,9 @@ def _same(got, want):
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
     return got == want
+
+
+def rows_by_file(frame):
+    """The rows of each file behind ``frame``, in the order in which one task wrote them."""
+    paths = (path.removeprefix("file://") for path in frame.inputFiles())
+    return [pq.ParquetFile(path).read().to_pylist() for path in paths]

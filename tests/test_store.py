@@ -18,11 +18,12 @@ from shelfgauge.sources.tables import (
     DAILY_SUMMARY,
     HISTORY_TABLES,
     MONTHLY_INDEX,
+    RAW_INDEX,
     RAW_LISTINGS,
     RUN_LOG,
 )
 from tests.support.builders import NOW, listings
-from tests.support.compare import as_dicts, assert_rows, values
+from tests.support.compare import as_dicts, assert_rows, rows_by_file, values
 from tests.support.settings import configured
 from tests.support.stops import reopened, stopping_at_publish
 
@@ -139,6 +140,20 @@ def test_setup_copies_history_unchanged_however_often_it_is_begun(generated, sto
         assert dict(store.read(mart).dtypes) == mart.columns
 
 
+@pytest.mark.parametrize("table", [RAW_LISTINGS, RAW_INDEX], ids=lambda table: table.name)
+def test_setup_sorts_one_large_file_of_a_month_in_pieces(tables, store, small_write_tasks, table):
+    rows = ({"item_code": f"K{n % 7}", "price_date": (JAN_11, JAN_4)[n % 2]} for n in range(16_000))
+    history = tables.add(table, *rows)
+    setup.create_store(store, tables)
+
+    assert_rows(store.read(table), as_dicts(history))
+    for file in rows_by_file(store.read(table)):
+        assert len(file) < 8_000
+        order = [[row[name] for name in table.sort_by] for row in file]
+        assert order == sorted(order)
+        assert list(file[0]) == list(table.columns)
+
+
 def test_sql_and_reports_on_a_store_match_those_on_its_history(spark, data_dir, store):
     history = Folder(spark, data_dir / "sf0.001")
     setup.create_store(store, history)
