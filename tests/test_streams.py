@@ -16,7 +16,7 @@ from shelfgauge.streaming.monitoring import track_response_health, track_runs
 from shelfgauge.streaming.pages import ingest_index_pages, ingest_listing_pages
 from shelfgauge.streaming.rows import follow_index, follow_listings
 from tests.support.builders import LATER, NOW, index_row, json_page, listings
-from tests.support.compare import as_dicts, assert_rows, duck, sql_rows, values
+from tests.support.compare import as_dicts, assert_rows, duck, rows_by_file, sql_rows, values
 from tests.support.plain_feeds import PlainFeeds
 from tests.support.stops import reopened, stopping_at_publish
 
@@ -99,6 +99,17 @@ def test_late_listings_withdraw_and_raise_flags_in_other_months(tables, store):
     assert flagged_after(*listings([205, 205], price_date=january)) == []
 
 
+def test_a_large_batch_of_one_item_and_date_is_stored_in_pieces(tables, store, small_write_tasks):
+    earlier = listings([100], price_date=date(2026, 2, 22))
+    landed = tables.add(RAW_LISTINGS, *earlier, *listings([200, 210] * 8_000))
+    follow_listings(store, tables, NOW)
+
+    assert max(map(len, rows_by_file(store.read(RAW_LISTINGS)))) < 8_000
+    assert_rows(store.read(RAW_LISTINGS), as_dicts(landed))
+    flags = store.read(declared.PRICE_FLAGS)
+    assert values(flags, "previous_median", "current_median", "iqr_range") == [(100, 205, 10)]
+
+
 def test_an_earlier_page_without_a_value_takes_its_key_out_of_the_mart(tables, store):
     second_page = json_page(index_row(100), index_row(7, "B"))
     tables.add(INDEX_RESPONSES, {"page_no": 2, "body": second_page})
