@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from shelfgauge.sources.scratch import materialize
 
 _MEGABYTE = 1024 * 1024
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -34,16 +36,21 @@ BROADCAST_ROWS = Limit("spark.shelfgauge.broadcastRows", 1_000_000)
 ROWS_PER_TASK = Limit("spark.shelfgauge.rowsPerTask", 2_000_000)
 # A group is gathered into one row's arrays only up to this many values.
 VALUES_PER_ROW = Limit("spark.shelfgauge.valuesPerRow", 200_000)
+# A write that is cut into ranges has one for this much stored input. Sorting takes many times more.
+WRITE_TASK_BYTES = Limit("spark.shelfgauge.writeTaskBytes", 8 * _MEGABYTE)
 
 
-def reads_at_most(rows: DataFrame, limit: Limit) -> bool:
-    """Whether all the files behind ``rows`` together are within ``limit``. It runs no job.
-
-    Spark reports a source of unknown size as enormous, so such a source never passes.
-    """
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all the files behind ``rows``, or ``None`` if it is unknown. It runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return sum(sizes) <= limit.of(rows)
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
+def reads_at_most(rows: DataFrame, limit: Limit) -> bool:
+    """Whether all the files behind ``rows`` together are known to be within ``limit``."""
+    size = input_bytes(rows)
+    return size is not None and size <= limit.of(rows)
 
 
 def for_reuse(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ so a frame keeps showing the rows it was read with. There may be one writer at a
 """
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator
@@ -22,14 +23,17 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgauge.operators.sizing import TRIVIAL_BYTES, reads_at_most
+from shelfgauge.operators.sizing import TRIVIAL_BYTES, WRITE_TASK_BYTES, input_bytes, reads_at_most
 from shelfgauge.sources.files import Location
+from shelfgauge.sources.scratch import materialize
 from shelfgauge.sources.tables import NO_MONTH, Table
 
 _VERSIONS = "_versions"
 _PARTITION = "month"
 # Enough to cut a 128 MB input split into pieces of about the advisory partition size or less.
 _SALTS_PER_MONTH = 16
+# Enough to keep a machine's cores busy with input just above the trivial size.
+_FEWEST_RANGES = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -280,13 +284,31 @@ class Store:
 
 
 def _deal_to_writers(table: Table, rows: DataFrame) -> DataFrame:
-    """Bound what a writing task sorts by Spark's advisory partition size, not by the input's.
+    """Bound what a writing task sorts, whatever the input's size and order.
 
     Unlike a repartition, a rebalance splits a large month over many tasks. But it cannot split what
     one reading task sends under one key, which for input in date order is all that the task read.
     So large input is also salted, by a hash, which unlike a random salt a retried task repeats.
+
+    Spark ignores a rebalance without adaptive execution. Large input is then cut into ranges, as
+    that of a bulk table always is.
     """
     if reads_at_most(rows, TRIVIAL_BYTES):
         return rows if table.bulk else rows.hint("rebalance", _PARTITION)
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    if table.bulk or not adaptive:
+        return _in_ranges(table, rows)
     salt = F.pmod(table.spread(), _SALTS_PER_MONTH)
     return rows.withColumn("salt", salt).hint("rebalance", _PARTITION, "salt").drop("salt")
+
+
+def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """Cut the table's order into even ranges, so that more input makes more tasks, not larger ones.
+
+    The rows of a bulk table are about as large as the files that they come from. Other rows are
+    stored first to learn their size. The hash cuts up rows that are equal in the order.
+    """
+    if not table.bulk or input_bytes(rows) is None:
+        rows = materialize(rows)
+    ranges = max(_FEWEST_RANGES, math.ceil(input_bytes(rows) / WRITE_TASK_BYTES.of(rows)))
+    return rows.repartitionByRange(ranges, _PARTITION, *table.sort_by, table.spread())

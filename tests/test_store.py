@@ -154,6 +154,27 @@ def test_setup_sorts_one_large_file_of_a_month_in_pieces(tables, store, small_wr
         assert list(file[0]) == list(table.columns)
 
 
+@pytest.mark.parametrize("known_size", [True, False], ids=["known-size", "unknown-size"])
+@pytest.mark.parametrize("table", [RAW_LISTINGS, RAW_INDEX], ids=lambda table: table.name)
+def test_a_large_write_is_sorted_in_pieces_without_adaptive_execution(
+    spark, tables, store, small_write_tasks, table, known_size
+):
+    days = (JAN_11, JAN_4)
+    given = ({"page_id": n // 50, "price_date": days[n % 2]} for n in range(2_000))
+    rows = tables.add(table, *given)
+    if not known_size:
+        rows = spark.createDataFrame(rows.collect(), table.schema).coalesce(1)
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        stored = store.append(table, rows)
+
+    assert_rows(stored, as_dicts(rows))
+    for file in rows_by_file(stored):
+        assert len(file) < 500
+        order = [[row[name] for name in table.sort_by] for row in file]
+        assert order == sorted(order)
+        assert list(file[0]) == list(table.columns)
+
+
 def test_sql_and_reports_on_a_store_match_those_on_its_history(spark, data_dir, store):
     history = Folder(spark, data_dir / "sf0.001")
     setup.create_store(store, history)

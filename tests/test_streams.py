@@ -18,6 +18,7 @@ from shelfgauge.streaming.rows import follow_index, follow_listings
 from tests.support.builders import LATER, NOW, index_row, json_page, listings
 from tests.support.compare import as_dicts, assert_rows, duck, rows_by_file, sql_rows, values
 from tests.support.plain_feeds import PlainFeeds
+from tests.support.settings import configured
 from tests.support.stops import reopened, stopping_at_publish
 
 
@@ -110,6 +111,29 @@ def test_a_large_batch_of_one_item_and_date_is_stored_in_pieces(tables, store, s
     assert values(flags, "previous_median", "current_median", "iqr_range") == [(100, 205, 10)]
 
 
+@pytest.mark.parametrize("adaptive", [True, False], ids=["adaptive", "not-adaptive"])
+def test_a_larger_batch_takes_more_write_tasks_and_not_larger_ones(spark, tables, store, adaptive):
+    def most_rows_in_a_file(day, prices):
+        rows = listings(prices, price_date=day)
+        tables.add(RAW_LISTINGS, *({**row, "page_id": n // 50} for n, row in enumerate(rows)))
+        follow_listings(store, tables, NOW)
+        return max(map(len, rows_by_file(store.read(RAW_LISTINGS, [f"{day:%Y%m}"]))))
+
+    settings = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.shelfgauge.trivialBytes": 1024,
+        "spark.shelfgauge.writeTaskBytes": 4096,
+    }
+    with configured(spark, settings):
+        assert most_rows_in_a_file(date(2026, 2, 22), [100] * 12_000) < 1_500
+        assert most_rows_in_a_file(date(2026, 3, 1), [200, 210] * 24_000) < 1_500
+
+    stored, landed = store.read(RAW_LISTINGS), tables.read(RAW_LISTINGS)
+    assert sorted(stored.collect()) == sorted(landed.collect())
+    flags = store.read(declared.PRICE_FLAGS)
+    assert values(flags, "previous_median", "current_median", "iqr_range") == [(100, 205, 10)]
+
+
 def test_an_earlier_page_without_a_value_takes_its_key_out_of_the_mart(tables, store):
     second_page = json_page(index_row(100), index_row(7, "B"))
     tables.add(INDEX_RESPONSES, {"page_no": 2, "body": second_page})
