@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from shelfgauge.sources.scratch import materialize
 
 _MEGABYTE = 1024 * 1024
-# What Spark reports for a source whose size it does not know.
-_UNKNOWN_BYTES = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -40,17 +38,18 @@ VALUES_PER_ROW = Limit("spark.shelfgauge.valuesPerRow", 200_000)
 WRITE_TASK_BYTES = Limit("spark.shelfgauge.writeTaskBytes", 8 * _MEGABYTE)
 
 
-def input_bytes(rows: DataFrame) -> int | None:
-    """The size of all the files behind ``rows``, or ``None`` if it is unknown. It runs no job."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``. It runs no job.
+
+    Spark reports a source of unknown size as enormous.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size if size < _UNKNOWN_BYTES else None
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def reads_at_most(rows: DataFrame, limit: Limit) -> bool:
     """Whether all the files behind ``rows`` together are known to be within ``limit``."""
-    size = input_bytes(rows)
-    return size is not None and size <= limit.of(rows)
+    return input_bytes(rows) <= limit.of(rows)
 
 
 def for_reuse(rows: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ _PARTITION = "month"
 _SALTS_PER_MONTH = 16
 # Enough to keep a machine's cores busy with input just above the trivial size.
 _FEWEST_RANGES = 16
+# A size that asks for more ranges than this may be a mere guess, as that of a checkpoint is.
+_MOST_UNMEASURED_RANGES = 10_000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -305,10 +307,12 @@ def _deal_to_writers(table: Table, rows: DataFrame) -> DataFrame:
 def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
     """Cut the table's order into even ranges, so that more input makes more tasks, not larger ones.
 
-    The rows of a bulk table are about as large as the files that they come from. Other rows are
-    stored first to learn their size. The hash cuts up rows that are equal in the order.
+    The rows of a bulk table are about as large as the files that they come from. Other rows, and
+    those said to be enormous, are stored first to learn their size. The hash cuts up rows that are
+    equal in the order.
     """
-    if not table.bulk or input_bytes(rows) is None:
+    per_range = WRITE_TASK_BYTES.of(rows)
+    if not table.bulk or input_bytes(rows) > _MOST_UNMEASURED_RANGES * per_range:
         rows = materialize(rows)
-    ranges = max(_FEWEST_RANGES, math.ceil(input_bytes(rows) / WRITE_TASK_BYTES.of(rows)))
+    ranges = max(_FEWEST_RANGES, math.ceil(input_bytes(rows) / per_range))
     return rows.repartitionByRange(ranges, _PARTITION, *table.sort_by, table.spread())

@@ -175,6 +175,15 @@ def test_a_large_write_is_sorted_in_pieces_without_adaptive_execution(
         assert list(file[0]) == list(table.columns)
 
 
+def test_a_write_does_not_trust_an_enormous_guess_at_its_size(spark, tables, store):
+    given = tables.add(RAW_LISTINGS, *listings(range(1, 101)))
+    unsized = spark.createDataFrame(given.collect(), RAW_LISTINGS.schema)
+    # Without a column, Spark guesses a little less than the size that stands for "unknown".
+    rows = unsized.drop("benefit_price").localCheckpoint()
+
+    assert_rows(store.append(RAW_LISTINGS, rows).drop("benefit_price"), as_dicts(rows))
+
+
 def test_sql_and_reports_on_a_store_match_those_on_its_history(spark, data_dir, store):
     history = Folder(spark, data_dir / "sf0.001")
     setup.create_store(store, history)
