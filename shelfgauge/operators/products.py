repeated_listings: shuffle plain listings in key ranges

Symptom: The query shuffled 151 MB for 62 MB of listings.
Evidence: 124 MB came from the aggregate per product and day, which still sent 2.83 of the 2.98 million rows it read, each widened by a second run id and two more prices and hashed away from its neighbours.
Fix: Shuffle the plain rows in ranges of item, date and product, one range per 200,000 rows, and aggregate there. A count per hash bucket finds hot keys, which are still reduced before their shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 459 -> 458 s, shuffle 2.31 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.08 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 436 -> 75 MB; at 6 GB of input CPU 1437 -> 1496 s, shuffle 13.11 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 6.79 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 406 -> 447 s, shuffle 1.98 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.03 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 436 -> 75 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import month_key, on_dates
 from shelfgauge.functions.rounding import whole_price
+from shelfgauge.operators.grouping import within_groups
 from shelfgauge.operators.joins import lookup_join
 from shelfgauge.operators.quantiles import MEDIAN, group_quantiles, small_group_quantiles
 from shelfgauge.operators.sizing import for_reuse
@@ -53,12 +54,7 @@ def product_price_changes(listings: DataFrame) -> DataFrame:
 def repeated_listings(listings: DataFrame) -> DataFrame:
     """The item-days on which products were collected repeatedly, and the effect on the median."""
     rows = _identified(listings)
-    products = rows.groupBy(*ITEM_DAY, "product_id").agg(
-        F.count("*").alias("copies"),
-        (F.min("api_call_id") != F.max("api_call_id")).alias("several_runs"),
-        (F.min("sale_price") != F.max("sale_price")).alias("several_prices"),
-        _last_loaded_price().alias("sale_price"),
-    )
+    products = within_groups(rows, [*ITEM_DAY, "product_id"], _daily_repeats)
     totals = [
         F.sum("copies").alias("listings"),
         F.count("*").alias("products"),
@@ -77,6 +73,15 @@ def repeated_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def _daily_repeats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ITEM_DAY, "product_id").agg(
+        F.count("*").alias("copies"),
+        (F.min("api_call_id") != F.max("api_call_id")).alias("several_runs"),
+        (F.min("sale_price") != F.max("sale_price")).alias("several_prices"),
+        _last_loaded_price().alias("sale_price"),
+    )
+
+
 def anomaly_causes(anomalies: DataFrame, listings: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Tell whether shops changed their prices or only their assortment, for each anomaly.
 

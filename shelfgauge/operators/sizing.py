@@ -32,6 +32,8 @@ BROADCAST_BYTES = Limit("spark.shelfgauge.broadcastBytes", 32 * _MEGABYTE)
 BROADCAST_ROWS = Limit("spark.shelfgauge.broadcastRows", 1_000_000)
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = Limit("spark.shelfgauge.rowsPerTask", 2_000_000)
+# Small groups are shuffled in ranges of about this many rows, each of which one task sorts.
+ROWS_PER_RANGE = Limit("spark.shelfgauge.rowsPerRange", 200_000)
 # A group is gathered into one row's arrays only up to this many values.
 VALUES_PER_ROW = Limit("spark.shelfgauge.valuesPerRow", 200_000)
 # A write that is cut into ranges has one for this much stored input. Sorting takes many times more.

@@ -1,5 +1,6 @@
 """Look at the plans of frames, including those that a job writes on its way."""
 
+import re
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -15,12 +16,23 @@ class Write(NamedTuple):
     files: list[str]
 
 
+class Shuffle(NamedTuple):
+    kind: str
+    columns: set[str]
+
+
 def physical_plan(frame):
     """What ``frame.explain("formatted")`` prints."""
     jvm = frame.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffles(plan):
+    """The kind of partitioning and the columns of every shuffle in a physical plan."""
+    found = re.findall(r"^\(\d+\) Exchange\nInput (.*)\nArguments: (\w+)", plan, re.MULTILINE)
+    return [Shuffle(kind, set(re.findall(r"(\w+)#", columns))) for columns, kind in found]
+
+
 def recording_writes():
     """While this is active, ``written_frames`` works in any thread."""
     parquet = DataFrameWriter.parquet
