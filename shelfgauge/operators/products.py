product_price_changes: follow products with one shuffle

Symptom: The query shuffled 107 MB for 62 MB of listings.
Evidence: Nearly every listing moved twice: 69 MB by product and date to pick the day's price, then 38 MB by product to compare the days.
Fix: Shuffle the listings once, in ranges of products, and do both steps there. A product with very many rows is still reduced to one price a day first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 281 -> 320 s, shuffle 1.29 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.65 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1091 -> 1093 s, shuffle 8.27 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.85 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 258 -> 305 s, shuffle 1.09 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.86 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -34,14 +34,17 @@ def product_price_changes(listings: DataFrame) -> DataFrame:
 
     Repeats are reduced to one price per day first, so the calendar bounds a product's window.
     """
+    return within_groups(_identified(listings), PRODUCT, _price_changes)
+
+
+def _price_changes(rows: DataFrame) -> DataFrame:
     history = Window.partitionBy(*PRODUCT).orderBy("price_date")
     previous = {
         "previous_date": F.lag("price_date").over(history),
         "old_price": F.lag("new_price").over(history),
     }
     return (
-        _identified(listings)
-        .groupBy(*PRODUCT, "price_date")
+        rows.groupBy(*PRODUCT, "price_date")
         .agg(_last_loaded_price().alias("new_price"))
         .withColumns(previous)
         .where(~F.col("old_price").eqNullSafe(F.col("new_price")))

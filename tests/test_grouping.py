@@ -76,3 +76,20 @@ def test_repeats_among_odd_listings(odd_listings, either_plan):
     repeats = products.repeated_listings(odd_listings)
     assert values(repeats, *repeats.columns) == [("A", DAY, 6, 2, 1, 1, 16, 30)]
     assert products.repeated_listings(odd_listings.limit(0)).isEmpty()
+
+
+def test_price_changes_take_one_shuffle(tables):
+    rows = tables.add(RAW_LISTINGS, *listings([1, 2], product_id="p"))
+    plan = physical_plan(products.product_price_changes(rows))
+    needed = {*products.PRODUCT, *products.LOAD_ORDER, "price_date", "sale_price"}
+    assert shuffles(plan) == [("rangepartitioning", needed)]
+
+
+def test_price_changes_among_odd_listings(odd_listings):
+    changes = products.product_price_changes(odd_listings)
+    assert values(changes, *changes.columns) == [
+        ("A", "", DAY, None, 25, 20, None),
+        ("A", "p", MAR_15, MAR_8, 40, 45, 14),
+        (None, "p", MAR_8, DAY, 7, 8, 7),
+    ]
+    assert products.product_price_changes(odd_listings.limit(0)).isEmpty()
