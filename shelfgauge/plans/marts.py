index_incremental: find missing keys before shuffling values

Symptom: The query shuffled 79 MB for 8 MB of index versions.
Evidence: The default refresh shuffled 30 MB to pick the newest name and value of all 586,100 keys, then kept only the 68,715 that the mart lacked.
Fix: Find the missing keys from keys and collection times alone. Only versions in their months that are recent enough to be the newest are then compared, and joined to those months of the mart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 293 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.43 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 120 MB; at 6 GB of input CPU 752 -> 788 s, shuffle 6.50 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.55 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 300 -> 301 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.43 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 120 MB.

@@ -109,10 +109,13 @@ def refresh_index(
             rows = _with_tree_parent(rows.where(F.col("year_month") == year_month), tree)
             rows = _with_stored_parent(rows, store.read(MONTHLY_INDEX, months))
             return store.upsert(MONTHLY_INDEX, _stamped(rows, now))
-        rows = monthly_cpi_index(_arrivals(store, RAW_INDEX, collected_before))
         # A key that the mart lacks had no value at the last refresh, so all its values are new.
-        missing = rows.join(store.read(MONTHLY_INDEX), list(ITEM_MONTH), "left_anti")
-        return store.append(MONTHLY_INDEX, _stamped(_with_tree_parent(missing, tree), now))
+        versions = _arrivals(store, RAW_INDEX, collected_before)
+        if store.has(MONTHLY_INDEX):
+            rows = _missing_index_rows(store, versions)
+        else:
+            rows = monthly_cpi_index(versions)
+        return store.append(MONTHLY_INDEX, _stamped(_with_tree_parent(rows, tree), now))
 
 
 def reindex_keys(store: Store, keys: DataFrame, now: datetime) -> DataFrame:
@@ -180,6 +183,30 @@ def _listings_of(store: Store, keys: DataFrame) -> DataFrame:
     return lookup_join(listings_on(store, dates), keys, ITEM_DAY, "left_semi")
 
 
+def _missing_index_rows(store: Store, versions: DataFrame) -> DataFrame:
+    """The index rows of the item-months that have a value in ``versions`` and are not stored.
+
+    Those keys are found without shuffling names or values. Their months, which the calendar bounds,
+    and the earliest time at which one of them got its newest value then prune the versions.
+    """
+    collected_at = F.col("collected_at")
+    arrived = valued(versions).withColumnRenamed("time_period", "year_month")
+    stored = store.read(MONTHLY_INDEX).select(*ITEM_MONTH, F.lit(True).alias("stored")).dropna()
+    # One aggregate over both takes less memory than an aggregate and the two sorts of a join.
+    missing = (
+        arrived.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*ITEM_MONTH)
+        .agg(F.max(collected_at).alias("newest"), F.max("stored").alias("stored"))
+        .where(F.col("stored").isNull())
+    )
+    # As text, a time need not lie within Python's years.
+    earliest = F.min("newest").cast("string")
+    months, since = missing.agg(F.collect_set(MONTHLY_INDEX.month()), earliest).first()
+    may_be_newest = (collected_at >= F.lit(since).cast("timestamp_ntz")) | collected_at.isNull()
+    rows = monthly_cpi_index(versions.where(may_be_newest & RAW_INDEX.month().isin(months)))
+    return rows.join(store.read(MONTHLY_INDEX, months), list(ITEM_MONTH), "left_anti")
+
+
 def _arrivals(store: Store, table: Table, collected_before: date | None) -> DataFrame:
     """The raw rows that can bring new keys: those that no complete refresh has looked at."""
     if collected_before:

@@ -1,10 +1,13 @@
-from datetime import date
+from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
+from shelfgauge.operators.index_values import monthly_cpi_index
 from shelfgauge.plans import marts
 from shelfgauge.plans.listing_load import load_listings
 from shelfgauge.plans.retention import expire_listings
+from shelfgauge.sources.literals import literal_rows
 from shelfgauge.sources.tables import (
     CATALOG_RESPONSES,
     DAILY_SUMMARY,
@@ -89,6 +92,56 @@ def test_default_refreshes_keep_up_with_successive_loads(tables, store):
     assert load_and_refresh("B", 3) == [1, 1]
 
 
+def index_version(period, item, value, collected_at=NOW, **columns):
+    key = {"time_period": period, "item_code1": item}
+    return {**key, "data_value": value, "collected_at": collected_at, **columns}
+
+
+def test_a_default_refresh_compares_only_versions_that_can_fill_a_gap(tables, store):
+    store.attach(RAW_INDEX, tables.path_of(RAW_INDEX))
+    tables.add(RAW_INDEX, index_version("202601", "A", 1), index_version("202602", "A", 2))
+    marts.refresh_index(store, NOW)
+    tables.add(RAW_INDEX, index_version("202601", "A", 3, LATER))
+    tables.add(RAW_INDEX, index_version("202602", "B", 4, LATER))
+
+    with mock.patch.object(marts, "monthly_cpi_index", wraps=monthly_cpi_index) as newest_of:
+        assert values(marts.refresh_index(store, LATER), "item_code", "index_value") == [("B", 4)]
+    assert values(newest_of.call_args.args[0], "data_value") == [4]
+
+
+def test_default_refreshes_of_odd_versions(tables, store, either_plan):
+    def refresh(*versions):
+        tables.add(RAW_INDEX, *versions)
+        return values(marts.refresh_index(store, NOW), "index_value", "year_month", "item_code")
+
+    store.attach(RAW_INDEX, tables.path_of(RAW_INDEX))
+    assert refresh() == []
+    twice = [index_version("202601", "A", 1, index_id=900)] * 2
+    unusable = index_version("202601", None, 9), index_version("202601", "B", None, LATER)
+    no_month = index_version(None, "A", 2), index_version("2025Q3", "", 3, None)
+    assert refresh(*twice, *unusable, *no_month) == [
+        (1, "202601", "A"),
+        (2, None, "A"),
+        (3, "2025Q3", ""),
+    ]
+    revised = index_version("202601", "A", 9, LATER)
+    backdated = index_version("202601", "B", 4, datetime(2020, 1, 1, microsecond=1))
+    untimed = index_version("202601", "B", 9, None), index_version("2025Q4", "A", 5, None)
+    # A null period equals no stored one, so every refresh adds it.
+    assert refresh(revised, backdated, *untimed) == [
+        (2, None, "A"),
+        (4, "202601", "B"),
+        (5, "2025Q4", "A"),
+    ]
+
+
+@pytest.mark.parametrize("collected_at", [None, "0001-01-01", "1582-10-10", "+12026-03-01"])
+def test_a_gap_is_filled_whenever_its_value_was_collected(spark, overtaken, collected_at):
+    arrival = index_version("202603", "B", 7, collected_at)
+    overtaken.append(RAW_INDEX, literal_rows(spark, RAW_INDEX.columns, [arrival]))
+    assert values(marts.refresh_index(overtaken, LATER), "item_code", "index_value") == [("B", 7)]
+
+
 def test_a_period_that_is_no_month_can_be_forced(tables, store):
     versions = ({"time_period": period, "data_value": 1} for period in ("2025Q3", "2025Q4"))
     store.append(RAW_INDEX, tables.add(RAW_INDEX, *versions))
