index_incremental: build the index mart with one shuffle

Symptom: The query still shuffled 60 MB for 8 MB of index versions.
Evidence: Filling the empty mart moved every key twice: 26 MB to pick its newest value, then 17 MB to regroup the rows by month for the write.
Fix: Shuffle the versions once, in ranges of period and item, and let each task write the range it has reduced. Keys with very many versions are still reduced before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 293 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.43 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 120 MB; at 6 GB of input CPU 752 -> 788 s, shuffle 6.50 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.55 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 300 -> 301 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.43 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 120 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgauge.functions.periods import month_of_date, months_spanned, on_dates, timestamp_literal
+from shelfgauge.operators.grouping import within_groups
 from shelfgauge.operators.hierarchy import parent_codes
 from shelfgauge.operators.index_values import ITEM_MONTH, monthly_cpi_index, valued
 from shelfgauge.operators.joins import lookup_join
@@ -113,6 +114,8 @@ def refresh_index(
         versions = _arrivals(store, RAW_INDEX, collected_before)
         if store.has(MONTHLY_INDEX):
             rows = _missing_index_rows(store, versions)
+        elif tree is None:
+            return _build_index(store, versions, now)
         else:
             rows = monthly_cpi_index(versions)
         return store.append(MONTHLY_INDEX, _stamped(_with_tree_parent(rows, tree), now))
@@ -183,6 +186,15 @@ def _listings_of(store: Store, keys: DataFrame) -> DataFrame:
     return lookup_join(listings_on(store, dates), keys, ITEM_DAY, "left_semi")
 
 
+def _build_index(store: Store, versions: DataFrame, now: datetime) -> DataFrame:
+    """Fill an empty index mart with one shuffle: each task reduces and writes a range of periods.
+
+    This is no help where parents are joined in, which would scatter the ranges again.
+    """
+    rows = within_groups(versions, ["time_period", "item_code1"], monthly_cpi_index)
+    return store.append(MONTHLY_INDEX, _stamped(rows, now), in_ranges=True)
+
+
 def _missing_index_rows(store: Store, versions: DataFrame) -> DataFrame:
     """The index rows of the item-months that have a value in ``versions`` and are not stored.
 

@@ -139,10 +139,14 @@ class Store:
         with self.transaction():
             self._swap(table, [part], [part])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
+    def append(self, table: Table, rows: DataFrame, *, in_ranges: bool = False) -> DataFrame:
+        """Add rows, and return them as stored.
+
+        ``in_ranges`` says that the rows already lie in ranges of time that one task can sort, so
+        they are written without another shuffle.
+        """
         with self.transaction():
-            written = self._write(table, rows)
+            written = self._write(table, rows, in_ranges)
             self._swap(table, [], written)
         return self._scan(table, written)
 
@@ -262,12 +266,14 @@ class Store:
         leaving = set(old)
         self._tables[table.name] = [p for p in self._parts(table) if p not in leaving] + new
 
-    def _write(self, table: Table, rows: DataFrame) -> list[_Part]:
+    def _write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> list[_Part]:
         folder = f"{table.layer}/{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
         partition = [_PARTITION] if table.month_of else []
         if partition:
-            rows = _deal_to_writers(table, rows.withColumn(_PARTITION, table.month()))
+            rows = rows.withColumn(_PARTITION, table.month())
+            if not in_ranges:
+                rows = _deal_to_writers(table, rows)
             rows = rows.sortWithinPartitions(_PARTITION, *table.sort_by)
         rows.write.partitionBy(*partition).parquet(f"{self.root}/{folder}")
         return self._parts_in(table, folder)

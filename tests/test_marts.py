@@ -3,6 +3,7 @@ from unittest import mock
 
 import pytest
 
+from shelfgauge.operators import sizing
 from shelfgauge.operators.index_values import monthly_cpi_index
 from shelfgauge.plans import marts
 from shelfgauge.plans.listing_load import load_listings
@@ -18,7 +19,9 @@ from shelfgauge.sources.tables import (
     RAW_LISTINGS,
 )
 from tests.support.builders import DAY, LATER, NOW, catalog_page, listings, offer, xml_page
-from tests.support.compare import values
+from tests.support.compare import as_dicts, assert_rows, rows_by_file, values
+from tests.support.plans import recording_writes, shuffles, written_frames
+from tests.support.settings import configured
 from tests.support.stops import reopened, stopping_at_publish
 
 JAN_4 = date(2026, 1, 4)
@@ -97,6 +100,28 @@ def index_version(period, item, value, collected_at=NOW, **columns):
     return {**key, "data_value": value, "collected_at": collected_at, **columns}
 
 
+def test_the_index_mart_is_built_with_one_shuffle(tables, store, either_plan):
+    store.append(RAW_INDEX, tables.add(RAW_INDEX, index_version("202601", "A", 1)))
+    with recording_writes(), written_frames() as written:
+        marts.refresh_index(store, NOW)
+    assert [len(shuffles(write.plan)) for write in written] == [1]
+
+
+def test_a_crowded_month_is_built_in_few_sorted_files_of_bounded_size(spark, tables, store):
+    crowded = (index_version("202601", f"K{n}", n) for n in range(2000))
+    hot_key = (index_version("202602", "K7", n) for n in range(600))
+    thin = (index_version(period, "K7", 1) for period in ("2025", "202512", "2025Q4", None))
+    versions = tables.add(RAW_INDEX, *crowded, *hot_key, *thin)
+    store.attach(RAW_INDEX, tables.path_of(RAW_INDEX))
+    with configured(spark, {sizing.ROWS_PER_RANGE.setting: 100}):
+        built = marts.refresh_index(store, NOW)
+
+    assert_rows(built.drop("computed_at"), as_dicts(monthly_cpi_index(versions)))
+    files = [[row["item_code"] for row in file] for file in rows_by_file(built)]
+    assert len(files) < 30
+    assert all(len(codes) <= 200 and codes == sorted(codes) for codes in files)
+
+
 def test_a_default_refresh_compares_only_versions_that_can_fill_a_gap(tables, store):
     store.attach(RAW_INDEX, tables.path_of(RAW_INDEX))
     tables.add(RAW_INDEX, index_version("202601", "A", 1), index_version("202602", "A", 2))
